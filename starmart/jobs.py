@@ -62,3 +62,167 @@ def table_preview(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
     """The n customers with the smallest key: name, market segment, balance."""
     return (_feed(spark, base, "customer").orderBy("c_custkey").limit(n)
             .select("c_name", "c_mktsegment", "c_acctbal"))
+
+
+# ------------------------------------------------------------ dimensions
+from starmart.plans import dims as D  # noqa: E402
+from starmart.plans import loads as L  # noqa: E402
+from starmart.plans import reports as R  # noqa: E402
+from starmart.plans.mart import Mart, default_stamp  # noqa: E402
+from starmart.session import Workspace  # noqa: E402
+from starmart.sources.feeds import split_last  # noqa: E402
+
+
+def _stores(spark, base):
+    return D.stores_dimension(_feed(spark, base, "store_feed"))
+
+
+def _items(spark, base):
+    return D.items_dimension(_feed(spark, base, "item_feed"))
+
+
+def items_to_mart(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """Stage and load every items.csv delivery; the item dimension afterwards."""
+    m = Mart(Workspace(spark))
+    m.run("items", _feed(spark, base, "item_feed"), default_stamp("items", run_ts, job_id))
+    return m.table("dim_items")
+
+
+def stores_to_mart(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """Stage and load every stores.json delivery; the store dimension afterwards."""
+    m = Mart(Workspace(spark))
+    m.run("stores", _feed(spark, base, "store_feed"), default_stamp("stores", run_ts, job_id))
+    return m.table("dim_stores")
+
+
+def holidays_to_mart(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """Stage and load every holiday snapshot; the calendar dimension afterwards."""
+    m = Mart(Workspace(spark))
+    m.run("holidays", _feed(spark, base, "holiday_feed"), default_stamp("holidays", run_ts, job_id))
+    return m.table("dim_date")
+
+
+def transactions_to_mart(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """Load the stores, then every transactions delivery; the transactions fact afterwards."""
+    m = Mart(Workspace(spark))
+    m.run("stores", _feed(spark, base, "store_feed"), default_stamp("stores", run_ts))
+    m.run("transactions", _feed(spark, base, "transaction_feed"), default_stamp("transactions", run_ts, job_id))
+    return m.table("fact_transactions")
+
+
+def unit_sales_to_mart(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """Load stores and items, then every item-sales delivery; the sales fact afterwards."""
+    m = Mart(Workspace(spark))
+    m.run("stores", _feed(spark, base, "store_feed"), default_stamp("stores", run_ts))
+    m.run("items", _feed(spark, base, "item_feed"), default_stamp("items", run_ts))
+    m.run("unit_sales", _feed(spark, base, "unit_sale_feed"), default_stamp("unit_sales", run_ts, job_id))
+    return m.table("fact_events")
+
+
+def _load_last(spark, base, feed, table, run_ts, job_id, before=()):
+    """Load all deliveries but the last, then the last; the changes of that last load."""
+    m = Mart(Workspace(spark))
+    for f, t in before:
+        m.run(f, _feed(spark, base, t), default_stamp(f, run_ts))
+    earlier, last = split_last(_feed(spark, base, table))
+    stamp = default_stamp(feed, run_ts, job_id)
+    m.run(feed, earlier, stamp)
+    result = m.run(feed, last, stamp)
+    return result.applied.changes
+
+
+def load_dim_items(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """Changes written by loading the last items delivery onto the earlier ones."""
+    return _load_last(spark, base, "items", "item_feed", run_ts, job_id)
+
+
+def load_dim_stores(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """Changes written by loading the last stores delivery onto the earlier ones."""
+    return _load_last(spark, base, "stores", "store_feed", run_ts, job_id)
+
+
+def load_dim_date(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """Calendar days written by loading the last holiday snapshot onto the earlier ones."""
+    return _load_last(spark, base, "holidays", "holiday_feed", run_ts, job_id)
+
+
+def load_fact_transactions(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """Changes written by loading the last transactions delivery."""
+    return _load_last(spark, base, "transactions", "transaction_feed", run_ts, job_id,
+                      before=[("stores", "store_feed")])
+
+
+def load_fact_events(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """Changes written by loading the last item-sales delivery."""
+    return _load_last(spark, base, "unit_sales", "unit_sale_feed", run_ts, job_id,
+                      before=[("stores", "store_feed"), ("items", "item_feed")])
+
+
+# ---------------------------------------------------------------- reports
+def calendar_holidays(spark: SparkSession, base: str) -> DataFrame:
+    """Every calendar day with the picked holiday of the latest snapshot, '-' elsewhere."""
+    from starmart.plans.calendar import calendar
+
+    _, last = split_last(_feed(spark, base, "holiday_feed"))
+    return calendar(spark, C.pick_holidays(last))
+
+
+def daily_store_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Daily ticket totals per store over the whole feed, with the store key or -1."""
+    rows = C.clean_transactions(_feed(spark, base, "transaction_feed")).rows
+    return R.daily_store_transactions(rows, _stores(spark, base))
+
+
+def sales_key_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Every cleaned sale with its date key and store and item surrogate keys."""
+    sales = C.clean_unit_sales(_feed(spark, base, "unit_sale_feed")).rows
+    return L.key_sales(sales, _stores(spark, base), _items(spark, base)).select(
+        "src_id", "date_id", "stores_id", "items_id", "unit_sales", "onpromotion"
+    )
+
+
+def unknown_key_report(spark: SparkSession, base: str) -> DataFrame:
+    """Store and item numbers used by facts but missing from the dimensions."""
+    sales = C.clean_unit_sales(_feed(spark, base, "unit_sale_feed")).rows
+    tx = C.clean_transactions(_feed(spark, base, "transaction_feed")).rows
+    return R.unknown_keys(sales, tx, _stores(spark, base), _items(spark, base))
+
+
+def delivery_conflict_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Deliveries offering two or more versions of one key; they are written to quarantine."""
+    report = R.conflict_report(
+        C.clean_items(_feed(spark, base, "item_feed")).rows,
+        C.clean_stores(_feed(spark, base, "store_feed")).rows,
+        C.clean_unit_sales(_feed(spark, base, "unit_sale_feed")).rows,
+    )
+    ws = Workspace(spark)
+    name = f"{ws.stage}.conflicts"
+    report.write.format("parquet").saveAsTable(name)
+    return spark.table(name)
+
+
+def moved_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Sales that a later delivery moved to another day."""
+    return R.moved_sales(C.clean_unit_sales(_feed(spark, base, "unit_sale_feed")).rows)
+
+
+def surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Gap-free keys for sale ids in order of first delivery, then id."""
+    return R.first_arrival_keys(_feed(spark, base, "unit_sale_feed"))
+
+
+def mart_full_refresh(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
+    """Load all five feeds, dimensions first, and report the mart tables."""
+    m = full_refresh(spark, base, run_ts)
+    return R.mart_summary(*[m.table(t) for t in ("dim_date", "dim_items", "dim_stores",
+                                                   "fact_transactions", "fact_events")])
+
+
+def full_refresh(spark: SparkSession, base: str, run_ts=None, summarize: bool = False):
+    """Run the five feed jobs in dependency order in a new workspace; returns the Mart."""
+    m = Mart(Workspace(spark))
+    m.results = {}
+    for feed, table in (("holidays", "holiday_feed"), ("items", "item_feed"), ("stores", "store_feed"),
+                        ("transactions", "transaction_feed"), ("unit_sales", "unit_sale_feed")):
+        m.results[feed] = m.run(feed, _feed(spark, base, table), default_stamp(feed, run_ts), summarize=summarize)
+    return m

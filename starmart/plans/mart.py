@@ -72,7 +72,8 @@ class LoadResult:
     feed: str
     applied: Applied | None
     blocked: DataFrame          # delivery_id of deliveries blocked by conflicts
-    read_counts: DataFrame      # delivery_id, rows_read, rows_rejected, rows_staged
+    read_counts: DataFrame | None     # delivery_id, rows_read, rows_rejected, rows_staged
+    summary: DataFrame | None = None  # delivery_id, keys_inserted, keys_updated, keys_unchanged
 
 
 class Mart:
@@ -137,7 +138,7 @@ class Mart:
         )
 
     def target_step(self, feed: str, stamp: L.Stamp, fail: str | None = None,
-                    as_of: bool = False, dims: dict | None = None) -> LoadResult:
+                    as_of: bool = False, dims: dict | None = None, summarize: bool = False) -> LoadResult:
         """Apply the stage to the mart table; see the module doc for failure handling."""
         spec = FEEDS[feed]
         started = now()
@@ -148,6 +149,12 @@ class Mart:
             if fail:
                 raise LoadFailed(fail)
             applied, blocked_rows = self._apply(feed, staged, stamp, as_of, dims or {})
+            summary = None
+            if summarize:
+                summary = applied.row_actions.groupBy("delivery_id").agg(
+                    *[F.count(F.when(F.col("action") == a, 1)).alias(f"keys_{n}")
+                      for a, n in (("insert", "inserted"), ("update", "updated"), ("unchanged", "unchanged"))]
+                ).checkpoint(eager=True)
             self.write(spec.mart_table, applied.merged)
             blocked = blocked_rows.select("delivery_id").distinct().checkpoint(eager=True)
             if not blocked.isEmpty():
@@ -163,7 +170,7 @@ class Mart:
             F.when(is_blocked, F.lit("failed")).otherwise(F.lit("succeeded")),
             F.when(is_blocked, F.lit("conflicting rows for one merge key")),
         )
-        return LoadResult(feed, applied, blocked, None)
+        return LoadResult(feed, applied, blocked, None, summary)
 
     def _apply(self, feed: str, staged: DataFrame, stamp: L.Stamp, as_of: bool, dims: dict):
         target = self.table(FEEDS[feed].mart_table)
