@@ -226,3 +226,231 @@ def full_refresh(spark: SparkSession, base: str, run_ts=None, summarize: bool =
                         ("transactions", "transaction_feed"), ("unit_sales", "unit_sale_feed")):
         m.results[feed] = m.run(feed, _feed(spark, base, table), default_stamp(feed, run_ts), summarize=summarize)
     return m
+
+
+# ------------------------------------------------------- merges and replays
+import datetime as _dt  # noqa: E402
+
+from starmart.operators import merge as MG  # noqa: E402
+from starmart.operators.sequence import assign_sequence  # noqa: E402
+from starmart.plans import quality as Q  # noqa: E402
+from starmart.plans.mart import LoadFailed  # noqa: E402
+from starmart.sources.feeds import ORDER, with_order  # noqa: E402
+
+DEFAULT_CUT = _dt.datetime(2020, 1, 1)
+REPLAY_TS = _dt.datetime(2022, 1, 2, 0, 0, 0)
+SALE_VALUES = ["date_id", "stores_id", "items_id", "unit_sales", "onpromotion"]
+SALE_COLUMNS = ["src_id", *SALE_VALUES]
+
+
+def _keyed_sales(spark, base):
+    sales = C.clean_unit_sales(_feed(spark, base, "unit_sale_feed")).rows
+    return L.key_sales(sales, _stores(spark, base), _items(spark, base))
+
+
+def changed_rows(spark: SparkSession, base: str, cut: _dt.datetime = DEFAULT_CUT) -> DataFrame:
+    """Keyed sale rows received at or after ``cut`` that differ from every earlier row."""
+    keyed = _keyed_sales(spark, base)
+    target = keyed.where(F.col("received_at") < F.lit(cut))
+    incoming = keyed.where(F.col("received_at") >= F.lit(cut))
+    return MG.changed_rows(incoming, target, SALE_COLUMNS)
+
+
+def _batch_order(ts: _dt.datetime) -> F.Column:
+    """Order value of a batch built in the job itself, after every feed delivery."""
+    return F.struct(F.lit(1).alias("phase"), F.lit(ts).cast("timestamp_ntz").alias("received_at"),
+                    F.lit(None).cast("bigint").alias("delivery_id"), F.lit(0).alias("rep"))
+
+
+def upsert_with_audit(spark: SparkSession, base: str, cut: _dt.datetime = DEFAULT_CUT,
+                      old_ts: _dt.datetime = DEFAULT_CUT, run_ts: _dt.datetime | None = None,
+                      job_id: str = "1.0.0.0.DTM_TRANSACTIONS") -> DataFrame:
+    """Merge the daily totals received after ``cut`` into the table of those received before."""
+    run_ts = run_ts or L.DEFAULT_RUN_TS
+    tx = C.clean_transactions(_feed(spark, base, "transaction_feed")).rows
+    stores = _stores(spark, base)
+    old = R.daily_store_transactions(tx.where(F.col("received_at") < F.lit(cut)), stores)
+    target = assign_sequence(old, [F.col("date_id"), F.col("store_nbr").asc_nulls_first()], "transactions_id")
+    target = target.select(
+        "transactions_id", "date_id", "store_nbr", "stores_id", "transactions",
+        F.lit(old_ts).cast("timestamp_ntz").alias("t_timestamp"), F.lit("initial").alias("t_job_id"),
+    )
+    m = Mart(Workspace(spark))
+    m.write("fact_transactions", target)
+    changes = R.daily_store_transactions(tx.where(F.col("received_at") >= F.lit(cut)), stores).select(
+        _batch_order(run_ts).alias(ORDER), "date_id", "store_nbr", "stores_id", "transactions",
+        *L.Stamp(run_ts, job_id).columns(),
+    )
+    applied = MG.apply_versions(m.table("fact_transactions"), changes, "transactions_id",
+                                ["date_id", "store_nbr"], ["stores_id", "transactions"])
+    m.write("fact_transactions", applied.merged)
+    return m.table("fact_transactions")
+
+
+def backfill_fact_transactions(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """Rebuild the transactions fact from all deliveries in one pass and store it."""
+    fact = D.transactions_fact(_feed(spark, base, "transaction_feed"), _stores(spark, base),
+                               default_stamp("transactions", run_ts, job_id))
+    m = Mart(Workspace(spark))
+    m.write("fact_transactions", fact)
+    return m.table("fact_transactions")
+
+
+def backfill_fact_events(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """Rebuild the sales fact from all deliveries in one pass and store it."""
+    fact = D.sales_fact(_feed(spark, base, "unit_sale_feed"), _stores(spark, base), _items(spark, base),
+                        default_stamp("unit_sales", run_ts, job_id))
+    m = Mart(Workspace(spark))
+    m.write("fact_events", fact)
+    return m.table("fact_events")
+
+
+def _twice(rows: DataFrame) -> DataFrame:
+    """Every delivery applied twice in a row (rep 0, then rep 1)."""
+    return with_order(rows, 0).unionByName(with_order(rows, 1))
+
+
+def unchanged_replay(spark: SparkSession, base: str, run_ts1=None, run_ts2=REPLAY_TS,
+                     job_id: str = "1.0.0.0.DTM_TRANSACTIONS") -> DataFrame:
+    """Transactions fact after applying every delivery twice; the second pass changes nothing."""
+    tx = C.clean_transactions(_feed(spark, base, "transaction_feed")).rows
+    stamp = L.Stamp(run_ts1 or L.DEFAULT_RUN_TS, job_id, replay=L.Stamp(run_ts2, job_id))
+    applied, _ = L.load_transactions(D.empty(spark, L.FACT_TRANSACTIONS), _twice(tx), _stores(spark, base), stamp)
+    return applied.merged
+
+
+def sales_unchanged_replay(spark: SparkSession, base: str, run_ts1=None, run_ts2=REPLAY_TS,
+                           job_id: str = "1.0.0.0.DTM_EVENTS") -> DataFrame:
+    """Sales fact after applying every delivery twice; the second pass changes nothing."""
+    sales = C.clean_unit_sales(_feed(spark, base, "unit_sale_feed")).rows
+    stamp = L.Stamp(run_ts1 or L.DEFAULT_RUN_TS, job_id, replay=L.Stamp(run_ts2, job_id))
+    applied, _ = L.load_sales(D.empty(spark, L.FACT_EVENTS), _twice(sales), _stores(spark, base),
+                              _items(spark, base), stamp)
+    return applied.merged
+
+
+def correction_replay(spark: SparkSession, base: str, run_ts1=None, run_ts2=REPLAY_TS,
+                      job_id: str = "1.0.0.0.DTM_EVENTS") -> DataFrame:
+    """Full sales load, then a 1% correction (unit_sales + 1 where src_id mod 100 = 7)."""
+    m = Mart(Workspace(spark))
+    ts1 = run_ts1 or L.DEFAULT_RUN_TS
+    m.run("stores", _feed(spark, base, "store_feed"), default_stamp("stores", ts1))
+    m.run("items", _feed(spark, base, "item_feed"), default_stamp("items", ts1))
+    m.run("unit_sales", _feed(spark, base, "unit_sale_feed"), L.Stamp(ts1, job_id))
+    fact = m.table("fact_events")
+    batch = fact.where(F.col("src_id") % 100 == 7).select(
+        _batch_order(run_ts2).alias(ORDER), "src_id", "date_id", "stores_id", "items_id",
+        (F.col("unit_sales") + 1).cast("decimal(15,5)").alias("unit_sales"), "onpromotion",
+        *L.Stamp(run_ts2, job_id).columns(),
+    )
+    applied = MG.apply_versions(fact, batch, "events_id", ["src_id"], SALE_VALUES)
+    m.write("fact_events", applied.merged)
+    return m.table("fact_events")
+
+
+def transactions_correction_replay(spark: SparkSession, base: str, run_ts1=None, run_ts2=REPLAY_TS,
+                                   job_id: str = "1.0.0.0.DTM_TRANSACTIONS") -> DataFrame:
+    """Full transactions load, then a staged correction of 1% of the pairs (total + 1)."""
+    m = Mart(Workspace(spark))
+    ts1 = run_ts1 or L.DEFAULT_RUN_TS
+    m.run("stores", _feed(spark, base, "store_feed"), default_stamp("stores", ts1))
+    m.run("transactions", _feed(spark, base, "transaction_feed"), L.Stamp(ts1, job_id))
+    fact = m.table("fact_transactions")
+    staged = fact.where(F.col("transactions_id") % 100 == 7).select(
+        F.lit(None).cast("bigint").alias("delivery_id"),
+        F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("date"), "store_nbr",
+        (F.col("transactions") + 1).cast("decimal(15,2)").alias("transactions"),
+        F.lit(run_ts2).cast("timestamp_ntz").alias("received_at"),
+    )
+    applied, _ = L.load_transactions(fact, staged, m.table("dim_stores"), L.Stamp(run_ts2, job_id))
+    m.write("fact_transactions", applied.merged)
+    return m.table("fact_transactions")
+
+
+def late_store_repair(spark: SparkSession, base: str, run_ts1=None, run_ts2=REPLAY_TS) -> DataFrame:
+    """Transactions loaded before any store, then stores, then the transactions again."""
+    m = Mart(Workspace(spark))
+    ts1 = run_ts1 or L.DEFAULT_RUN_TS
+    tx = _feed(spark, base, "transaction_feed")
+    m.run("transactions", tx, default_stamp("transactions", ts1), dims={"stores": D.empty(spark, L.DIM_STORES)})
+    m.run("stores", _feed(spark, base, "store_feed"), default_stamp("stores", ts1))
+    m.run("transactions", tx, default_stamp("transactions", run_ts2))
+    return m.table("fact_transactions")
+
+
+def _failing_default() -> F.Column:
+    return F.col("delivery_id") % 10 == 3
+
+
+def failed_load_retry(spark: SparkSession, base: str, failing: F.Column | None = None, run_ts=None) -> DataFrame:
+    """Transactions load whose first attempt fails after staging; the retry loads the kept stage."""
+    m = Mart(Workspace(spark))
+    m.run("stores", _feed(spark, base, "store_feed"), default_stamp("stores", run_ts))
+    tx = _feed(spark, base, "transaction_feed")
+    cond = failing if failing is not None else _failing_default()
+    stamp = default_stamp("transactions", run_ts)
+    m.stage_step("transactions", tx)
+    if not tx.where(cond).isEmpty():
+        try:
+            m.target_step("transactions", stamp, fail="injected failure of a staged delivery")
+        except LoadFailed:
+            pass
+    m.target_step("transactions", stamp)
+    return m.table("fact_transactions")
+
+
+def stage_append_truncate(spark: SparkSession, base: str, failing: F.Column | None = None) -> DataFrame:
+    """The transactions stage after every delivery was staged and loaded; failed loads keep their rows."""
+    m = Mart(Workspace(spark))
+    tx = _feed(spark, base, "transaction_feed")
+    stamp = default_stamp("transactions")
+    if failing is None:
+        m.run("transactions", tx, stamp)
+    else:
+        ordered = tx.withColumn("_o", F.struct("received_at", "delivery_id"))
+        last_ok = ordered.where(~failing).agg(F.max("_o").alias("m")).first()["m"]
+        tail = F.col("_o") > F.lit(last_ok) if last_ok is not None else F.lit(True)
+        head_rows = ordered.where(~tail).drop("_o")
+        tail_rows = ordered.where(tail).drop("_o")
+        if last_ok is not None:
+            m.run("transactions", head_rows, stamp)
+        m.stage_step("transactions", tail_rows)
+        if not tail_rows.isEmpty():
+            try:
+                m.target_step("transactions", stamp, fail="injected failure of the last deliveries")
+            except LoadFailed:
+                pass
+    return m.staged("transactions").drop("received_at")
+
+
+def constraint_report(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
+    """Key checks over the mart loaded from all five feeds."""
+    m = full_refresh(spark, base, run_ts)
+    return Q.constraint_report(*[m.table(t) for t in ("dim_date", "dim_items", "dim_stores",
+                                                       "fact_transactions", "fact_events")])
+
+
+def process_log(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
+    """The process log of a full load: one row per step with its end, status and error."""
+    m = full_refresh(spark, base, run_ts)
+    return spark.table(m.log.view).select(
+        "log_id", "job_id", "job_name", "t_start_timestamp", "t_end_timestamp", "status", "error"
+    )
+
+
+def load_change_summary(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
+    """Per feed delivery: rows read and rejected, keys inserted, updated and unchanged, status."""
+    m = full_refresh(spark, base, run_ts, summarize=True)
+    parts = []
+    for feed, res in m.results.items():
+        blocked = res.blocked.select("delivery_id", F.lit(True).alias("_blocked"))
+        j = res.read_counts.join(res.summary, "delivery_id", "left").join(blocked, "delivery_id", "left")
+        failed = F.col("_blocked").isNotNull()
+        parts.append(j.select(
+            F.lit(feed).alias("feed"), "delivery_id", "rows_read", "rows_rejected",
+            *[F.when(failed, F.lit(0)).otherwise(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c)
+              for c in ("keys_inserted", "keys_updated", "keys_unchanged")],
+            F.when(failed, F.lit("failed")).otherwise(F.lit("loaded")).alias("status"),
+        ))
+    from functools import reduce
+    return reduce(DataFrame.unionByName, parts)

@@ -47,23 +47,32 @@ class ProcessLog:
         self.spark = spark
         self.table = f"{database}.{EVENTS_TABLE}"
         self.view = f"{database}.{LOG_VIEW}"
+        self._last_id: int | None = None
 
     def events(self) -> DataFrame:
         return read_or_empty(self.spark, self.table, EVENT_SCHEMA)
 
     def _next_id(self) -> int:
-        row = self.events().select(F.max("log_id").alias("m")).first()
-        return int(row["m"] or 0)
+        if self._last_id is None:
+            row = self.events().select(F.max("log_id").alias("m")).first()
+            self._last_id = int(row["m"] or 0)
+        return self._last_id
 
     def append(self, events: DataFrame) -> None:
-        """Append events; ``events`` has the event columns except log_id and a ``_pos`` order."""
+        """Append events; ``events`` has the event columns except log_id and a ``_pos`` order.
+
+        The events of one append are one step list per job, so the window
+        that numbers them holds at most a few rows per delivery.
+        """
         base = self._next_id()
         numbered = events.withColumn(
             "log_id", (F.lit(base) + F.row_number().over(Window.orderBy("_pos"))).cast("bigint")
-        )
+        ).checkpoint(eager=True)
         cols = [c.split(" ")[0] for c in EVENT_SCHEMA.split(", ")]
         append_managed(numbered.select(*cols), self.table)
-        self._define_view()
+        self._last_id = base + numbered.count()
+        if not self.spark.catalog.tableExists(self.view):
+            self._define_view()
 
     def log_steps(self, steps: DataFrame) -> None:
         """Append a start and an end event for each step row, in step order.

@@ -126,7 +126,7 @@ def key_sales(sales: DataFrame, stores: DataFrame, items: DataFrame, as_of: bool
     """Give cleaned sales their date key and store and item surrogate keys (-1 on a miss)."""
     s = lookup_dim(sales, stores, "store_nbr", "stores_id", as_of)
     s = lookup_dim(s, items, "item_nbr", "items_id", as_of)
-    keep = [c for c in (ORDER, "delivery_id") if c in sales.columns]
+    keep = [c for c in (ORDER, "delivery_id", "received_at") if c in sales.columns]
     return s.select(
         *keep,
         F.col("id").alias("src_id"),
@@ -258,4 +258,4 @@ def load_calendar(target: DataFrame, staged: DataFrame, stamp: Stamp, start: dt.
     changes = applied.changes.select("action", *cols).unionByName(
         filler.select(F.lit("insert").alias("action"), *cols)
     )
-    return Applied(merged, changes)
+    return Applied(merged, changes, applied.row_actions)
