@@ -67,10 +67,10 @@ class ProcessLog:
         base = self._next_id()
         numbered = events.withColumn(
             "log_id", (F.lit(base) + F.row_number().over(Window.orderBy("_pos"))).cast("bigint")
-        ).checkpoint(eager=True)
+        )
         cols = [c.split(" ")[0] for c in EVENT_SCHEMA.split(", ")]
         append_managed(numbered.select(*cols), self.table)
-        self._last_id = base + numbered.count()
+        self._last_id = None
         if not self.spark.catalog.tableExists(self.view):
             self._define_view()
 

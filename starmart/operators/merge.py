@@ -29,6 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.materialize import materialize
 from starmart.operators.sequence import assign_sequence
 from starmart.sources.feeds import ORDER, target_order
 
@@ -84,6 +85,7 @@ class Applied:
     merged: DataFrame    # the full new target
     changes: DataFrame   # action ('insert'/'update') plus the written rows
     row_actions: DataFrame | None = None  # per staged version: delivery_id, action incl. 'unchanged'
+    known_from: DataFrame | None = None   # keys, _known_from: order of the delivery that inserted the key
 
 
 def apply_versions(
@@ -149,7 +151,7 @@ def apply_versions(
         *[F.col("_final")[c].alias(c) for c in values],
         F.when(F.col("_touched"), F.col("_change_stamp")).otherwise(F.col("_old_stamp")).alias("_stamp"),
     ).select("*", *[F.col("_stamp")[c].alias(c) for c in STAMP_COLUMNS]).drop("_stamp")
-    flat = flat.checkpoint(eager=True)
+    flat = materialize(flat)
 
     order = key_order or [F.col(k).asc_nulls_first() for k in keys]
     new_keys = flat.where(~F.col("_in_target"))
@@ -167,4 +169,5 @@ def apply_versions(
     changes = merged_all.where(F.col("_touched")).select(
         F.when(F.col("_in_target"), F.lit("update")).otherwise(F.lit("insert")).alias("action"), *out_cols
     )
-    return Applied(merged, changes, row_actions)
+    known_from = flat.where(~F.col("_in_target")).select(*keys, F.col("_first_ord").alias("_known_from"))
+    return Applied(merged, changes, row_actions, known_from)

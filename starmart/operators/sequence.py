@@ -6,8 +6,8 @@ hot value of the leading column is split over many tasks as long as the full
 order is unique), the position inside each partition is read from
 ``monotonically_increasing_id`` (partition index in the upper bits, record
 number in the lower 33 bits), and each partition adds the row count of all
-partitions before it.  The sorted rows are checkpointed first so that a lost
-executor recomputes the same numbering.  Only one row per partition reaches
+partitions before it.  The sorted rows are written once first so that a lost
+executor re-reads the same numbering instead of recomputing it.  Only one row per partition reaches
 the broadcast offset table, so its size is bounded by the partition count.
 """
 
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.materialize import materialize
+
 _RECORD_BITS = 33
 
 
@@ -25,12 +27,8 @@ def assign_sequence(df: DataFrame, order: list, name: str, base: Column | int =
     ``base`` may be an integer or a one-row aggregate column expression
     evaluated separately by the caller; pass an int for clarity.
     """
-    spark = df.sparkSession
-    from starmart.session import checkpoint_root
-
-    checkpoint_root(spark)
     sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    frozen = sorted_rows.checkpoint(eager=True)
+    frozen = materialize(sorted_rows)
     part = F.shiftright(F.col("_mid"), _RECORD_BITS)
     counts = frozen.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -47,6 +47,7 @@ class Cleaned:
 
     rows: DataFrame
     rejects: DataFrame
+    checked: DataFrame | None = None  # the frame both are read from; persist it to clean once
 
 
 def _check(cond: Column, feed: str, row_no, column: str | None, value, reason: str) -> Column:
@@ -72,7 +73,7 @@ def _with_checks(df: DataFrame, checks: list[Column]) -> DataFrame:
 def _split(df: DataFrame, row_cols: list) -> Cleaned:
     rows = df.where(F.size("_rejects") == 0).select(*row_cols)
     rejects = df.where(F.size("_rejects") > 0).select(F.explode("_rejects").alias("r")).select("r.*")
-    return Cleaned(rows, rejects)
+    return Cleaned(rows, rejects, df)
 
 
 def _too_long(feed: str, row_no, limits: dict, cleaned: dict, raw: dict) -> list[Column]:
@@ -163,6 +164,7 @@ def typed_stores(docs: DataFrame, feed: str, row_no: Column | None) -> Cleaned:
             F.col("_cluster").alias("cluster"), "received_at",
         ),
         df.where(F.size("_rejects") > 0).select(F.explode("_rejects").alias("r")).select("r.*"),
+        df,
     )
 
 
@@ -239,6 +241,7 @@ def clean_transactions(transaction_feed: DataFrame) -> Cleaned:
             "delivery_id", "date", "store_nbr", F.col("_tx").alias("transactions"), "received_at"
         ),
         df.where(F.size("_rejects") > 0).select(F.explode("_rejects").alias("r")).select("r.*"),
+        df,
     )
 
 
@@ -275,6 +278,7 @@ def clean_unit_sales(unit_sale_feed: DataFrame) -> Cleaned:
             F.col("_sales").alias("unit_sales"), "onpromotion", "received_at",
         ),
         df.where(F.size("_rejects") > 0).select(F.explode("_rejects").alias("r")).select("r.*"),
+        df,
     )
 
 

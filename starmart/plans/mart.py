@@ -22,10 +22,14 @@ import datetime as dt
 from dataclasses import dataclass
 from typing import Callable
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.audit import STEPS, ProcessLog, now
+from starmart.operators.materialize import materialize
 from starmart.operators.merge import STAMP_COLUMNS, Applied
 from starmart.plans import clean as C
 from starmart.plans import loads as L
@@ -83,6 +87,7 @@ class Mart:
         self.ws = ws
         self.spark: SparkSession = ws.spark
         self.log = ProcessLog(self.spark, ws.meta)
+        self._pending_log: list[DataFrame] = []
 
     # -- table access ---------------------------------------------------
     def mart_name(self, table: str) -> str:
@@ -109,22 +114,31 @@ class Mart:
         replace_table(df, self.mart_name(table), self.ws.path("mart", table), partition_by)
 
     # -- the two steps ----------------------------------------------------
-    def stage_step(self, feed: str, raw: DataFrame, with_rows: bool = True) -> DataFrame:
-        """Clean ``raw``, append it to the stage, quarantine rejects, log stage steps.
+    def stage_step(self, feed: str, raw: DataFrame) -> DataFrame:
+        """Clean ``raw``, append it to the stage and quarantine its rejects.
 
         Returns per-delivery counts: delivery_id, received_at, rows_read,
-        rows_rejected, rows_staged.
+        rows_rejected, rows_staged.  The stage steps are logged together
+        with the target step that follows.
         """
         spec = FEEDS[feed]
         started = now()
+        # a delivery still waiting in the stage (its load failed) is not appended again
+        waiting = self.staged(feed).select("delivery_id").distinct()
+        raw = raw.join(waiting, "delivery_id", "left_anti")
         cleaned = spec.clean(raw)
-        stage_cols = L.columns_of(spec.stage_schema)
-        append_managed(cleaned.rows.select(*stage_cols), self.stage_name(feed))
-        append_managed(cleaned.rejects.select(*L.columns_of(REJECTS_SCHEMA)), f"{self.ws.stage}.rejects")
-        counts = self._read_counts(feed, raw, cleaned).checkpoint(eager=True)
+        cleaned.checked.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            stage_cols = L.columns_of(spec.stage_schema)
+            append_managed(cleaned.rows.select(*stage_cols), self.stage_name(feed))
+            append_managed(cleaned.rejects.select(*L.columns_of(REJECTS_SCHEMA)), f"{self.ws.stage}.rejects")
+            counts = materialize(self._read_counts(feed, raw, cleaned))
+        finally:
+            cleaned.checked.unpersist()
+        self.last_counts = counts
         stg, _ = STEPS[feed]
-        self._log_steps(counts.select("delivery_id", "received_at"), stg, started, now(),
-                        F.lit("succeeded"), F.lit(None).cast("string"))
+        self._pending_log.append(self._steps(counts.select("delivery_id", "received_at"), stg, started, now(),
+                                             F.lit("succeeded"), F.lit(None).cast("string")))
         return counts
 
     def _read_counts(self, feed: str, raw: DataFrame, cleaned: C.Cleaned) -> DataFrame:
@@ -138,40 +152,57 @@ class Mart:
         )
 
     def target_step(self, feed: str, stamp: L.Stamp, fail: str | None = None,
-                    as_of: bool = False, dims: dict | None = None, summarize: bool = False) -> LoadResult:
+                    as_of: bool = False, dims: dict | None = None, summarize: bool = False,
+                    before_write: Callable[[Applied], None] | None = None) -> LoadResult:
         """Apply the stage to the mart table; see the module doc for failure handling."""
         spec = FEEDS[feed]
         started = now()
         staged = self.staged(feed)
-        pending = staged.select("delivery_id", "received_at").distinct().checkpoint(eager=True)
+        pending = materialize(staged.select("delivery_id", "received_at").distinct())
         _, dtm = STEPS[feed]
+        conflicts_table = f"{self.ws.stage}.conflicts"
         try:
             if fail:
                 raise LoadFailed(fail)
             applied, blocked_rows = self._apply(feed, staged, stamp, as_of, dims or {})
             summary = None
             if summarize:
-                summary = applied.row_actions.groupBy("delivery_id").agg(
+                summary = materialize(applied.row_actions.groupBy("delivery_id").agg(
                     *[F.count(F.when(F.col("action") == a, 1)).alias(f"keys_{n}")
                       for a, n in (("insert", "inserted"), ("update", "updated"), ("unchanged", "unchanged"))]
-                ).checkpoint(eager=True)
+                ))
+            if before_write is not None:
+                before_write(applied)
             self.write(spec.mart_table, applied.merged)
-            blocked = blocked_rows.select("delivery_id").distinct().checkpoint(eager=True)
-            if not blocked.isEmpty():
-                append_managed(blocked_rows.select(*L.columns_of(CONFLICTS_SCHEMA)), f"{self.ws.stage}.conflicts")
+            append_managed(blocked_rows.select(*L.columns_of(CONFLICTS_SCHEMA)), conflicts_table)
             truncate(self.spark, self.stage_name(feed))
         except Exception as exc:  # the stage is kept; log and re-raise
-            self._log_steps(pending, dtm, started, now(), F.lit("failed"), F.lit(f"{type(exc).__name__}: {exc}"))
+            self._pending_log.append(self._steps(pending, dtm, started, now(), F.lit("failed"),
+                                                 F.lit(f"{type(exc).__name__}: {exc}")))
+            self.flush_log()
             raise
+        blocked = (self.spark.table(conflicts_table).where(F.col("feed") == feed).select("delivery_id")
+                   .join(pending.select("delivery_id"), "delivery_id").distinct())
         is_blocked = F.col("_b").isNotNull()
         status = pending.join(blocked.select("delivery_id", F.lit(1).alias("_b")), "delivery_id", "left")
-        self._log_steps(
+        self._pending_log.append(self._steps(
             status, dtm, started, now(),
             F.when(is_blocked, F.lit("failed")).otherwise(F.lit("succeeded")),
             F.when(is_blocked, F.lit("conflicting rows for one merge key")),
-        )
+        ))
+        self.flush_log()
         return LoadResult(feed, applied, blocked, None, summary)
 
+    def flush_log(self) -> None:
+        """Append the steps logged so far, in the order they ran."""
+        if self._pending_log:
+            steps = reduce(DataFrame.unionByName, [
+                s.withColumn("_pos", F.struct(F.lit(i).alias("call"), F.col("_pos").alias("step")))
+                for i, s in enumerate(self._pending_log)
+            ])
+            self._pending_log = []
+            self.log.log_steps(steps)
+
     def _apply(self, feed: str, staged: DataFrame, stamp: L.Stamp, as_of: bool, dims: dict):
         target = self.table(FEEDS[feed].mart_table)
         if feed == "items":
@@ -188,24 +219,23 @@ class Mart:
             items = dims.get("items", self.table("dim_items"))
             applied, vs = L.load_sales(target, staged, stores, items, stamp, as_of)
         key = {"items": "item_nbr", "stores": "store_nbr", "unit_sales": "id"}.get(feed)
-        conflicts = vs.conflicts
-        if key is not None:
-            conflicts = conflicts.select(
-                F.lit(feed).alias("feed"), "delivery_id", F.col(key).alias("natural_key"), "versions", "row_count"
-            )
+        if key is None:
+            return applied, self.spark.createDataFrame([], CONFLICTS_SCHEMA)
+        conflicts = vs.conflicts.select(
+            F.lit(feed).alias("feed"), "delivery_id", F.col(key).alias("natural_key"), "versions", "row_count"
+        )
         return applied, conflicts
 
-    def _log_steps(self, deliveries: DataFrame, step: tuple, start_ts: dt.datetime, end_ts: dt.datetime,
-                   status, error) -> None:
+    def _steps(self, deliveries: DataFrame, step: tuple, start_ts: dt.datetime, end_ts: dt.datetime,
+               status, error) -> DataFrame:
         job, name = step
-        steps = deliveries.select(
+        return deliveries.select(
             F.lit(L.job_id_of(job)).alias("job_id"), F.lit(name).alias("job_name"),
             F.lit(start_ts).cast("timestamp_ntz").alias("start_ts"),
             F.lit(end_ts).cast("timestamp_ntz").alias("end_ts"),
             status.alias("status"), error.alias("error"), "delivery_id",
             F.struct("received_at", "delivery_id").alias("_pos"),
         )
-        self.log.log_steps(steps)
 
     # -- whole feed jobs ----------------------------------------------------
     def run(self, feed: str, raw: DataFrame, stamp: L.Stamp, **kw) -> LoadResult:
