@@ -304,3 +304,68 @@ ORACLE_SQL = {
     "table_preview": TABLE_PREVIEW_SQL,
     "surrogate_keys": SURROGATE_KEYS_SQL,
 }
+
+ARRIVAL_ROUTING_SQL = r"""
+WITH n AS (
+  SELECT arrival_id, object_key, event_time, regexp_extract(object_key, '([^/]*)$', 1) AS file_name
+  FROM file_arrivals
+),
+r AS (
+  SELECT *, CASE file_name WHEN 'items.csv' THEN 'items' WHEN 'stores.json' THEN 'stores'
+                           WHEN 'stores.csv' THEN 'stores_csv' WHEN 'holidays_events.csv' THEN 'holidays'
+                           WHEN 'transactions.csv' THEN 'transactions' WHEN 'events.csv' THEN 'unit_sales' END AS feed,
+         row_number() OVER (PARTITION BY object_key ORDER BY event_time, arrival_id) AS rn
+  FROM n
+)
+SELECT arrival_id, object_key, file_name, feed,
+       CASE WHEN feed IS NOT NULL THEN TRY_CAST(nullif(regexp_extract(object_key, '^landing/([0-9]+)/', 1), '') AS BIGINT) END
+         AS delivery_id,
+       CASE WHEN feed IS NULL THEN 'ignore' WHEN rn = 1 THEN 'route' ELSE 'repeat' END AS decision
+FROM r"""
+
+MOVED_SALES_SQL = _with(_SALES_CLEAN, _SALES_FOLD) + r""",
+per_id AS (
+  SELECT id,
+         arg_min(date, (received_at, delivery_id)) AS first_date,
+         arg_max(date, (received_at, delivery_id)) AS final_date,
+         count(DISTINCT date) AS versions
+  FROM sale_kept GROUP BY id
+)
+SELECT id, first_date, final_date, CAST(strftime(first_date, '%Y%m') AS INTEGER) AS first_month,
+       CAST(strftime(final_date, '%Y%m') AS INTEGER) AS final_month, versions
+FROM per_id WHERE first_date IS DISTINCT FROM final_date"""
+
+UNKNOWN_KEY_REPORT_SQL = _with(_STORES_CLEAN, _STORES_DIM, _ITEMS_CLEAN, _ITEMS_DIM, _SALES_CLEAN,
+                               _TRANSACTIONS_CLEAN) + r"""
+SELECT 'store' AS kind, 'sales' AS fact, store_nbr AS natural_key, count(*) AS fact_rows, min(date) AS first_date,
+       max(date) AS last_date
+FROM sales_clean WHERE store_nbr IS NULL OR store_nbr NOT IN (SELECT store_nbr FROM dim_stores) GROUP BY store_nbr
+UNION ALL
+SELECT 'store', 'transactions', store_nbr, count(*), min(date), max(date)
+FROM tx_clean WHERE store_nbr IS NULL OR store_nbr NOT IN (SELECT store_nbr FROM dim_stores) GROUP BY store_nbr
+UNION ALL
+SELECT 'item', 'sales', item_nbr, count(*), min(date), max(date)
+FROM sales_clean WHERE item_nbr IS NULL OR item_nbr NOT IN (SELECT item_nbr FROM dim_items) GROUP BY item_nbr"""
+
+CALENDAR_HOLIDAYS_SQL = _with(_HOLIDAYS_PICKED) + """,
+last_delivery AS (
+  SELECT delivery_id FROM (SELECT DISTINCT received_at, delivery_id FROM holiday_feed)
+  ORDER BY received_at DESC, delivery_id DESC LIMIT 1
+),
+days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2012-01-01', DATE '2012-01-01' + INTERVAL 3500 DAY,
+                                                     INTERVAL 1 DAY) t(d))
+SELECT CAST(strftime(d.date, '%Y%m%d') AS INTEGER) AS date_id, d.date, CAST(year(d.date) AS INTEGER) AS year,
+       CAST(month(d.date) AS INTEGER) AS month, strftime(d.date, '%b') AS monthname,
+       CAST(day(d.date) AS INTEGER) AS day,
+       coalesce(h.type, '-') AS type, coalesce(h.locale, '-') AS locale, coalesce(h.locale_name, '-') AS locale_name,
+       coalesce(h.description, '-') AS description, coalesce(h.transferred, '-') AS transferred
+FROM days d
+LEFT JOIN (SELECT * FROM holiday_picked WHERE delivery_id IN (SELECT delivery_id FROM last_delivery)) h
+  ON h.date = d.date"""
+
+ORACLE_SQL.update({
+    "arrival_routing": ARRIVAL_ROUTING_SQL,
+    "moved_sales": MOVED_SALES_SQL,
+    "unknown_key_report": UNKNOWN_KEY_REPORT_SQL,
+    "calendar_holidays": CALENDAR_HOLIDAYS_SQL,
+})

@@ -454,3 +454,37 @@ def load_change_summary(spark: SparkSession, base: str, run_ts=None) -> DataFram
         ))
     from functools import reduce
     return reduce(DataFrame.unionByName, parts)
+
+
+# --------------------------------------------------------------- arrivals
+from starmart.streaming.routing import route  # noqa: E402
+
+
+def arrival_routing(spark: SparkSession, base: str) -> DataFrame:
+    """Each storage notification with its file name, feed, delivery and decision."""
+    return route(_feed(spark, base, "file_arrivals")).select(
+        "arrival_id", "object_key", "file_name", "feed", "delivery_id", "decision"
+    )
+
+
+def stores_csv_feed(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
+    """Load the deliveries routed as stores.csv into the store dimension.
+
+    A stores.csv delivery carries the store fields of stores.json; its rows
+    are the store feed's rows of that delivery, cleaned as the JSON ones.
+    Returns one row per routed stores.csv file with rows staged, rows
+    rejected and 'loaded' or 'empty'.
+    """
+    routed = route(_feed(spark, base, "file_arrivals")).where(
+        (F.col("feed") == "stores_csv") & (F.col("decision") == "route")
+    )
+    rows = _feed(spark, base, "store_feed").join(routed.select("delivery_id"), "delivery_id", "left_semi")
+    m = Mart(Workspace(spark))
+    result = m.run("stores", rows, default_stamp("stores", run_ts))
+    counts = result.read_counts.select("delivery_id", "rows_staged", "rows_rejected")
+    return routed.join(counts, "delivery_id", "left").select(
+        "object_key", "feed", "delivery_id", "arrival_id",
+        F.coalesce("rows_staged", F.lit(0)).cast("bigint").alias("rows_staged"),
+        F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
+        F.when(F.col("rows_staged").isNull(), F.lit("empty")).otherwise(F.lit("loaded")).alias("status"),
+    )
