@@ -488,3 +488,21 @@ def stores_csv_feed(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
         F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
         F.when(F.col("rows_staged").isNull(), F.lit("empty")).otherwise(F.lit("loaded")).alias("status"),
     )
+
+
+# ------------------------------------------------------- monthly sales fact
+from starmart.plans.partitioned import load_sales_monthly, read_monthly  # noqa: E402
+
+
+def monthly_partitioned_fact_events(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """The sales fact stored by month, loaded in batches of deliveries by arrival period."""
+    ws = Workspace(spark)
+    path = ws.path("mart", "fact_events_by_month")
+    stores, items = _stores(spark, base), _items(spark, base)
+    # one batch per four years of arrivals
+    sales = C.clean_unit_sales(_feed(spark, base, "unit_sale_feed")).rows.withColumn(
+        "_batch", F.floor((F.year("received_at") - 2011) / 4))
+    stamp = default_stamp("unit_sales", run_ts, job_id)
+    for batch in sorted(r["_batch"] for r in sales.select("_batch").distinct().collect()):
+        load_sales_monthly(spark, path, sales.where(F.col("_batch") == batch).drop("_batch"), stores, items, stamp)
+    return read_monthly(spark, path).select("month", *L.columns_of(L.FACT_EVENTS))

@@ -95,6 +95,7 @@ def apply_versions(
     keys: list[str],
     values: list[str],
     key_order: list[Column] | None = None,
+    base: int | None = None,
 ) -> Applied:
     """Fold staged versions into ``target`` in delivery order (see module doc).
 
@@ -102,7 +103,8 @@ def apply_versions(
     has ORDER, keys, values and the stamp columns of the application that
     offers them.  ``key_order`` orders new keys after their first delivery
     (default: keys ascending, NULLs first).  With ``id_col`` None the merge
-    key is the table key and no surrogate is assigned.
+    key is the table key and no surrogate is assigned.  ``base`` is the
+    largest surrogate key in use when ``target`` is only part of the table.
     """
     cols = [*keys, *values]
     if id_col is None:
@@ -156,7 +158,8 @@ def apply_versions(
     order = key_order or [F.col(k).asc_nulls_first() for k in keys]
     new_keys = flat.where(~F.col("_in_target"))
     if surrogate:
-        base = target.select(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).first()["m"]
+        if base is None:
+            base = target.select(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).first()["m"]
         numbered = assign_sequence(new_keys, [F.col("_first_ord"), *order], id_col, base)
     else:
         numbered = new_keys.withColumn(id_col, F.lit(None).cast("bigint"))
