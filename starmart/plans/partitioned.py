@@ -45,6 +45,7 @@ def load_sales_monthly(spark: SparkSession, path: str, staged: DataFrame, stores
     old_months = stored.join(keys, "src_id", "left_semi").select("month")
     new_months = vs.versions.select(month_of().alias("month"))
     candidates = old_months.union(new_months).distinct()
+    # month lists are bounded by the calendar (a few hundred months), so they are broadcast
     part = materialize(stored.join(F.broadcast(candidates), "month", "left_semi"))
     base = stored.select(F.coalesce(F.max("events_id"), F.lit(0)).alias("m")).first()["m"]
     applied = apply_versions(part.select(*FACT_COLUMNS), vs.versions, "events_id", ["src_id"], SALE_VALUES,
