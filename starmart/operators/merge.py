@@ -113,6 +113,16 @@ def apply_versions(
         surrogate = False
     else:
         surrogate = True
+    if base is None and surrogate:
+        base = target.select(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).first()["m"]
+    # Only target rows whose key the batch offers take part in the fold; the
+    # rest are carried over untouched, so the shuffle by key moves the batch
+    # and its matches, not the whole table.  The batch's keys are one row per
+    # key; adaptive execution broadcasts them when they are small.
+    offered = versions.select(*[F.col(k).alias(f"_o_{k}") for k in keys]).distinct()
+    match = [target[k].eqNullSafe(offered[f"_o_{k}"]) for k in keys]
+    untouched = target.join(offered, match, "left_anti")
+    target = target.join(offered, match, "left_semi")
     t = target.select(
         target_order().alias(ORDER), F.lit(True).alias("_is_target"),
         F.col(id_col).cast("bigint").alias(id_col), *cols, *STAMP_COLUMNS,
@@ -158,8 +168,6 @@ def apply_versions(
     order = key_order or [F.col(k).asc_nulls_first() for k in keys]
     new_keys = flat.where(~F.col("_in_target"))
     if surrogate:
-        if base is None:
-            base = target.select(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).first()["m"]
         numbered = assign_sequence(new_keys, [F.col("_first_ord"), *order], id_col, base)
     else:
         numbered = new_keys.withColumn(id_col, F.lit(None).cast("bigint"))
@@ -168,7 +176,7 @@ def apply_versions(
     merged_all = old.select("_in_target", "_touched", *out_cols).unionByName(
         numbered.select("_in_target", "_touched", *out_cols)
     )
-    merged = merged_all.select(*out_cols)
+    merged = merged_all.select(*out_cols).unionByName(untouched.select(*out_cols))
     changes = merged_all.where(F.col("_touched")).select(
         F.when(F.col("_in_target"), F.lit("update")).otherwise(F.lit("insert")).alias("action"), *out_cols
     )
