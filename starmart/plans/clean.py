@@ -50,33 +50,44 @@ class Cleaned:
     checked: DataFrame | None = None  # the frame both are read from; persist it to clean once
 
 
-def _check(cond: Column, feed: str, row_no, column: str | None, value, reason: str) -> Column:
-    """A reject struct when ``cond`` holds, else NULL."""
-    return F.when(
-        cond,
-        F.struct(
-            F.lit(feed).alias("feed"),
-            F.col("delivery_id").alias("delivery_id"),
-            (row_no if row_no is not None else F.lit(None)).cast("int").alias("row_no"),
-            F.lit(column).cast("string").alias("column_name"),
-            (value if value is not None else F.lit(None)).cast("string").alias("value"),
-            F.lit(reason).alias("reason"),
-        ),
+def _check(cond: Column, feed: str, row_no, column: str | None, value, reason: str) -> tuple:
+    """A check: the condition under which it fails and the reject row it then gives."""
+    return cond, F.struct(
+        F.lit(feed).alias("feed"),
+        F.col("delivery_id").alias("delivery_id"),
+        (row_no if row_no is not None else F.lit(None)).cast("int").alias("row_no"),
+        F.lit(column).cast("string").alias("column_name"),
+        (value if value is not None else F.lit(None)).cast("string").alias("value"),
+        F.lit(reason).alias("reason"),
     )
 
 
-def _with_checks(df: DataFrame, checks: list[Column]) -> DataFrame:
-    """Attach the list of failed checks as ``_rejects`` (empty when the row passes)."""
-    return df.withColumn("_rejects", F.filter(F.array(*checks), lambda x: x.isNotNull()))
+def _with_checks(df: DataFrame, checks: list[tuple]) -> DataFrame:
+    """Flag rows failing any check (``_bad``) and keep the checks for the reject output.
+
+    The flag is one boolean expression, so the row path stays inside
+    whole-stage code generation; reject rows are built only for bad rows.
+    """
+    bad = F.lit(False)
+    for cond, _ in checks:
+        bad = bad | F.coalesce(cond, F.lit(False))
+    out = df.withColumn("_bad", bad)
+    out._checks = checks
+    return out
+
+
+def _rejects_of(df: DataFrame, checks: list[tuple]) -> DataFrame:
+    rows = F.array(*[F.when(F.coalesce(c, F.lit(False)), r) for c, r in checks])
+    return (df.where(F.col("_bad")).select(F.explode(rows).alias("r"))
+            .where(F.col("r").isNotNull()).select("r.*"))
 
 
 def _split(df: DataFrame, row_cols: list) -> Cleaned:
-    rows = df.where(F.size("_rejects") == 0).select(*row_cols)
-    rejects = df.where(F.size("_rejects") > 0).select(F.explode("_rejects").alias("r")).select("r.*")
-    return Cleaned(rows, rejects, df)
+    rows = df.where(~F.col("_bad")).select(*row_cols)
+    return Cleaned(rows, _rejects_of(df, df._checks), df)
 
 
-def _too_long(feed: str, row_no, limits: dict, cleaned: dict, raw: dict) -> list[Column]:
+def _too_long(feed: str, row_no, limits: dict, cleaned: dict, raw: dict) -> list[tuple]:
     return [
         _check(F.length(cleaned[c]) > n, feed, row_no, c, raw[c], "too_long")
         for c, n in limits.items()
@@ -157,13 +168,13 @@ def typed_stores(docs: DataFrame, feed: str, row_no: Column | None) -> Cleaned:
     )
     df = _with_checks(df, checks)
     return Cleaned(
-        df.where(F.size("_rejects") == 0).select(
+        df.where(~F.col("_bad")).select(
             "delivery_id", *(["element_no"] if "element_no" in docs.columns else []),
             F.col("_nbr").alias("store_nbr"), F.col("_city").alias("city"),
             F.col("_state").alias("state"), F.col("_type").alias("type"),
             F.col("_cluster").alias("cluster"), "received_at",
         ),
-        df.where(F.size("_rejects") > 0).select(F.explode("_rejects").alias("r")).select("r.*"),
+        _rejects_of(df, checks),
         df,
     )
 
@@ -237,10 +248,10 @@ def clean_transactions(transaction_feed: DataFrame) -> Cleaned:
     checks = [_check(F.length(d) > TRANSACTION_DIGITS, feed, None, "transactions", F.col("transactions"), "out_of_range")]
     df = _with_checks(df, checks)
     return Cleaned(
-        df.where(F.size("_rejects") == 0).select(
+        df.where(~F.col("_bad")).select(
             "delivery_id", "date", "store_nbr", F.col("_tx").alias("transactions"), "received_at"
         ),
-        df.where(F.size("_rejects") > 0).select(F.explode("_rejects").alias("r")).select("r.*"),
+        _rejects_of(df, checks),
         df,
     )
 
@@ -273,11 +284,11 @@ def clean_unit_sales(unit_sale_feed: DataFrame) -> Cleaned:
     ]
     df = _with_checks(df, checks)
     return Cleaned(
-        df.where(F.size("_rejects") == 0).select(
+        df.where(~F.col("_bad")).select(
             "delivery_id", "id", "date", "store_nbr", F.col("_item").alias("item_nbr"),
             F.col("_sales").alias("unit_sales"), "onpromotion", "received_at",
         ),
-        df.where(F.size("_rejects") > 0).select(F.explode("_rejects").alias("r")).select("r.*"),
+        _rejects_of(df, checks),
         df,
     )
 

@@ -34,8 +34,18 @@ ORDER = "_ord"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one parquet table ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read one parquet table ``<base_dir>/<name>.parquet``.
+
+    A table stored in fewer file splits than the session has cores (one
+    small file) would be cleaned by a single task; it is spread round-robin
+    over the cores first.  Large tables come in many splits and are read
+    as they are, without a shuffle.
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def delivery_order(received_at="received_at", delivery_id="delivery_id", phase: int | Column = 1) -> Column:
