@@ -190,15 +190,21 @@ def unknown_key_report(spark: SparkSession, base: str) -> DataFrame:
 
 def delivery_conflict_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Deliveries offering two or more versions of one key; they are written to quarantine."""
-    report = R.conflict_report(
-        C.clean_items(_feed(spark, base, "item_feed")).rows,
-        C.clean_stores(_feed(spark, base, "store_feed")).rows,
-        C.clean_unit_sales(_feed(spark, base, "unit_sale_feed")).rows,
-    )
+    cleaned = {
+        "items": (C.clean_items(_feed(spark, base, "item_feed")).rows, "item_nbr"),
+        "stores": (C.clean_stores(_feed(spark, base, "store_feed")).rows, "store_nbr"),
+        "unit_sales": (C.clean_unit_sales(_feed(spark, base, "unit_sale_feed")).rows, "id"),
+    }
+    report = R.conflict_report(*[rows for rows, _ in cleaned.values()])
     ws = Workspace(spark)
     name = f"{ws.stage}.conflicts"
     report.write.format("parquet").saveAsTable(name)
-    return spark.table(name)
+    found = spark.table(name)
+    for feed, (rows, key) in cleaned.items():
+        hits = found.where(F.col("feed") == feed).select("delivery_id", F.col("natural_key").alias(key))
+        rows.join(hits, ["delivery_id", key], "left_semi").write.format("parquet").saveAsTable(
+            f"{ws.stage}.conflicting_{feed}_rows")
+    return found
 
 
 def moved_sales(spark: SparkSession, base: str) -> DataFrame:
