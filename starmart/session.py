@@ -1,15 +1,14 @@
 """Where a run keeps its files.
 
 Tables, landing files and streaming checkpoints of a run live under one
-folder.  On a cluster that folder must be shared storage, so the default is
-a fresh sub-folder of the session's ``spark.checkpoint.dir``.  Only when that
-setting is missing (a local session, as in tests) does the library choose a
-local temporary folder, and then it also registers it as the checkpoint dir.
+folder.  On a cluster that folder must be shared storage: it is the session's
+``spark.checkpoint.dir``, or else the folder given to ``setCheckpointDir``.
+Only a session that runs in one process may do without either; it then gets a
+temporary folder, which no other machine has to read.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -17,13 +16,15 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of the session, setting one if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """Return the shared checkpoint folder of the session."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="starmart-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+        root = tempfile.mkdtemp(prefix="starmart-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -49,15 +50,3 @@ class Workspace:
     def path(self, *parts: str) -> str:
         """A path inside the run folder."""
         return "/".join([self.root, *parts])
-
-    def local_dir(self, *parts: str) -> str:
-        """A path inside the run folder as a local directory (created).
-
-        Only meaningful when the run folder is on a local file system, which
-        is the case for tests and single-machine runs.
-        """
-        p = self.path(*parts)
-        if p.startswith("file:"):
-            p = p[len("file:"):]
-        os.makedirs(p, exist_ok=True)
-        return p
