@@ -61,6 +61,10 @@ class SegmentIndex:
     def _segment(codes: np.ndarray, s: int) -> np.ndarray:
         return ((codes >> np.uint64(s * BITS)) & np.uint64((1 << BITS) - 1)).astype(np.int64)
 
+    def count(self, row_id: int) -> int:
+        """How many rows have an id."""
+        return int(np.searchsorted(self.ids, row_id, "right") - np.searchsorted(self.ids, row_id))
+
     def search(self, code: np.uint64, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the k nearest codes, ties by the smaller id."""
         k = min(k, len(self.ids))
@@ -102,7 +106,7 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
         if len(shard) and len(block):
             index = SegmentIndex(shard["code"].to_numpy(), shard["id"].to_numpy())
             for query, code in zip(block["id"], block["code"].to_numpy().view(np.uint64), strict=True):
-                ids, distances = index.search(code, k + 1)
+                ids, distances = index.search(code, k + index.count(query))
                 other = ids != query
                 out.append(pd.DataFrame({"query_id": query, "id": ids[other], "distance": distances[other]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "distance": []}, dtype="int64")
