@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|math|iframe|object|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*>)"
-    r"|<[!?/][^>]*>",
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']{1,500}+|\"[^\"]{0,500}+\"|'[^']{0,500}+'){0,50}+>|[^>]*(?:>|\Z))"
+    r"|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
@@ -50,12 +50,12 @@ LABELLED_BLOCKS = (
     (("S", 60, 2, 0), ("M", 5, 0, 1), ("M", 7, 0, 1), ("B", 80, 0, 0), ("B", 4, 1, 0), ("S", 45, 0, 0), ("S", 3, 3, 0)),
     # a list of links inside an article
     (("S", 2, 2, 0), ("M", 6, 0, 1), ("M", 25, 0, 1), ("M", 4, 4, 1), ("M", 5, 5, 1), ("M", 30, 3, 1), ("B", 3, 3, 0), ("S", 12, 1, 0)),
-    # old pages without any marked-up parts
-    (("-", 1, 1, 0), ("-", 2, 2, 0), ("-", 1, 1, 0), ("-", 7, 0, 1), ("-", 55, 1, 1), ("-", 90, 0, 1), ("-", 12, 0, 1),
-     ("-", 38, 2, 1), ("-", 3, 3, 0), ("-", 2, 1, 0), ("-", 4, 4, 0)),
+    # old pages without any marked-up parts; short unlinked lines stand between their links
+    (("-", 1, 1, 0), ("-", 2, 2, 0), ("-", 3, 0, 0), ("-", 1, 1, 0), ("-", 7, 0, 1), ("-", 55, 1, 1), ("-", 90, 0, 1),
+     ("-", 12, 0, 1), ("-", 38, 2, 1), ("-", 3, 3, 0), ("-", 2, 0, 0), ("-", 4, 4, 0)),
     (("-", 3, 3, 0), ("-", 4, 3, 0), ("-", 29, 0, 1), ("-", 8, 0, 1), ("-", 47, 3, 1), ("-", 6, 0, 1), ("-", 71, 0, 1),
-     ("-", 5, 5, 0), ("-", 6, 6, 0), ("-", 5, 3, 0)),
-    (("-", 2, 2, 0), ("-", 33, 0, 1), ("-", 18, 0, 1), ("-", 2, 2, 0), ("-", 1, 1, 0)),
+     ("-", 5, 5, 0), ("-", 4, 0, 0), ("-", 6, 6, 0), ("-", 5, 3, 0)),
+    (("-", 2, 2, 0), ("-", 2, 0, 0), ("-", 2, 2, 0), ("-", 33, 0, 1), ("-", 18, 0, 1), ("-", 2, 2, 0), ("-", 4, 0, 0), ("-", 1, 1, 0)),
 )
 
 
