@@ -31,7 +31,7 @@ from starmart.operators.materialize import materialize
 SHINGLE_WORDS = 5
 SLOTS = 1 << 16
 BANDS, BAND_SAMPLES = 10, 4
-BLOCK_TEXTS = 64
+BLOCK_TEXTS = 256
 #: How much more a shingle of unique words weighs than one of words that are in every text.
 RARE_WEIGHT = 0.25
 _LEVELS = 64
