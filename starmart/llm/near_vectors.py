@@ -23,6 +23,8 @@ from starmart.operators.materialize import materialize
 BLOCK_ROWS = 4096
 #: Distances closer to a bound than this are decided by the cosine itself.
 _MARGIN = 1e-7
+#: Distances that are looked at together.
+_CELLS = 1 << 20
 
 
 class CoverTree:
@@ -42,25 +44,46 @@ class CoverTree:
             while size >= self.radius[ball]:
                 size /= 2
             left, made, start = self.rows[low:high].copy(), [], low
-            while len(left):  # the first row is the ball's centre, so centres stay centres below
-                near = vectors[left] @ vectors[left[0]] >= 1 - size * size / 2
-                near[0] = True
-                part, left = left[near], left[~near]
-                self.rows[start:start + len(part)] = part
-                made.append((start, start + len(part)))
-                start += len(part)
+            while len(left):
+                owner = self._owners(vectors, left, size)
+                order = np.argsort(owner, kind="stable")
+                taken = np.bincount(owner + 1)
+                self.rows[start:high] = np.concatenate([left[order[taken[0]:]], left[order[:taken[0]]]])
+                for points in taken[1:][taken[1:] > 0].tolist():
+                    made.append((start, start + points))
+                    start += points
+                left = self.rows[start:high].copy()
             self.children[ball] = np.array([self._ball(vectors, *span) for span in made])
             todo += [(child, size / 2) for child in self.children[ball]]
         self.points = vectors[self.rows]
         self.centre, self.low, self.high = map(np.array, (self.centre, self.low, self.high))
         self.radius = np.array(self.radius)
+        self.divided = np.array([balls is not None for balls in self.children])
+
+    @staticmethod
+    def _owners(vectors: np.ndarray, left: np.ndarray, size: float) -> np.ndarray:
+        """For each point a centre among the first points that has it within ``size``, or -1.
+
+        A point becomes a centre if no earlier one has it, so each ball's first point is its
+        centre, and the first point of all stays the centre of the ball they came from.
+        """
+        tried = left[:256]
+        near = vectors[left] @ vectors[tried].T >= 1 - size * size / 2
+        near[np.arange(len(tried)), np.arange(len(tried))] = True
+        centres: list[int] = []
+        for i in range(len(tried)):
+            if not near[i, centres].any():
+                centres.append(i)
+        near = near[:, centres]
+        return np.where(near.any(axis=1), near.argmax(axis=1), -1)
 
     def _ball(self, vectors: np.ndarray, low: int, high: int) -> int:
         rows = self.rows[low:high]
         self.centre.append(low)
         self.low.append(low)
         self.high.append(high)
-        self.radius.append(float(np.linalg.norm(vectors[rows] - vectors[rows[0]], axis=1).max()))
+        alone = high - low == 1
+        self.radius.append(0.0 if alone else float(np.linalg.norm(vectors[rows] - vectors[rows[0]], axis=1).max()))
         self.children.append(None)
         return len(self.centre) - 1
 
@@ -113,12 +136,12 @@ class Links:
 def walk(left: CoverTree, right: CoverTree, cosine: float) -> Links:
     """All links between the points of two trees."""
     links, far = Links(left, right), np.sqrt(2 - 2 * cosine)
-    todo = [(0, 0)]
+    todo = [(left.open(0), right.open(0))]
     while todo:
-        ball_a, ball_b = todo.pop()
-        opened_a, b = left.open(ball_a), right.open(ball_b)
-        for i in range(0, len(opened_a), 256):
-            a = opened_a[i:i + 256]
+        all_a, b = todo.pop()
+        rows = max(1, _CELLS // len(b))
+        for i in range(0, len(all_a), rows):
+            a = all_a[i:i + rows]
             dots = left.points[left.centre[a]] @ right.points[right.centre[b]].T
             apart = np.sqrt(np.maximum(0, 2 - 2 * dots))
             reach = left.radius[a][:, None] + right.radius[b]
@@ -127,11 +150,17 @@ def walk(left: CoverTree, right: CoverTree, cosine: float) -> Links:
             x, y = np.nonzero(linked)
             if len(x):
                 links.add(left.low[a[x]], left.high[a[x]], right.low[b[y]], right.high[b[y]])
-            for x, y in np.argwhere(~linked & ~single & (apart - reach <= far + _MARGIN)).tolist():
-                if left.children[a[x]] is None and right.children[b[y]] is None:
-                    _compare(links, left, right, a[x], b[y], cosine)
-                else:
-                    todo.append((a[x], b[y]))
+            unclear = ~linked & ~single & (apart - reach <= far + _MARGIN)
+            # open each divided ball once for all that it has to be compared with
+            divided_a, divided_b = left.divided[a], right.divided[b]
+            for y in np.flatnonzero(divided_b & unclear.any(axis=0)).tolist():
+                todo.append((np.concatenate([left.open(ball) for ball in a[unclear[:, y]]]), right.open(b[y])))
+            unclear[:, divided_b] = False
+            for x in np.flatnonzero(divided_a & unclear.any(axis=1)).tolist():
+                todo.append((left.open(a[x]), b[unclear[x]]))
+            unclear[divided_a] = False
+            for x, y in np.argwhere(unclear).tolist():
+                _compare(links, left, right, a[x], b[y], cosine)
     return links
 
 
