@@ -32,14 +32,17 @@ _STABLE = re.compile(r"\S[ \n]")
 _LONG_BLANKS = re.compile(r"\s{50000}")
 
 
+def _read_ranks(ranks_path: str) -> dict[bytes, int]:
+    with open(ranks_path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 class Encoder:
-    """The vocabulary of one rank file, with ids as the tiktoken library gives them."""
+    """Encodes with the vocabulary of one rank file, with ids as the tiktoken library gives them."""
 
     def __init__(self, ranks_path: str):
-        with open(ranks_path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.token_bytes = {rank: token for token, rank in ranks.items()}
+        self.encoding = tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=_read_ranks(ranks_path), special_tokens={})
 
     def encode_flat(self, text: str) -> list[int]:
         """Ids of ``text``, encoded in one go."""
@@ -72,6 +75,14 @@ class Encoder:
         dropped_right = len(self.encode_flat(text[middle:high]))
         return left[:kept_left] + self.encode_flat(text[low:high]) + right[dropped_right:]
 
+
+class Decoder:
+    """Gives back the bytes of ids of one rank file."""
+
+    def __init__(self, ranks_path: str):
+        ranks = _read_ranks(ranks_path)
+        self.token_bytes = sorted(ranks, key=ranks.__getitem__)
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of ``ids``, by halves."""
         if len(ids) <= LEAF:
@@ -86,6 +97,12 @@ def encoder(ranks_path: str) -> Encoder:
     return Encoder(ranks_path)
 
 
+@functools.lru_cache(maxsize=2)
+def decoder(ranks_path: str) -> Decoder:
+    """One decoder for each rank file and Python process."""
+    return Decoder(ranks_path)
+
+
 def encode_text(text: Column, ranks_path: str) -> Column:
     """Token ids of a text column as binary; a null text counts as empty and gives empty binary.
 
@@ -105,7 +122,7 @@ def decode_ids(ids: Column, ranks_path: str) -> Column:
 
     @F.pandas_udf("binary")
     def decoded(packed: pd.Series) -> pd.Series:
-        decode = encoder(ranks_path).decode
+        decode = decoder(ranks_path).decode
         return packed.map(lambda b: decode(np.frombuffer(b, dtype="<u4")))
 
     return decoded(F.coalesce(ids, F.lit(b"")))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from starmart.llm.bpe import LEAF, encoder, token_digests
+from starmart.llm.bpe import LEAF, decoder, encoder, token_digests
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def test_joined_halves_equal_one_pass(ranks):
 def test_very_long_run_of_blanks(ranks):
     bpe = encoder(ranks)
     text = " " * 1_200_000 + "end"
-    assert bpe.decode(np.array(bpe.encode(text), dtype="<u4")) == text.encode()
+    assert decoder(ranks).decode(np.array(bpe.encode(text), dtype="<u4")) == text.encode()
 
 
 def test_digests_of_round_trip(spark, ranks):
