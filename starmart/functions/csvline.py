@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"])*'
-_LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
+# Possessive repeats never try a field again, so long or badly quoted lines cost one pass.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]++)*+'
+_LINE = rf"^{_FIELD}(?:,{_FIELD})*+$"
 # Every field, the first included, is matched after a leading comma.
 _EACH_FIELD = rf",({_FIELD})"
-_QUOTED = r'"((?:[^"]|"")*)"'
+_QUOTED = r'"((?:[^"]++|"")*+)"'
 
 
 def csv_fields(line) -> Column:

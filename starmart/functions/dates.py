@@ -39,3 +39,12 @@ def date_spine(spark: SparkSession, start: dt.date = CALENDAR_START, days: int =
         F.monthname(d).alias("monthname"),
         F.dayofmonth(d).alias("day"),
     )
+
+
+def time_literal(moment: dt.datetime | None) -> Column:
+    """A timestamp without time zone that reads exactly as ``moment`` does.
+
+    ``F.lit`` takes a datetime for local time of the Python process and shows it in the
+    session's time zone, which moves it where the two differ.
+    """
+    return F.lit(None if moment is None else moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import time_literal
 from starmart.plans import clean as C
 from starmart.sources.feeds import read_table
 
@@ -126,7 +127,8 @@ def _load_last(spark, base, feed, table, run_ts, job_id, before=()):
         m.run(f, _feed(spark, base, t), default_stamp(f, run_ts))
     earlier, last = split_last(_feed(spark, base, table))
     stamp = default_stamp(feed, run_ts, job_id)
-    m.run(feed, earlier, stamp)
+    if not earlier.isEmpty():  # an empty load would already fill the calendar
+        m.run(feed, earlier, stamp)
     result = m.run(feed, last, stamp)
     return result.applied.changes
 
@@ -257,14 +259,14 @@ def _keyed_sales(spark, base):
 def changed_rows(spark: SparkSession, base: str, cut: _dt.datetime = DEFAULT_CUT) -> DataFrame:
     """Keyed sale rows received at or after ``cut`` that differ from every earlier row."""
     keyed = _keyed_sales(spark, base)
-    target = keyed.where(F.col("received_at") < F.lit(cut))
-    incoming = keyed.where(F.col("received_at") >= F.lit(cut))
+    target = keyed.where(F.col("received_at") < time_literal(cut))
+    incoming = keyed.where(F.col("received_at") >= time_literal(cut))
     return MG.changed_rows(incoming, target, SALE_COLUMNS)
 
 
 def _batch_order(ts: _dt.datetime) -> F.Column:
     """Order value of a batch built in the job itself, after every feed delivery."""
-    return F.struct(F.lit(1).alias("phase"), F.lit(ts).cast("timestamp_ntz").alias("received_at"),
+    return F.struct(F.lit(1).alias("phase"), time_literal(ts).alias("received_at"),
                     F.lit(None).cast("bigint").alias("delivery_id"), F.lit(0).alias("rep"))
 
 
@@ -275,15 +277,15 @@ def upsert_with_audit(spark: SparkSession, base: str, cut: _dt.datetime = DEFAUL
     run_ts = run_ts or L.DEFAULT_RUN_TS
     tx = C.clean_transactions(_feed(spark, base, "transaction_feed")).rows
     stores = _stores(spark, base)
-    old = R.daily_store_transactions(tx.where(F.col("received_at") < F.lit(cut)), stores)
+    old = R.daily_store_transactions(tx.where(F.col("received_at") < time_literal(cut)), stores)
     target = assign_sequence(old, [F.col("date_id"), F.col("store_nbr").asc_nulls_first()], "transactions_id")
     target = target.select(
         "transactions_id", "date_id", "store_nbr", "stores_id", "transactions",
-        F.lit(old_ts).cast("timestamp_ntz").alias("t_timestamp"), F.lit("initial").alias("t_job_id"),
+        time_literal(old_ts).alias("t_timestamp"), F.lit("initial").alias("t_job_id"),
     )
     m = Mart(Workspace(spark))
     m.write("fact_transactions", target)
-    changes = R.daily_store_transactions(tx.where(F.col("received_at") >= F.lit(cut)), stores).select(
+    changes = R.daily_store_transactions(tx.where(F.col("received_at") >= time_literal(cut)), stores).select(
         _batch_order(run_ts).alias(ORDER), "date_id", "store_nbr", "stores_id", "transactions",
         *L.Stamp(run_ts, job_id).columns(),
     )
@@ -366,7 +368,7 @@ def transactions_correction_replay(spark: SparkSession, base: str, run_ts1=None,
         F.lit(None).cast("bigint").alias("delivery_id"),
         F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("date"), "store_nbr",
         (F.col("transactions") + 1).cast("decimal(15,2)").alias("transactions"),
-        F.lit(run_ts2).cast("timestamp_ntz").alias("received_at"),
+        time_literal(run_ts2).alias("received_at"),
     )
     applied, _ = L.load_transactions(fact, staged, m.table("dim_stores"), L.Stamp(run_ts2, job_id))
     m.write("fact_transactions", applied.merged)
@@ -415,7 +417,9 @@ def stage_append_truncate(spark: SparkSession, base: str, failing: F.Column | No
     else:
         ordered = tx.withColumn("_o", F.struct("received_at", "delivery_id"))
         last_ok = ordered.where(~failing).agg(F.max("_o").alias("m")).first()["m"]
-        tail = F.col("_o") > F.lit(last_ok) if last_ok is not None else F.lit(True)
+        after = lambda ok: F.col("_o") > F.struct(
+            time_literal(ok["received_at"]).alias("received_at"), F.lit(ok["delivery_id"]).alias("delivery_id"))
+        tail = after(last_ok) if last_ok is not None else F.lit(True)
         head_rows = ordered.where(~tail).drop("_o")
         tail_rows = ordered.where(tail).drop("_o")
         if last_ok is not None:

@@ -7,27 +7,18 @@ from pyspark.sql import functions as F
 
 # Surrogate key given to a fact row whose dimension lookup misses.
 UNKNOWN_KEY = -1
-# A dimension at most this many rows is broadcast to the fact's tasks; larger
-# ones go through a shuffle join that adaptive execution may still convert or
-# split for skew.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only after counting it is within ``max_rows``."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
 
 
 def lookup_key(fact: DataFrame, dim: DataFrame, natural: str, surrogate: str,
-               fact_col: str | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               fact_col: str | None = None) -> DataFrame:
     """Left-join ``fact[fact_col]`` to ``dim[natural]`` and add ``surrogate``.
 
     A NULL or unknown natural key gives -1.  The fact keeps every row, and each
     row appears exactly once because the dimension holds a natural key once.
+    Spark broadcasts the dimension if its size allows that.
     """
     fact_col = fact_col or natural
     d = dim.select(F.col(natural).alias("_lk_nat"), F.col(surrogate).alias("_lk_sur"))
-    d = broadcast_if_small(d, max_rows)
     out = fact.join(d, fact[fact_col] == d["_lk_nat"], "left")
     return out.withColumn(surrogate, F.coalesce(F.col("_lk_sur"), F.lit(UNKNOWN_KEY)).cast("bigint")).drop(
         "_lk_nat", "_lk_sur"

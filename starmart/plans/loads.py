@@ -20,9 +20,9 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import CALENDAR_DAYS, CALENDAR_START, date_key, date_spine
+from starmart.functions.dates import CALENDAR_DAYS, CALENDAR_START, date_key, date_spine, time_literal
 from starmart.functions.text import fill_text
-from starmart.operators.lookup import broadcast_if_small, lookup_key
+from starmart.operators.lookup import lookup_key
 from starmart.operators.merge import STAMP_COLUMNS, Applied, Versions, apply_versions, collapse_versions
 from starmart.plans import clean as C
 from starmart.sources.feeds import ORDER, with_order
@@ -48,11 +48,11 @@ class Stamp:
     replay: "Stamp | None" = None
 
     def columns(self) -> list[Column]:
-        ts = F.lit(self.run_ts).cast("timestamp_ntz")
+        ts = time_literal(self.run_ts)
         job = F.lit(self.job_id)
         if self.replay is not None:
             again = F.col(ORDER)["rep"] == 1
-            ts = F.when(again, F.lit(self.replay.run_ts).cast("timestamp_ntz")).otherwise(ts)
+            ts = F.when(again, time_literal(self.replay.run_ts)).otherwise(ts)
             job = F.when(again, F.lit(self.replay.job_id)).otherwise(job)
         return [ts.alias("t_timestamp"), job.alias("t_job_id")]
 
@@ -146,7 +146,7 @@ def lookup_dim(fact: DataFrame, dim: DataFrame, natural: str, surrogate: str, as
     if not as_of:
         return lookup_key(fact, dim.select(natural, surrogate), natural, surrogate)
     d = dim.select(F.col(natural).alias("_nat"), F.col(surrogate).alias("_sur"), "_known_from")
-    j = fact.join(broadcast_if_small(d), fact[natural] == F.col("_nat"), "left")
+    j = fact.join(d, fact[natural] == F.col("_nat"), "left")
     hit = F.col("_sur").isNotNull() & (F.col("_known_from") < F.col(ORDER))
     return j.withColumn(surrogate, F.when(hit, F.col("_sur")).otherwise(F.lit(-1)).cast("bigint")).drop(
         "_nat", "_sur", "_known_from"

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.audit import STEPS, ProcessLog, now
+from starmart.functions.dates import time_literal
 from starmart.operators.materialize import materialize
 from starmart.operators.merge import STAMP_COLUMNS, Applied
 from starmart.plans import clean as C
@@ -231,8 +232,8 @@ class Mart:
         job, name = step
         return deliveries.select(
             F.lit(L.job_id_of(job)).alias("job_id"), F.lit(name).alias("job_name"),
-            F.lit(start_ts).cast("timestamp_ntz").alias("start_ts"),
-            F.lit(end_ts).cast("timestamp_ntz").alias("end_ts"),
+            time_literal(start_ts).alias("start_ts"),
+            time_literal(end_ts).alias("end_ts"),
             status.alias("status"), error.alias("error"), "delivery_id",
             F.struct("received_at", "delivery_id").alias("_pos"),
         )

@@ -10,6 +10,7 @@ Months no batch touches are never rewritten.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,9 @@ def read_monthly(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored fact with its month column, or None before the first write."""
     try:
         return spark.read.schema(f"{L.FACT_EVENTS}, month int").parquet(path)
-    except Exception:  # no data written yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -54,9 +57,9 @@ def load_sales_monthly(spark: SparkSession, path: str, staged: DataFrame, stores
     moved_from = part.join(changed.select("src_id"), "src_id", "left_semi").select("month")
     touched = materialize(changed.select("month").union(moved_from).distinct())
     rows = applied.merged.withColumn("month", month_of()).join(F.broadcast(touched), "month", "left_semi")
+    # taken before the write: afterwards the old files still stand for a month that lost all its sales
+    emptied = [r["month"] for r in touched.join(rows.select("month").distinct(), "month", "left_anti").collect()]
     (rows.select(*FACT_COLUMNS, "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
-    written = spark.read.schema(f"{L.FACT_EVENTS}, month int").parquet(path).select("month").distinct()
-    emptied = [r["month"] for r in touched.join(written, "month", "left_anti").collect()]
     for month in emptied:
         spark.createDataFrame([], L.FACT_EVENTS).write.mode("overwrite").parquet(f"{path}/month={month}")

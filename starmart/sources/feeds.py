@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import time_literal
+
 FEED_TABLES = ("item_feed", "store_feed", "holiday_feed", "transaction_feed", "unit_sale_feed")
 ARRIVALS_TABLE = "file_arrivals"
 
@@ -94,5 +96,5 @@ def split_last(df: DataFrame):
     last = last_delivery(df)
     if last is None:
         return df, df.where(F.lit(False))
-    is_last = (F.col("received_at") == F.lit(last["received_at"])) & (F.col("delivery_id") == F.lit(last["delivery_id"]))
+    is_last = (F.col("received_at") == time_literal(last["received_at"])) & (F.col("delivery_id") == F.lit(last["delivery_id"]))
     return df.where(~is_last), df.where(is_last)
