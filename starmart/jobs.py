@@ -516,3 +516,21 @@ def monthly_partitioned_fact_events(spark: SparkSession, base: str, run_ts=None,
     for batch in sorted(r["_batch"] for r in sales.select("_batch").distinct().collect()):
         load_sales_monthly(spark, path, sales.where(F.col("_batch") == batch).drop("_batch"), stores, items, stamp)
     return read_monthly(spark, path).select("month", *L.columns_of(L.FACT_EVENTS))
+
+
+def store_day_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Load both facts, then compare units sold with tickets for every store and day."""
+    m = Mart(Workspace(spark))
+    for feed, table in (("stores", "store_feed"), ("items", "item_feed"), ("unit_sales", "unit_sale_feed"),
+                        ("transactions", "transaction_feed")):
+        m.run(feed, _feed(spark, base, table), default_stamp(feed))
+    return R.store_day_performance(m.table("fact_events"), m.table("fact_transactions"), m.table("dim_stores"))
+
+
+def holiday_sales_lift(spark: SparkSession, base: str) -> DataFrame:
+    """Load sales and calendar, then compare each item family's sales on holidays with ordinary days."""
+    m = Mart(Workspace(spark))
+    for feed, table in (("stores", "store_feed"), ("items", "item_feed"), ("holidays", "holiday_feed"),
+                        ("unit_sales", "unit_sale_feed")):
+        m.run(feed, _feed(spark, base, table), default_stamp(feed))
+    return R.holiday_sales_lift(m.table("fact_events"), m.table("dim_date"), m.table("dim_items"))

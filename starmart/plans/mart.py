@@ -124,6 +124,12 @@ class Mart:
         """
         spec = FEEDS[feed]
         started = now()
+        # a new version of a delivery that was blocked by conflicting rows replaces it
+        blocked = self.conflicts().where(F.col("feed") == feed).select("delivery_id")
+        resent = materialize(self.staged(feed).join(blocked, "delivery_id", "left_semi")
+                             .join(raw.select("delivery_id"), "delivery_id", "left_semi").select("delivery_id").distinct())
+        if not resent.isEmpty():
+            self._keep_staged(feed, self.staged(feed).join(resent, "delivery_id", "left_anti"))
         # a delivery still waiting in the stage (its load failed) is not appended again
         waiting = self.staged(feed).select("delivery_id").distinct()
         raw = raw.join(waiting, "delivery_id", "left_anti")
@@ -142,6 +148,13 @@ class Mart:
                                              F.lit("succeeded"), F.lit(None).cast("string")))
         return counts
 
+    def _keep_staged(self, feed: str, rows: DataFrame) -> None:
+        """Empty the stage of a feed but for ``rows``, which are read from it."""
+        kept = materialize(rows.select(*L.columns_of(FEEDS[feed].stage_schema)))
+        truncate(self.spark, self.stage_name(feed))
+        if not kept.isEmpty():
+            append_managed(kept, self.stage_name(feed))
+
     def _read_counts(self, feed: str, raw: DataFrame, cleaned: C.Cleaned) -> DataFrame:
         body = raw.where(F.col("line_no") != 1) if feed == "items" else raw
         read = body.groupBy("delivery_id", "received_at").agg(F.count(F.lit(1)).alias("rows_read"))
@@ -176,7 +189,8 @@ class Mart:
                 before_write(applied)
             self.write(spec.mart_table, applied.merged)
             append_managed(blocked_rows.select(*L.columns_of(CONFLICTS_SCHEMA)), conflicts_table)
-            truncate(self.spark, self.stage_name(feed))
+            blocked_ids = self.spark.table(conflicts_table).where(F.col("feed") == feed).select("delivery_id")
+            self._keep_staged(feed, staged.join(blocked_ids, "delivery_id", "left_semi"))
         except Exception as exc:  # the stage is kept; log and re-raise
             self._pending_log.append(self._steps(pending, dtm, started, now(), F.lit("failed"),
                                                  F.lit(f"{type(exc).__name__}: {exc}")))

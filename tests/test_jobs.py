@@ -12,7 +12,7 @@ from starmart.functions import csv_fields
 from starmart.functions.dates import time_literal
 from starmart.plans import loads as L
 from starmart.plans.partitioned import load_sales_monthly, read_monthly
-from starmart.plans.reports import unknown_keys
+from starmart.plans.reports import holiday_sales_lift, store_day_performance, unknown_keys
 from starmart.sources.feeds import split_last
 
 HOLIDAYS = ("date date, type string, locale string, locale_name string, description string, transferred string,"
@@ -89,3 +89,25 @@ def test_unknown_keys_are_counted(spark):
     assert sorted(map(tuple, got), key=repr) == sorted([
         ("store", "sales", 9, 2), ("store", "sales", None, 1), ("store", "transactions", 9, 2),
         ("store", "transactions", None, 1), ("item", "sales", 8, 1)], key=repr)
+
+
+def test_store_days_add_up_both_facts(spark):
+    sales = spark.createDataFrame([(1, 1, 4.0), (1, 1, -1.0), (1, 1, None), (1, -1, 2.0)], "date_id int, stores_id bigint, unit_sales double"
+                                  ).withColumn("unit_sales", F.col("unit_sales").cast("decimal(15,5)"))
+    tickets = spark.createDataFrame([(1, 1, 6), (2, 1, 0), (2, -1, None)], "date_id int, stores_id bigint, transactions int"
+                                    ).withColumn("transactions", F.col("transactions").cast("decimal(15,2)"))
+    stores = spark.createDataFrame([(1, 10)], "stores_id bigint, store_nbr bigint")
+    got = store_day_performance(sales, tickets, stores).collect()
+    assert sorted(((r[0], r[1], r[2], r[3], *(None if v is None else float(v) for v in r[4:])) for r in got), key=repr) == sorted([
+        (1, 1, 10, 3, 4.0, 1.0, 6.0, 0.5), (1, -1, None, 1, 2.0, 0.0, None, None),
+        (2, 1, 10, 0, 0.0, 0.0, 0.0, None), (2, -1, None, 0, 0.0, 0.0, None, None)], key=repr)
+
+
+def test_holiday_lift_counts_days_without_sales(spark):
+    sales = spark.createDataFrame([(1, 1, 4), (3, 1, 6), (2, 1, 20), (2, 9, 5), (99, 1, 7)], "date_id int, items_id bigint, unit_sales int"
+                                  ).withColumn("unit_sales", F.col("unit_sales").cast("decimal(15,5)"))
+    calendar = spark.createDataFrame([(1, "-"), (2, "Event"), (3, "-"), (4, "Event")], "date_id int, type string")
+    items = spark.createDataFrame([(1, "BREAD")], "items_id bigint, family string")
+    got = sorted((r[0], r[1], r[2], float(r[3]), r[4], r[5]) for r in holiday_sales_lift(sales, calendar, items).collect())
+    assert got == [("-", "-", 2, 0.0, 0.0, None), ("-", "Event", 1, 5.0, 5.0, None),
+                   ("BREAD", "-", 2, 10.0, 5.0, 1.0), ("BREAD", "Event", 1, 20.0, 20.0, 4.0)]

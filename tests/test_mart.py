@@ -90,3 +90,22 @@ def test_calendar_empty_load_keeps_holidays(spark):
     assert cal.count() == 3500
     day = cal.where(F.col("date_id") == 20120101).first()
     assert day["description"] == "New year" and day["t_timestamp"] == L.DEFAULT_RUN_TS
+
+
+def test_blocked_delivery_waits_for_its_correction(spark):
+    """Made-up store files; the second one has two versions of store 2."""
+    def batch(delivery, cities, day):
+        docs = [f'{{"store_nbr": {n}, "city": "{city}"}}' for n, city in cities]
+        return spark.createDataFrame([(delivery, i, doc, dt.datetime(2012, 2, day)) for i, doc in enumerate(docs)], STORES)
+
+    def cities(m):
+        return {r["store_nbr"]: r["city"] for r in m.table("dim_stores").collect()}
+
+    m = Mart(Workspace(spark))
+    m.run("stores", batch(1, [(1, "Lomi")], 1).union(batch(2, [(2, "Ava"), (2, "Eva"), (3, "Port")], 2)), default_stamp("stores"))
+    assert cities(m) == {1: "Lomi"}
+    assert sorted(r["store_nbr"] for r in m.staged("stores").collect()) == [2, 2, 3]
+    m.run("stores", batch(4, [(4, "Ona")], 3), default_stamp("stores"))
+    assert cities(m) == {1: "Lomi", 4: "Ona"} and m.staged("stores").count() == 3
+    m.run("stores", batch(2, [(2, "Eva"), (3, "Port")], 4), default_stamp("stores"))
+    assert cities(m) == {1: "Lomi", 2: "Eva", 3: "Port", 4: "Ona"}
