@@ -133,8 +133,13 @@ def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     Null texts count as empty; repeated rows give repeated rows; an empty table gives none.
     """
-    encoded = docs.select("doc_id", encode_text(F.col("text"), ranks_path).alias("ids"))
-    decoded = encoded.withColumn("decoded", decode_ids(F.col("ids"), ranks_path))
+    @F.pandas_udf("ids binary, decoded binary")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:  # in one worker, which halves the memory of two steps
+        ids = [np.array(encoder(ranks_path).encode(text), dtype="<u4") for text in texts]
+        return pd.DataFrame({"ids": [part.tobytes() for part in ids], "decoded": map(decoder(ranks_path).decode, ids)})
+
+    coded = docs.select("doc_id", round_trip(F.coalesce("text", F.lit(""))).alias("coded"))
+    decoded = coded.select("doc_id", "coded.ids", "coded.decoded")
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
