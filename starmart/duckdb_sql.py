@@ -6,7 +6,7 @@ transaction_feed, unit_sale_feed, file_arrivals, customer).  The tests run
 them in DuckDB and compare with the Spark jobs.  Where the jobs fold
 deliveries one by one with windows per key, these queries pick the latest
 version and the first delivery with plain ranking, so the two do not share
-logic.  Audit columns use the jobs' default stamp, 2022-01-01 00:00:00.
+logic.
 """
 
 from __future__ import annotations
@@ -292,14 +292,7 @@ ORACLE_SQL = {
     "clean_transactions": CLEAN_TRANSACTIONS_SQL,
     "clean_unit_sales": CLEAN_UNIT_SALES_SQL,
     "clean_holidays": CLEAN_HOLIDAYS_SQL,
-    "items_to_mart": ITEMS_TO_MART_SQL,
-    "stores_to_mart": STORES_TO_MART_SQL,
-    "holidays_to_mart": HOLIDAYS_TO_MART_SQL,
     "daily_store_transactions": DAILY_STORE_TRANSACTIONS_SQL,
-    "transactions_to_mart": TRANSACTIONS_TO_MART_SQL,
-    "backfill_fact_transactions": TRANSACTIONS_TO_MART_SQL,
-    "unit_sales_to_mart": UNIT_SALES_TO_MART_SQL,
-    "backfill_fact_events": UNIT_SALES_TO_MART_SQL,
     "sales_key_lookup": SALES_KEY_LOOKUP_SQL,
     "table_preview": TABLE_PREVIEW_SQL,
     "surrogate_keys": SURROGATE_KEYS_SQL,
@@ -369,3 +362,14 @@ ORACLE_SQL.update({
     "unknown_key_report": UNKNOWN_KEY_REPORT_SQL,
     "calendar_holidays": CALENDAR_HOLIDAYS_SQL,
 })
+
+# Loads stamp their rows with the time they ran at; these statements are for a run at RUN_TS.
+LOAD_SQL = {
+    "items_to_mart": ITEMS_TO_MART_SQL,
+    "stores_to_mart": STORES_TO_MART_SQL,
+    "holidays_to_mart": HOLIDAYS_TO_MART_SQL,
+    "transactions_to_mart": TRANSACTIONS_TO_MART_SQL,
+    "backfill_fact_transactions": TRANSACTIONS_TO_MART_SQL,
+    "unit_sales_to_mart": UNIT_SALES_TO_MART_SQL,
+    "backfill_fact_events": UNIT_SALES_TO_MART_SQL,
+}

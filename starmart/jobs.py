@@ -8,12 +8,29 @@ the session's checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import time_literal
+from starmart.operators import merge as MG
+from starmart.operators.audit import STEPS, now
+from starmart.operators.materialize import materialize
+from starmart.operators.sequence import assign_sequence
 from starmart.plans import clean as C
-from starmart.sources.feeds import read_table
+from starmart.plans import dims as D
+from starmart.plans import loads as L
+from starmart.plans import quality as Q
+from starmart.plans import reports as R
+from starmart.plans.calendar import calendar
+from starmart.plans.mart import LoadFailed, Mart, default_stamp
+from starmart.plans.partitioned import load_sales_monthly, read_monthly, shift_sales
+from starmart.plans.salvage import salvage_sales
+from starmart.session import Workspace
+from starmart.sources.feeds import ORDER, batch_order, read_table, split_last, with_order
+from starmart.streaming.routing import route
 
 
 def _feed(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -66,12 +83,6 @@ def table_preview(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
 
 
 # ------------------------------------------------------------ dimensions
-from starmart.plans import dims as D  # noqa: E402
-from starmart.plans import loads as L  # noqa: E402
-from starmart.plans import reports as R  # noqa: E402
-from starmart.plans.mart import Mart, default_stamp  # noqa: E402
-from starmart.session import Workspace  # noqa: E402
-from starmart.sources.feeds import split_last  # noqa: E402
 
 
 def _stores(spark, base):
@@ -163,8 +174,6 @@ def load_fact_events(spark: SparkSession, base: str, run_ts=None, job_id=None) -
 # ---------------------------------------------------------------- reports
 def calendar_holidays(spark: SparkSession, base: str) -> DataFrame:
     """Every calendar day with the picked holiday of the latest snapshot, '-' elsewhere."""
-    from starmart.plans.calendar import calendar
-
     _, last = split_last(_feed(spark, base, "holiday_feed"))
     return calendar(spark, C.pick_holidays(last))
 
@@ -226,27 +235,72 @@ def mart_full_refresh(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
                                                    "fact_transactions", "fact_events")])
 
 
-def full_refresh(spark: SparkSession, base: str, run_ts=None, summarize: bool = False):
-    """Run the five feed jobs in dependency order in a new workspace; returns the Mart."""
-    m = Mart(Workspace(spark))
+# The feeds in loading order, dimensions before facts, and their tables.
+FEED_TABLES = {"holidays": "holiday_feed", "items": "item_feed", "stores": "store_feed",
+               "transactions": "transaction_feed", "unit_sales": "unit_sale_feed"}
+
+
+def full_refresh(spark: SparkSession, base: str, run_ts=None, summarize: bool = False, mart: Mart | None = None) -> Mart:
+    """Run the five feed jobs in dependency order, in a new workspace unless ``mart`` is given."""
+    m = mart or Mart(Workspace(spark))
+    run_ts = run_ts or now()
     m.results = {}
-    for feed, table in (("holidays", "holiday_feed"), ("items", "item_feed"), ("stores", "store_feed"),
-                        ("transactions", "transaction_feed"), ("unit_sales", "unit_sale_feed")):
+    for feed, table in FEED_TABLES.items():
         m.results[feed] = m.run(feed, _feed(spark, base, table), default_stamp(feed, run_ts), summarize=summarize)
     return m
 
 
+def mart_rebuild_profile(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
+    """Create all tables anew, load all feeds and profile every column of the mart."""
+    m = Mart(Workspace(spark))
+    m.create_tables()
+    full_refresh(spark, base, run_ts, mart=m)
+    return reduce(DataFrame.unionByName, [
+        Q.column_profile(t, m.table(t)) for t in ("dim_date", "dim_items", "dim_stores", "fact_transactions", "fact_events")])
+
+
+class _Killed(BaseException):
+    """Ends a load the way a killed process does: no error handler runs."""
+
+
+def _kill(_) -> None:
+    raise _Killed
+
+
+def interrupted_load_log(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
+    """Both attempts of each feed's last load, whose first attempt dies before it writes the mart table."""
+    m = Mart(Workspace(spark))
+    run_ts = run_ts or now()
+    parts = []
+    for feed, table in FEED_TABLES.items():
+        earlier, last = split_last(_feed(spark, base, table))
+        stamp = default_stamp(feed, run_ts)
+        if not earlier.isEmpty():
+            m.run(feed, earlier, stamp)
+        m.stage_step(feed, last)
+        try:
+            m.target_step(feed, stamp, before_write=_kill)
+        except _Killed:
+            pass
+        still_open = materialize(m.log.steps().where("t_end_timestamp IS NULL").select("log_id"))
+        m.target_step(feed, stamp)
+        attempts = (m.log.steps().where(F.col("job_name") == STEPS[feed][1][1])
+                    .join(last.select("delivery_id").distinct(), "delivery_id", "left_semi")
+                    .join(still_open.withColumn("_open", F.lit(True)), "log_id", "left"))
+        parts.append(attempts.select(
+            F.lit(feed).alias("feed"), "delivery_id",
+            F.row_number().over(Window.partitionBy("delivery_id").orderBy("log_id")).alias("attempt"), "job_id", "job_name",
+            F.coalesce("_open", F.lit(False)).alias("open_at_stop"), "t_start_timestamp", "t_end_timestamp"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ------------------------------------------------------- merges and replays
-import datetime as _dt  # noqa: E402
 
-from starmart.operators import merge as MG  # noqa: E402
-from starmart.operators.sequence import assign_sequence  # noqa: E402
-from starmart.plans import quality as Q  # noqa: E402
-from starmart.plans.mart import LoadFailed  # noqa: E402
-from starmart.sources.feeds import ORDER, with_order  # noqa: E402
 
-DEFAULT_CUT = _dt.datetime(2020, 1, 1)
-REPLAY_TS = _dt.datetime(2022, 1, 2, 0, 0, 0)
+DEFAULT_CUT = dt.datetime(2020, 1, 1)
+# Stamps of the two passes of a replay, a day apart so that the result shows which pass wrote a row.
+FIRST_TS = dt.datetime(2022, 1, 1)
+REPLAY_TS = dt.datetime(2022, 1, 2)
 SALE_VALUES = ["date_id", "stores_id", "items_id", "unit_sales", "onpromotion"]
 SALE_COLUMNS = ["src_id", *SALE_VALUES]
 
@@ -256,7 +310,7 @@ def _keyed_sales(spark, base):
     return L.key_sales(sales, _stores(spark, base), _items(spark, base))
 
 
-def changed_rows(spark: SparkSession, base: str, cut: _dt.datetime = DEFAULT_CUT) -> DataFrame:
+def changed_rows(spark: SparkSession, base: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
     """Keyed sale rows received at or after ``cut`` that differ from every earlier row."""
     keyed = _keyed_sales(spark, base)
     target = keyed.where(F.col("received_at") < time_literal(cut))
@@ -264,17 +318,11 @@ def changed_rows(spark: SparkSession, base: str, cut: _dt.datetime = DEFAULT_CUT
     return MG.changed_rows(incoming, target, SALE_COLUMNS)
 
 
-def _batch_order(ts: _dt.datetime) -> F.Column:
-    """Order value of a batch built in the job itself, after every feed delivery."""
-    return F.struct(F.lit(1).alias("phase"), time_literal(ts).alias("received_at"),
-                    F.lit(None).cast("bigint").alias("delivery_id"), F.lit(0).alias("rep"))
-
-
-def upsert_with_audit(spark: SparkSession, base: str, cut: _dt.datetime = DEFAULT_CUT,
-                      old_ts: _dt.datetime = DEFAULT_CUT, run_ts: _dt.datetime | None = None,
+def upsert_with_audit(spark: SparkSession, base: str, cut: dt.datetime = DEFAULT_CUT,
+                      old_ts: dt.datetime = DEFAULT_CUT, run_ts: dt.datetime | None = None,
                       job_id: str = "1.0.0.0.DTM_TRANSACTIONS") -> DataFrame:
     """Merge the daily totals received after ``cut`` into the table of those received before."""
-    run_ts = run_ts or L.DEFAULT_RUN_TS
+    run_ts = run_ts or now()
     tx = C.clean_transactions(_feed(spark, base, "transaction_feed")).rows
     stores = _stores(spark, base)
     old = R.daily_store_transactions(tx.where(F.col("received_at") < time_literal(cut)), stores)
@@ -286,7 +334,7 @@ def upsert_with_audit(spark: SparkSession, base: str, cut: _dt.datetime = DEFAUL
     m = Mart(Workspace(spark))
     m.write("fact_transactions", target)
     changes = R.daily_store_transactions(tx.where(F.col("received_at") >= time_literal(cut)), stores).select(
-        _batch_order(run_ts).alias(ORDER), "date_id", "store_nbr", "stores_id", "transactions",
+        batch_order(run_ts).alias(ORDER), "date_id", "store_nbr", "stores_id", "transactions",
         *L.Stamp(run_ts, job_id).columns(),
     )
     applied = MG.apply_versions(m.table("fact_transactions"), changes, "transactions_id",
@@ -322,7 +370,7 @@ def unchanged_replay(spark: SparkSession, base: str, run_ts1=None, run_ts2=REPLA
                      job_id: str = "1.0.0.0.DTM_TRANSACTIONS") -> DataFrame:
     """Transactions fact after applying every delivery twice; the second pass changes nothing."""
     tx = C.clean_transactions(_feed(spark, base, "transaction_feed")).rows
-    stamp = L.Stamp(run_ts1 or L.DEFAULT_RUN_TS, job_id, replay=L.Stamp(run_ts2, job_id))
+    stamp = L.Stamp(run_ts1 or FIRST_TS, job_id, replay=L.Stamp(run_ts2, job_id))
     applied, _ = L.load_transactions(D.empty(spark, L.FACT_TRANSACTIONS), _twice(tx), _stores(spark, base), stamp)
     return applied.merged
 
@@ -331,7 +379,7 @@ def sales_unchanged_replay(spark: SparkSession, base: str, run_ts1=None, run_ts2
                            job_id: str = "1.0.0.0.DTM_EVENTS") -> DataFrame:
     """Sales fact after applying every delivery twice; the second pass changes nothing."""
     sales = C.clean_unit_sales(_feed(spark, base, "unit_sale_feed")).rows
-    stamp = L.Stamp(run_ts1 or L.DEFAULT_RUN_TS, job_id, replay=L.Stamp(run_ts2, job_id))
+    stamp = L.Stamp(run_ts1 or FIRST_TS, job_id, replay=L.Stamp(run_ts2, job_id))
     applied, _ = L.load_sales(D.empty(spark, L.FACT_EVENTS), _twice(sales), _stores(spark, base),
                               _items(spark, base), stamp)
     return applied.merged
@@ -341,13 +389,13 @@ def correction_replay(spark: SparkSession, base: str, run_ts1=None, run_ts2=REPL
                       job_id: str = "1.0.0.0.DTM_EVENTS") -> DataFrame:
     """Full sales load, then a 1% correction (unit_sales + 1 where src_id mod 100 = 7)."""
     m = Mart(Workspace(spark))
-    ts1 = run_ts1 or L.DEFAULT_RUN_TS
+    ts1 = run_ts1 or FIRST_TS
     m.run("stores", _feed(spark, base, "store_feed"), default_stamp("stores", ts1))
     m.run("items", _feed(spark, base, "item_feed"), default_stamp("items", ts1))
     m.run("unit_sales", _feed(spark, base, "unit_sale_feed"), L.Stamp(ts1, job_id))
     fact = m.table("fact_events")
     batch = fact.where(F.col("src_id") % 100 == 7).select(
-        _batch_order(run_ts2).alias(ORDER), "src_id", "date_id", "stores_id", "items_id",
+        batch_order(run_ts2).alias(ORDER), "src_id", "date_id", "stores_id", "items_id",
         (F.col("unit_sales") + 1).cast("decimal(15,5)").alias("unit_sales"), "onpromotion",
         *L.Stamp(run_ts2, job_id).columns(),
     )
@@ -360,7 +408,7 @@ def transactions_correction_replay(spark: SparkSession, base: str, run_ts1=None,
                                    job_id: str = "1.0.0.0.DTM_TRANSACTIONS") -> DataFrame:
     """Full transactions load, then a staged correction of 1% of the pairs (total + 1)."""
     m = Mart(Workspace(spark))
-    ts1 = run_ts1 or L.DEFAULT_RUN_TS
+    ts1 = run_ts1 or FIRST_TS
     m.run("stores", _feed(spark, base, "store_feed"), default_stamp("stores", ts1))
     m.run("transactions", _feed(spark, base, "transaction_feed"), L.Stamp(ts1, job_id))
     fact = m.table("fact_transactions")
@@ -378,7 +426,7 @@ def transactions_correction_replay(spark: SparkSession, base: str, run_ts1=None,
 def late_store_repair(spark: SparkSession, base: str, run_ts1=None, run_ts2=REPLAY_TS) -> DataFrame:
     """Transactions loaded before any store, then stores, then the transactions again."""
     m = Mart(Workspace(spark))
-    ts1 = run_ts1 or L.DEFAULT_RUN_TS
+    ts1 = run_ts1 or FIRST_TS
     tx = _feed(spark, base, "transaction_feed")
     m.run("transactions", tx, default_stamp("transactions", ts1), dims={"stores": D.empty(spark, L.DIM_STORES)})
     m.run("stores", _feed(spark, base, "store_feed"), default_stamp("stores", ts1))
@@ -462,12 +510,10 @@ def load_change_summary(spark: SparkSession, base: str, run_ts=None) -> DataFram
               for c in ("keys_inserted", "keys_updated", "keys_unchanged")],
             F.when(failed, F.lit("failed")).otherwise(F.lit("loaded")).alias("status"),
         ))
-    from functools import reduce
     return reduce(DataFrame.unionByName, parts)
 
 
 # --------------------------------------------------------------- arrivals
-from starmart.streaming.routing import route  # noqa: E402
 
 
 def arrival_routing(spark: SparkSession, base: str) -> DataFrame:
@@ -478,46 +524,79 @@ def arrival_routing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stores_csv_feed(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
-    """Load the deliveries routed as stores.csv into the store dimension.
+    """Load the stores.csv files that notifications announce into the store dimension.
 
-    A stores.csv delivery carries the store fields of stores.json; its rows
-    are the store feed's rows of that delivery, cleaned as the JSON ones.
-    Returns one row per routed stores.csv file with rows staged, rows
-    rejected and 'loaded' or 'empty'.
+    Returns one row per announced file with rows staged, rows rejected and
+    'loaded', 'rejected' (conflicting rows) or 'empty' (no such file).
     """
     routed = route(_feed(spark, base, "file_arrivals")).where(
         (F.col("feed") == "stores_csv") & (F.col("decision") == "route")
     )
-    rows = _feed(spark, base, "store_feed").join(routed.select("delivery_id"), "delivery_id", "left_semi")
-    m = Mart(Workspace(spark))
-    result = m.run("stores", rows, default_stamp("stores", run_ts))
+    lines = _feed(spark, base, "store_csv_feed").join(routed.select("delivery_id"), "delivery_id", "left_semi")
+    result = Mart(Workspace(spark)).run("stores", lines, default_stamp("stores", run_ts), clean=C.clean_store_lines)
     counts = result.read_counts.select("delivery_id", "rows_staged", "rows_rejected")
-    return routed.join(counts, "delivery_id", "left").select(
+    blocked = result.blocked.withColumn("_blocked", F.lit(True))
+    return routed.join(counts, "delivery_id", "left").join(blocked, "delivery_id", "left").select(
         "object_key", "feed", "delivery_id", "arrival_id",
         F.coalesce("rows_staged", F.lit(0)).cast("bigint").alias("rows_staged"),
         F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
-        F.when(F.col("rows_staged").isNull(), F.lit("empty")).otherwise(F.lit("loaded")).alias("status"),
+        F.when(F.col("_blocked"), "rejected").when(F.col("rows_staged").isNull(), "empty").otherwise("loaded")
+        .alias("status"),
     )
 
 
+def store_files_to_mart(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """Load stores.json and stores.csv files in order of arrival; the store dimension afterwards."""
+    m = Mart(Workspace(spark))
+    files = C.store_files(C.store_docs(_feed(spark, base, "store_feed")), C.store_lines(_feed(spark, base, "store_csv_feed")))
+    m.run("stores", files, default_stamp("stores", run_ts, job_id), clean=C.clean_store_files)
+    return m.table("dim_stores")
+
+
 # ------------------------------------------------------- monthly sales fact
-from starmart.plans.partitioned import load_sales_monthly, read_monthly  # noqa: E402
 
 
-def monthly_partitioned_fact_events(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
-    """The sales fact stored by month, loaded in batches of deliveries by arrival period."""
-    ws = Workspace(spark)
-    path = ws.path("mart", "fact_events_by_month")
+def _load_by_month(spark: SparkSession, base: str, stamp: L.Stamp) -> str:
+    """Load the sales fact by month, in batches of four years of arrivals; returns its folder."""
+    path = Workspace(spark).path("mart", "fact_events_by_month")
     stores, items = _stores(spark, base), _items(spark, base)
-    # one batch per four years of arrivals
     sales = C.clean_unit_sales(_feed(spark, base, "unit_sale_feed")).rows.withColumn(
         "_batch", F.floor((F.year("received_at") - 2011) / 4))
-    stamp = default_stamp("unit_sales", run_ts, job_id)
     for batch in sorted(r["_batch"] for r in sales.select("_batch").distinct().collect()):
         load_sales_monthly(spark, path, sales.where(F.col("_batch") == batch).drop("_batch"), stores, items, stamp)
+    return path
+
+
+def monthly_partitioned_fact_events(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """The sales fact stored by month, loaded in batches of deliveries by arrival period."""
+    path = _load_by_month(spark, base, default_stamp("unit_sales", run_ts, job_id))
     return read_monthly(spark, path).select("month", *L.columns_of(L.FACT_EVENTS))
 
 
+def load_fact_events_partitioned_replay(spark: SparkSession, base: str, run_ts1=None, run_ts2=None,
+                                        job_id: str = "1.0.0.0.DTM_EVENTS") -> DataFrame:
+    """Move sales of the monthly fact by 31 days and list the months rewritten.
+
+    The correction holds every sale of the earliest month, which is left
+    empty, and the January sales whose id ends in 7.
+    """
+    path = _load_by_month(spark, base, L.Stamp(run_ts1 or FIRST_TS, job_id))
+    first = read_monthly(spark, path).agg(F.min("month").alias("m")).first()["m"]
+    chosen = (F.col("month") == F.lit(first)) | ((F.col("month") % 100 == 1) & (F.abs("src_id") % 10 == 7))
+    return shift_sales(spark, path, chosen, 31, L.Stamp(run_ts2 or REPLAY_TS, job_id))
+
+
+def blocked_sales_salvage(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """Load the good sales of deliveries that conflicting rows block; the changes this makes."""
+    m = Mart(Workspace(spark))
+    feed = _feed(spark, base, "unit_sale_feed")
+    stamp = default_stamp("unit_sales", run_ts, job_id)
+    m.run("stores", _feed(spark, base, "store_feed"), default_stamp("stores", run_ts))
+    m.run("items", _feed(spark, base, "item_feed"), default_stamp("items", run_ts))
+    m.run("unit_sales", feed, stamp)
+    return salvage_sales(m, C.clean_unit_sales(feed).rows, stamp)
+
+
 def store_day_performance(spark: SparkSession, base: str) -> DataFrame:
     """Load both facts, then compare units sold with tickets for every store and day."""
     m = Mart(Workspace(spark))

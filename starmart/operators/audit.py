@@ -2,18 +2,19 @@
 
 Every step appends a 'start' event and later an 'end' event with a status
 and, on failure, the error text.  Events are never updated in place; the
-view gives each start the first end event that follows it for the same job id
-and job name, so one end closes every step of that job still open, and a
-step is open while no end follows it.
+view gives each start the first end event that follows it for the same job id,
+job name and delivery, so one end closes every attempt still open, and a step
+is open while no end follows it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import time_literal
 from starmart.sources.tables import append_managed, read_or_empty
 
 EVENT_SCHEMA = (
@@ -36,8 +37,8 @@ STEPS = {
 
 
 def now() -> dt.datetime:
-    """Wall-clock time without a zone, at microsecond precision."""
-    return dt.datetime.now().replace(tzinfo=None)
+    """The current UTC time without a zone, at microsecond precision."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 class ProcessLog:
@@ -47,66 +48,43 @@ class ProcessLog:
         self.spark = spark
         self.table = f"{database}.{EVENTS_TABLE}"
         self.view = f"{database}.{LOG_VIEW}"
-        self._last_id: int | None = None
 
     def events(self) -> DataFrame:
         return read_or_empty(self.spark, self.table, EVENT_SCHEMA)
 
-    def _next_id(self) -> int:
-        if self._last_id is None:
-            row = self.events().select(F.max("log_id").alias("m")).first()
-            self._last_id = int(row["m"] or 0)
-        return self._last_id
-
     def append(self, events: DataFrame) -> None:
-        """Append events; ``events`` has the event columns except log_id and a ``_pos`` order.
+        """Append events, which have the event columns except log_id.
 
-        The events of one append are one step list per job, so the window
-        that numbers them holds at most a few rows per delivery.
+        Ids are unique and grow from one append to the next, with gaps.
         """
-        base = self._next_id()
-        numbered = events.withColumn(
-            "log_id", (F.lit(base) + F.row_number().over(Window.orderBy("_pos"))).cast("bigint")
-        )
+        last = self.events().select(F.coalesce(F.max("log_id"), F.lit(0)).alias("m")).first()["m"]
         cols = [c.split(" ")[0] for c in EVENT_SCHEMA.split(", ")]
+        numbered = events.withColumn("log_id", F.lit(last + 1).cast("bigint") + F.monotonically_increasing_id())
         append_managed(numbered.select(*cols), self.table)
-        self._last_id = None
         if not self.spark.catalog.tableExists(self.view):
             self._define_view()
 
-    def log_steps(self, steps: DataFrame) -> None:
-        """Append a start and an end event for each step row, in step order.
+    def start_steps(self, deliveries: DataFrame, job_id: str, job_name: str) -> None:
+        """Open one step for each row of ``deliveries`` (delivery_id); call it before the work begins."""
+        none = F.lit(None).cast("string")
+        self.append(_events(deliveries, job_id, job_name, "start", none, none))
 
-        ``steps`` has job_id, job_name, start_ts, end_ts, status, error,
-        delivery_id and a ``_pos`` giving the step order.
-        """
-        start = steps.select(
-            "job_id", "job_name", F.lit("start").alias("event"), F.col("start_ts").alias("event_ts"),
-            F.lit(None).cast("string").alias("status"), F.lit(None).cast("string").alias("error"),
-            "delivery_id", F.struct(F.col("_pos").alias("step"), F.lit(0).alias("event")).alias("_pos"),
-        )
-        end = steps.select(
-            "job_id", "job_name", F.lit("end").alias("event"), F.col("end_ts").alias("event_ts"),
-            "status", "error", "delivery_id",
-            F.struct(F.col("_pos").alias("step"), F.lit(1).alias("event")).alias("_pos"),
-        )
-        self.append(start.unionByName(end))
+    def end_steps(self, deliveries: DataFrame, job_id: str, job_name: str, status: Column | str = "succeeded",
+                  error: Column | str | None = None) -> None:
+        """Close every open step of these deliveries; status and error may depend on the row."""
+        status, error = (c if isinstance(c, Column) else F.lit(c).cast("string") for c in (status, error))
+        self.append(_events(deliveries, job_id, job_name, "end", status, error))
 
     def start(self, job_id: str, job_name: str) -> None:
-        """Open a step (one start event)."""
-        self._single(job_id, job_name, "start", None, None)
+        """Open a step that belongs to no delivery."""
+        self.start_steps(self._no_delivery(), job_id, job_name)
 
     def end(self, job_id: str, job_name: str, status: str = "succeeded", error: str | None = None) -> None:
-        """Close every open step of this job id and name."""
-        self._single(job_id, job_name, "end", status, error)
+        """Close every open step of this job id and name that belongs to no delivery."""
+        self.end_steps(self._no_delivery(), job_id, job_name, status, error)
 
-    def _single(self, job_id, job_name, event, status, error) -> None:
-        df = self.spark.createDataFrame(
-            [(job_id, job_name, event, now(), status, error, None, 0)],
-            "job_id string, job_name string, event string, event_ts timestamp_ntz, status string, "
-            "error string, delivery_id bigint, _pos int",
-        )
-        self.append(df)
+    def _no_delivery(self) -> DataFrame:
+        return self.spark.range(1).select(F.lit(None).cast("bigint").alias("delivery_id"))
 
     def _define_view(self) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {log_view_sql(self.table)}")
@@ -116,9 +94,16 @@ class ProcessLog:
         return pair_steps(self.events())
 
 
+def _events(deliveries: DataFrame, job_id: str, job_name: str, event: str, status: Column, error: Column) -> DataFrame:
+    return deliveries.select(
+        F.lit(job_id).alias("job_id"), F.lit(job_name).alias("job_name"), F.lit(event).alias("event"),
+        time_literal(now()).alias("event_ts"), status.alias("status"), error.alias("error"), "delivery_id",
+    )
+
+
 def pair_steps(events: DataFrame) -> DataFrame:
-    """Pair each start event with the first end event after it (same job)."""
-    w = Window.partitionBy("job_id", "job_name").orderBy(F.col("log_id").desc()).rowsBetween(
+    """Pair each start event with the first end event after it (same job and delivery)."""
+    w = Window.partitionBy("job_id", "job_name", "delivery_id").orderBy(F.col("log_id").desc()).rowsBetween(
         Window.unboundedPreceding, 0
     )
     is_end = F.col("event") == "end"
@@ -143,7 +128,7 @@ def log_view_sql(events_table: str) -> str:
     FROM (
       SELECT *, last(CASE WHEN event = 'end' THEN named_struct('event_ts', event_ts, 'status', status,
                                                               'error', error) END, true)
-               OVER (PARTITION BY job_id, job_name ORDER BY log_id DESC
+               OVER (PARTITION BY job_id, job_name, delivery_id ORDER BY log_id DESC
                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS closing
       FROM {events_table}
     ) WHERE event = 'start'

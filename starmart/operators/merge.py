@@ -1,9 +1,9 @@
 """Change detection and upserts over plain Parquet tables.
 
 Spark cannot ``MERGE`` into Parquet, so an upsert is composed from
-DataFrames: the target rows and the staged versions are brought together by
-merge key, folded in delivery order, and the merged table is written as a new
-version of the target.
+DataFrames: the staged versions are folded in delivery order, joined to the
+target by merge key, and the merged table is written as a new version of the
+target.
 
 Semantics of applying deliveries d1..dm (in order) to a target T, per key:
 
@@ -16,10 +16,11 @@ Semantics of applying deliveries d1..dm (in order) to a target T, per key:
 * a key already in T keeps its surrogate key; a new key gets the target
   maximum plus its rank in the order (first delivery holding it, key).
 
-This equals applying the deliveries one at a time, but runs as one shuffle by
-key, a window per key (bounded by the number of deliveries that hold the key,
-as identical rows are collapsed first with map-side combine) and one sort of
-the new keys.
+This equals applying the deliveries one at a time, but runs set-based: the
+batch is folded to one row per key (one shuffle; the window per key is bounded
+by the deliveries that hold it), the target passes once through a left join
+with those rows, and only the new keys are sorted.  Finding the new keys reads
+nothing but the key columns of the target.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.materialize import materialize
 from starmart.operators.sequence import assign_sequence
-from starmart.sources.feeds import ORDER, target_order
+from starmart.sources.feeds import ORDER
 
 STAMP_COLUMNS = ["t_timestamp", "t_job_id"]
 
@@ -66,15 +67,16 @@ def collapse_versions(rows: DataFrame, keys: list[str], values: list[str]) -> Ve
 
     ``rows`` must carry ORDER and delivery_id.  A delivery that offers two or
     more different versions of one key (NULL equal to NULL) is blocked whole:
-    none of its versions is returned.
+    none of its versions is returned.  The collapsed rows are written once, as
+    the conflicts and the kept versions both come from them.
     """
-    distinct = rows.groupBy(ORDER, "delivery_id", *keys, *values).agg(F.count(F.lit(1)).alias("_rows"))
+    distinct = materialize(
+        rows.groupBy(ORDER, "delivery_id", *keys, *values).agg(F.count(F.lit(1)).alias("_rows")))
     per_key = distinct.groupBy(ORDER, "delivery_id", *keys).agg(
         F.count(F.lit(1)).alias("versions"), F.sum("_rows").alias("row_count")
     )
-    conflicts = per_key.where(F.col("versions") > 1)
-    blocked = conflicts.select(ORDER).distinct()
-    kept = distinct.join(blocked, ORDER, "left_anti").drop("_rows")
+    conflicts = materialize(per_key.where(F.col("versions") > 1))
+    kept = distinct.join(conflicts.select(ORDER).distinct(), ORDER, "left_anti").drop("_rows")
     return Versions(kept, conflicts)
 
 
@@ -84,7 +86,7 @@ class Applied:
 
     merged: DataFrame    # the full new target
     changes: DataFrame   # action ('insert'/'update') plus the written rows
-    row_actions: DataFrame | None = None  # per staged version: delivery_id, action incl. 'unchanged'
+    row_actions: DataFrame | None = None  # per staged version: delivery_id, keys, action incl. 'unchanged'
     known_from: DataFrame | None = None   # keys, _known_from: order of the delivery that inserted the key
 
 
@@ -106,79 +108,69 @@ def apply_versions(
     key is the table key and no surrogate is assigned.  ``base`` is the
     largest surrogate key in use when ``target`` is only part of the table.
     """
-    cols = [*keys, *values]
-    if id_col is None:
-        id_col = "_no_id"
-        target = target.withColumn(id_col, F.lit(0).cast("bigint"))
-        surrogate = False
-    else:
-        surrogate = True
-    if base is None and surrogate:
+    ids = [] if id_col is None else [id_col]
+    out_cols = [*ids, *keys, *values, *STAMP_COLUMNS]
+    if ids and base is None:
         base = target.select(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).first()["m"]
-    # Only target rows whose key the batch offers take part in the fold; the
-    # rest are carried over untouched, so the shuffle by key moves the batch
-    # and its matches, not the whole table.  The batch's keys are one row per
-    # key; adaptive execution broadcasts them when they are small.
-    offered = versions.select(*[F.col(k).alias(f"_o_{k}") for k in keys]).distinct()
-    match = [target[k].eqNullSafe(offered[f"_o_{k}"]) for k in keys]
-    untouched = target.join(offered, match, "left_anti")
-    target = target.join(offered, match, "left_semi")
-    t = target.select(
-        target_order().alias(ORDER), F.lit(True).alias("_is_target"),
-        F.col(id_col).cast("bigint").alias(id_col), *cols, *STAMP_COLUMNS,
-    )
-    has_delivery = "delivery_id" in versions.columns
-    v = versions.select(
-        ORDER, F.lit(False).alias("_is_target"), F.lit(None).cast("bigint").alias(id_col), *cols, *STAMP_COLUMNS,
-        (F.col("delivery_id") if has_delivery else F.lit(None).cast("bigint")).alias("_delivery_id"),
-    )
-    t = t.withColumn("_delivery_id", F.lit(None).cast("bigint"))
-    u = t.unionByName(v)
-    w = Window.partitionBy(*keys).orderBy(ORDER)
-    row = F.struct(*[F.col(c) for c in values])
-    prev = F.lag(row).over(w)
-    first = F.row_number().over(w) == 1
-    changed = ~F.col("_is_target") & (first | ~row.eqNullSafe(prev))
-    first_in_stage_of_new = first & ~F.col("_is_target")
-    folded = u.select(
-        ORDER, "_is_target", "_delivery_id", id_col, *cols, *STAMP_COLUMNS, changed.alias("_changed"),
-        F.when(first_in_stage_of_new, F.lit("insert")).when(changed, F.lit("update"))
-        .otherwise(F.lit("unchanged")).alias("_action"),
-    )
-    row_actions = folded.where(~F.col("_is_target")).select(
-        F.col("_delivery_id").alias("delivery_id"), *keys, F.col("_action").alias("action")
-    )
-    stamp = F.struct(*[F.col(c) for c in STAMP_COLUMNS])
-    agg = folded.groupBy(*keys).agg(
-        F.max("_is_target").alias("_in_target"),
-        F.max(id_col).alias("_old_id"),
-        F.max("_changed").alias("_touched"),
+
+    row, stamp = F.struct(*values), F.struct(*STAMP_COLUMNS)
+    by_key = Window.partitionBy(*keys).orderBy(ORDER)
+    offers = versions.withColumn("_first", F.row_number().over(by_key) == 1).withColumn(
+        "_differs", ~F.col("_first") & ~row.eqNullSafe(F.lag(row).over(by_key)))
+    batch = offers.groupBy(*keys).agg(
+        F.min(ORDER).alias("_first_ord"),
+        F.min_by(row, ORDER).alias("_first_row"),
+        F.min_by(stamp, ORDER).alias("_first_stamp"),
         F.max_by(row, ORDER).alias("_final"),
-        F.max_by(stamp, F.when(F.col("_changed"), F.col(ORDER))).alias("_change_stamp"),
-        F.max_by(stamp, F.when(F.col("_is_target"), F.col(ORDER))).alias("_old_stamp"),
-        F.min(F.when(~F.col("_is_target"), F.col(ORDER))).alias("_first_ord"),
+        F.max_by(stamp, F.when(F.col("_differs"), F.col(ORDER))).alias("_later_stamp"),
     )
-    flat = agg.select(
-        *keys, "_in_target", "_old_id", "_touched", "_first_ord",
-        *[F.col("_final")[c].alias(c) for c in values],
-        F.when(F.col("_touched"), F.col("_change_stamp")).otherwise(F.col("_old_stamp")).alias("_stamp"),
-    ).select("*", *[F.col("_stamp")[c].alias(c) for c in STAMP_COLUMNS]).drop("_stamp")
-    flat = materialize(flat)
-
-    order = key_order or [F.col(k).asc_nulls_first() for k in keys]
-    new_keys = flat.where(~F.col("_in_target"))
-    if surrogate:
-        numbered = assign_sequence(new_keys, [F.col("_first_ord"), *order], id_col, base)
-    else:
-        numbered = new_keys.withColumn(id_col, F.lit(None).cast("bigint"))
-    old = flat.where(F.col("_in_target")).withColumn(id_col, F.col("_old_id"))
-    out_cols = [id_col, *cols, *STAMP_COLUMNS] if surrogate else [*cols, *STAMP_COLUMNS]
-    merged_all = old.select("_in_target", "_touched", *out_cols).unionByName(
-        numbered.select("_in_target", "_touched", *out_cols)
+    empty = target.isEmpty()
+    if not empty:
+        batch = materialize(batch)
+    renamed = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys],
+                           *[c for c in batch.columns if c not in keys])
+    old = target.withColumn("_old", row)
+    joined = old.join(renamed, [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys], "left").withColumn(
+        "_stamp", F.when(F.col("_final").isNotNull(), F.coalesce(
+            "_later_stamp", F.when(~F.col("_first_row").eqNullSafe(F.col("_old")), F.col("_first_stamp")))))
+    touched = F.col("_stamp").isNotNull()
+    carried = joined.select(
+        touched.alias("_touched"), *[F.col(c).cast("bigint").alias(c) for c in ids], *keys,
+        *[F.when(touched, F.col("_final")[c]).otherwise(F.col(c)).alias(c) for c in values],
+        *[F.when(touched, F.col("_stamp")[c]).otherwise(F.col(c)).alias(c) for c in STAMP_COLUMNS],
     )
-    merged = merged_all.select(*out_cols).unionByName(untouched.select(*out_cols))
-    changes = merged_all.where(F.col("_touched")).select(
-        F.when(F.col("_in_target"), F.lit("update")).otherwise(F.lit("insert")).alias("action"), *out_cols
+
+    new = batch
+    if not empty:
+        known = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
+        new = batch.join(known, [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys], "left_anti")
+    new = new.select(
+        "_first_ord", *keys, *[F.col("_final")[c].alias(c) for c in values],
+        *[F.coalesce("_later_stamp", "_first_stamp")[c].alias(c) for c in STAMP_COLUMNS],
     )
-    known_from = flat.where(~F.col("_in_target")).select(*keys, F.col("_first_ord").alias("_known_from"))
+    if ids:
+        order = key_order or [F.col(k).asc_nulls_first() for k in keys]
+        new = assign_sequence(new, [F.col("_first_ord"), *order], id_col, base)
+    else:
+        new = materialize(new)
+
+    inserts = new.select(F.lit("insert").alias("action"), *out_cols)
+    if empty:
+        merged, changes = new.select(*out_cols), inserts
+    else:
+        merged = carried.select(*out_cols).unionByName(new.select(*out_cols))
+        changes = carried.where("_touched").select(F.lit("update").alias("action"), *out_cols).unionByName(inserts)
+    known_from = new.select(*keys, F.col("_first_ord").alias("_known_from"))
+    row_actions = _actions(offers, target, keys, row) if "delivery_id" in versions.columns else None
     return Applied(merged, changes, row_actions, known_from)
+
+
+def _actions(offers: DataFrame, target: DataFrame, keys: list[str], row: Column) -> DataFrame:
+    """What each offered version does: 'insert', 'update' or 'unchanged'."""
+    old = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys], row.alias("_old"))
+    seen = offers.withColumn("_row", row).join(
+        old, [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys], "left")
+    action = (F.when(F.col("_first") & F.col("_old").isNull(), "insert")
+              .when(F.col("_differs") | (F.col("_first") & ~F.col("_row").eqNullSafe(F.col("_old"))), "update")
+              .otherwise("unchanged"))
+    return seen.select("delivery_id", *keys, action.alias("action"))

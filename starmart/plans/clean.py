@@ -47,13 +47,12 @@ class Cleaned:
 
     rows: DataFrame
     rejects: DataFrame
-    checked: DataFrame | None = None  # the frame both are read from; persist it to clean once
 
 
-def _check(cond: Column, feed: str, row_no, column: str | None, value, reason: str) -> tuple:
+def _check(cond: Column, feed: Column | str, row_no, column: str | None, value, reason: str) -> tuple:
     """A check: the condition under which it fails and the reject row it then gives."""
     return cond, F.struct(
-        F.lit(feed).alias("feed"),
+        (feed if isinstance(feed, Column) else F.lit(feed)).alias("feed"),
         F.col("delivery_id").alias("delivery_id"),
         (row_no if row_no is not None else F.lit(None)).cast("int").alias("row_no"),
         F.lit(column).cast("string").alias("column_name"),
@@ -84,10 +83,10 @@ def _rejects_of(df: DataFrame, checks: list[tuple]) -> DataFrame:
 
 def _split(df: DataFrame, row_cols: list) -> Cleaned:
     rows = df.where(~F.col("_bad")).select(*row_cols)
-    return Cleaned(rows, _rejects_of(df, df._checks), df)
+    return Cleaned(rows, _rejects_of(df, df._checks))
 
 
-def _too_long(feed: str, row_no, limits: dict, cleaned: dict, raw: dict) -> list[tuple]:
+def _too_long(feed: Column | str, row_no, limits: dict, cleaned: dict, raw: dict) -> list[tuple]:
     return [
         _check(F.length(cleaned[c]) > n, feed, row_no, c, raw[c], "too_long")
         for c, n in limits.items()
@@ -98,7 +97,7 @@ def _too_long(feed: str, row_no, limits: dict, cleaned: dict, raw: dict) -> list
 def clean_items(item_feed: DataFrame) -> Cleaned:
     """Parse items.csv lines.
 
-    Line 1 of each delivery is the header.  A line must split into exactly
+    Line 1 of each delivery is the header; a NULL line number stands for any other line.  A line must split into exactly
     four RFC 4180 fields and its trimmed item number must be a positive
     integer, or the line is rejected as ``malformed``.  Class and perishable
     keep only their digits; family is untouched.  Over-long text is rejected.
@@ -107,7 +106,7 @@ def clean_items(item_feed: DataFrame) -> Cleaned:
     """
     feed = "items.csv"
     f = csv_fields("line")
-    df = item_feed.where(F.col("line_no") != 1).select(
+    df = item_feed.where(~F.col("line_no").eqNullSafe(1)).select(
         "delivery_id", "line_no", "line", "received_at", f.alias("_f")
     )
     key_text = F.trim(F.col("_f")[0])
@@ -140,7 +139,7 @@ def clean_items(item_feed: DataFrame) -> Cleaned:
 STORE_DOC_SCHEMA = "store_nbr string, city string, state string, type string, cluster string"
 
 
-def typed_stores(docs: DataFrame, feed: str, row_no: Column | None) -> Cleaned:
+def typed_stores(docs: DataFrame, feed: Column | str, row_no: Column | None) -> Cleaned:
     """Type store records that have the five text fields store_nbr..cluster.
 
     Shared by the JSON and CSV store feeds.  The store number keeps its
@@ -175,7 +174,6 @@ def typed_stores(docs: DataFrame, feed: str, row_no: Column | None) -> Cleaned:
             F.col("_cluster").alias("cluster"), "received_at",
         ),
         _rejects_of(df, checks),
-        df,
     )
 
 
@@ -187,11 +185,50 @@ def clean_stores(store_feed: DataFrame) -> Cleaned:
     city, state, type, cluster, received_at.  Rejects: NULL store number,
     cluster with too many digits, over-long text.
     """
-    docs = store_feed.select(
-        "delivery_id", "element_no", "received_at",
-        F.from_json("doc", STORE_DOC_SCHEMA).alias("_j"),
+    return typed_stores(store_docs(store_feed), "stores.json", F.col("element_no"))
+
+
+STORE_TEXT = ["store_nbr", "city", "state", "type", "cluster"]
+
+
+def store_docs(store_feed: DataFrame) -> DataFrame:
+    """The five text fields of every stores.json element."""
+    return store_feed.select(
+        "delivery_id", "element_no", "received_at", F.from_json("doc", STORE_DOC_SCHEMA).alias("_j"),
     ).select("delivery_id", "element_no", "received_at", "_j.*")
-    return typed_stores(docs, "stores.json", F.col("element_no"))
+
+
+def store_lines(store_csv_feed: DataFrame) -> DataFrame:
+    """The five text fields of every stores.csv line, bound by position.
+
+    Line 1 is the header.  Missing fields are NULL and extra ones are
+    ignored; a line with unbalanced quotes has only NULLs.
+    """
+    lines = store_csv_feed.where(~F.col("line_no").eqNullSafe(1)).withColumn("_f", csv_fields("line"))
+    return lines.select("delivery_id", F.col("line_no").alias("element_no"), "received_at",
+                        *[F.get("_f", F.lit(i)).alias(c) for i, c in enumerate(STORE_TEXT)])
+
+
+def clean_store_lines(store_csv_feed: DataFrame) -> Cleaned:
+    """Parse stores.csv lines into typed stores, by the rules of :func:`clean_stores`."""
+    return typed_stores(store_lines(store_csv_feed), "stores.csv", F.col("element_no"))
+
+
+def store_files(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The text fields of both kinds of store file, as one feed.
+
+    Files of the two kinds may share a delivery id, so each file gets a
+    number of its own as ``delivery_id``: twice the id, plus 1 for stores.csv.
+    That keeps the order of deliveries and puts stores.json first on a tie.
+    """
+    cols = ["element_no", "received_at", *STORE_TEXT]
+    return docs.select((F.col("delivery_id") * 2).alias("delivery_id"), F.lit("stores.json").alias("file"), *cols).union(
+        lines.select((F.col("delivery_id") * 2 + 1).alias("delivery_id"), F.lit("stores.csv").alias("file"), *cols))
+
+
+def clean_store_files(files: DataFrame) -> Cleaned:
+    """Type the rows of :func:`store_files`."""
+    return typed_stores(files, F.col("file"), F.col("element_no"))
 
 
 # ------------------------------------------------------ holidays_events.csv
@@ -252,7 +289,6 @@ def clean_transactions(transaction_feed: DataFrame) -> Cleaned:
             "delivery_id", "date", "store_nbr", F.col("_tx").alias("transactions"), "received_at"
         ),
         _rejects_of(df, checks),
-        df,
     )
 
 
@@ -289,7 +325,6 @@ def clean_unit_sales(unit_sale_feed: DataFrame) -> Cleaned:
             F.col("_sales").alias("unit_sales"), "onpromotion", "received_at",
         ),
         _rejects_of(df, checks),
-        df,
     )
 
 

@@ -12,14 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.audit import STEPS
+from starmart.operators.audit import STEPS, now
 from starmart.plans import clean as C
 from starmart.plans import loads as L
 
 
 def stamp_for(feed: str, run_ts: dt.datetime | None = None, job_id: str | None = None) -> L.Stamp:
     _, (job, _) = STEPS[feed]
-    return L.Stamp(run_ts or L.DEFAULT_RUN_TS, job_id or L.job_id_of(job))
+    return L.Stamp(run_ts or now(), job_id or L.job_id_of(job))
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:

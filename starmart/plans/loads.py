@@ -15,21 +15,18 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import CALENDAR_DAYS, CALENDAR_START, date_key, date_spine, time_literal
 from starmart.functions.text import fill_text
 from starmart.operators.lookup import lookup_key
+from starmart.operators.materialize import materialize
 from starmart.operators.merge import STAMP_COLUMNS, Applied, Versions, apply_versions, collapse_versions
 from starmart.plans import clean as C
 from starmart.sources.feeds import ORDER, with_order
 
-# Default stamp of a load: a fixed time keeps repeated runs comparable.
-DEFAULT_RUN_TS = dt.datetime(2022, 1, 1, 0, 0, 0)
-
 
 def job_id_of(step: str) -> str:
     return "1.0.0.0." + step
@@ -157,21 +154,23 @@ def transaction_versions(staged: DataFrame, stores: DataFrame, stamp: Stamp, as_
     """Per delivery, the sum of each (date, store) pair, keyed by date_id and store_nbr.
 
     Repeated rows count each time; an all-NULL group sums to NULL; a NULL
-    store number is a pair of its own.  Sums never conflict.
+    store number is a pair of its own.  Sums never conflict.  A sum of more
+    than 13 digits doesn't fit the fact: the pair gets NULL, and ``conflicts``
+    has a reject row with the sum.
     """
     rows = with_order_if_missing(staged)
-    sums = rows.groupBy(ORDER, "delivery_id", "date", "store_nbr").agg(
-        F.sum("transactions").cast("decimal(15,2)").alias("transactions")
-    )
+    sums = materialize(rows.groupBy(ORDER, "delivery_id", "date", "store_nbr").agg(F.sum("transactions").alias("_sum"))
+                       .withColumn("transactions", F.col("_sum").try_cast("decimal(15,2)")))
     keyed = lookup_dim(sums, stores, "store_nbr", "stores_id", as_of)
     out = keyed.select(
         ORDER, "delivery_id", date_key("date").alias("date_id"), "store_nbr", "stores_id", "transactions",
         *stamp.columns(),
     )
-    empty_conflicts = out.sparkSession.createDataFrame(
-        [], "delivery_id bigint, date_id int, store_nbr bigint, versions bigint, row_count bigint"
-    )
-    return Versions(out, empty_conflicts)
+    too_large = sums.where("_sum IS NOT NULL AND transactions IS NULL").select(
+        F.lit("transactions.csv").alias("feed"), "delivery_id", F.lit(None).cast("int").alias("row_no"),
+        F.lit("transactions").alias("column_name"), F.col("_sum").cast("string").alias("value"),
+        F.lit("out_of_range").alias("reason"))
+    return Versions(out, too_large)
 
 
 def with_order_if_missing(df: DataFrame) -> DataFrame:

@@ -3,17 +3,17 @@
 A feed job takes raw delivered rows of one feed and
 
 1. *stage step* -- cleans them, appends the typed rows to the feed's managed
-   stage table and the rejects to the quarantine table, and logs one stage
-   step per delivery;
+   stage table and the rejects to the quarantine table;
 2. *target step* -- applies every delivery waiting in the stage to the mart
    table in delivery order (see :mod:`starmart.plans.loads`), writes the
-   merged table, moves the rows of deliveries blocked by conflicting
-   versions to the conflict quarantine, empties the stage and logs one
-   target step per delivery.
-
-If the target step raises, the stage is kept, the steps are logged as failed
-with the error text, and the error propagates; a retry loads from the kept
-stage without appending the batch again.
+   merged table, lists conflicting versions in the conflict quarantine and
+   empties the stage but for the deliveries that those versions block.
+
+Each step logs a start for every delivery before its work begins, and an end
+after it.  If the target step raises, the stage is kept, the steps are logged
+as failed with the error text, and the error propagates; a retry loads from
+the kept stage without appending the batch again.  A process that dies leaves
+its steps open until the retry ends them.
 """
 
 from __future__ import annotations
@@ -22,20 +22,16 @@ import datetime as dt
 from dataclasses import dataclass
 from typing import Callable
 
-from functools import reduce
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.audit import STEPS, ProcessLog, now
-from starmart.functions.dates import time_literal
+from starmart.operators.audit import EVENT_SCHEMA, STEPS, ProcessLog, now
 from starmart.operators.materialize import materialize
-from starmart.operators.merge import STAMP_COLUMNS, Applied
+from starmart.operators.merge import Applied
 from starmart.plans import clean as C
 from starmart.plans import loads as L
 from starmart.session import Workspace
-from starmart.sources.feeds import FEED_FILES, ORDER
+from starmart.sources.feeds import deliveries
 from starmart.sources.tables import append_managed, read_or_empty, replace_table, table_exists, truncate
 
 
@@ -88,7 +84,19 @@ class Mart:
         self.ws = ws
         self.spark: SparkSession = ws.spark
         self.log = ProcessLog(self.spark, ws.meta)
-        self._pending_log: list[DataFrame] = []
+        self._read: dict[str, DataFrame] = {}  # per feed, the deliveries of the last stage step
+
+    def create_tables(self) -> None:
+        """Create every stage, mart and log table, or empty those that exist."""
+        for spec in FEEDS.values():
+            self._create(f"{self.ws.stage}.{spec.stage_table}", spec.stage_schema)
+            replace_table(self.spark.createDataFrame([], spec.mart_schema), self.mart_name(spec.mart_table),
+                          self.ws.path("mart", spec.mart_table))
+        self._create(self.log.table, EVENT_SCHEMA)
+
+    def _create(self, name: str, schema: str) -> None:
+        truncate(self.spark, name)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet")
 
     # -- table access ---------------------------------------------------
     def mart_name(self, table: str) -> str:
@@ -115,70 +123,69 @@ class Mart:
         replace_table(df, self.mart_name(table), self.ws.path("mart", table), partition_by)
 
     # -- the two steps ----------------------------------------------------
-    def stage_step(self, feed: str, raw: DataFrame) -> DataFrame:
+    def stage_step(self, feed: str, raw: DataFrame, clean: Callable[[DataFrame], C.Cleaned] | None = None) -> DataFrame:
         """Clean ``raw``, append it to the stage and quarantine its rejects.
 
-        Returns per-delivery counts: delivery_id, received_at, rows_read,
-        rows_rejected, rows_staged.  The stage steps are logged together
-        with the target step that follows.
+        ``clean`` replaces the feed's own cleaning for files of another
+        format.  Returns per-delivery counts: delivery_id, received_at,
+        rows_read, rows_rejected, rows_staged.
         """
         spec = FEEDS[feed]
-        started = now()
-        # a new version of a delivery that was blocked by conflicting rows replaces it
+        job, name = STEPS[feed][0]
+        header = F.col("line_no").eqNullSafe(1) if "line_no" in raw.columns else F.lit(False)
+        read = materialize(raw.groupBy("delivery_id", "received_at").agg(F.count(F.when(~header, 1)).alias("rows_read")))
+        self._read[feed] = read
+        self.log.start_steps(read, L.job_id_of(job), name)
+        if table_exists(self.spark, self.stage_name(feed)):
+            raw = self._not_waiting(feed, raw, read)
+        cleaned = (clean or spec.clean)(raw)
+        append_managed(cleaned.rows.select(*L.columns_of(spec.stage_schema)), self.stage_name(feed))
+        append_managed(cleaned.rejects.select(*L.columns_of(REJECTS_SCHEMA)), f"{self.ws.stage}.rejects")
+        staged = self.staged(feed).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("_staged"))
+        rows_staged = F.coalesce("_staged", F.lit(0))
+        counts = materialize(read.join(staged, "delivery_id", "left").select(
+            "delivery_id", "received_at", "rows_read", (F.col("rows_read") - rows_staged).alias("rows_rejected"),
+            rows_staged.alias("rows_staged")))
+        self.log.end_steps(read, L.job_id_of(job), name)
+        return counts
+
+    def _not_waiting(self, feed: str, raw: DataFrame, read: DataFrame) -> DataFrame:
+        """Leave out deliveries whose rows still wait in the stage because their load failed.
+
+        A new version of a delivery that conflicting rows blocked replaces the staged one.
+        """
+        staged = self.staged(feed)
         blocked = self.conflicts().where(F.col("feed") == feed).select("delivery_id")
-        resent = materialize(self.staged(feed).join(blocked, "delivery_id", "left_semi")
-                             .join(raw.select("delivery_id"), "delivery_id", "left_semi").select("delivery_id").distinct())
+        waiting = materialize(deliveries(staged).join(read, "delivery_id", "left_semi"))
+        resent = waiting.join(blocked, "delivery_id", "left_semi")
         if not resent.isEmpty():
-            self._keep_staged(feed, self.staged(feed).join(resent, "delivery_id", "left_anti"))
-        # a delivery still waiting in the stage (its load failed) is not appended again
-        waiting = self.staged(feed).select("delivery_id").distinct()
-        raw = raw.join(waiting, "delivery_id", "left_anti")
-        cleaned = spec.clean(raw)
-        cleaned.checked.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            stage_cols = L.columns_of(spec.stage_schema)
-            append_managed(cleaned.rows.select(*stage_cols), self.stage_name(feed))
-            append_managed(cleaned.rejects.select(*L.columns_of(REJECTS_SCHEMA)), f"{self.ws.stage}.rejects")
-            counts = materialize(self._read_counts(feed, raw, cleaned))
-        finally:
-            cleaned.checked.unpersist()
-        self.last_counts = counts
-        stg, _ = STEPS[feed]
-        self._pending_log.append(self._steps(counts.select("delivery_id", "received_at"), stg, started, now(),
-                                             F.lit("succeeded"), F.lit(None).cast("string")))
-        return counts
+            self._keep_staged(feed, staged.join(resent, "delivery_id", "left_anti"))
+            waiting = waiting.join(blocked, "delivery_id", "left_anti")
+        return raw.join(waiting, "delivery_id", "left_anti")
 
     def _keep_staged(self, feed: str, rows: DataFrame) -> None:
         """Empty the stage of a feed but for ``rows``, which are read from it."""
         kept = materialize(rows.select(*L.columns_of(FEEDS[feed].stage_schema)))
         truncate(self.spark, self.stage_name(feed))
-        if not kept.isEmpty():
-            append_managed(kept, self.stage_name(feed))
-
-    def _read_counts(self, feed: str, raw: DataFrame, cleaned: C.Cleaned) -> DataFrame:
-        body = raw.where(F.col("line_no") != 1) if feed == "items" else raw
-        read = body.groupBy("delivery_id", "received_at").agg(F.count(F.lit(1)).alias("rows_read"))
-        staged = cleaned.rows.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows_staged"))
-        out = read.join(staged, "delivery_id", "left").fillna(0, ["rows_staged"])
-        return out.select(
-            "delivery_id", "received_at", "rows_read",
-            (F.col("rows_read") - F.col("rows_staged")).alias("rows_rejected"), "rows_staged",
-        )
+        append_managed(kept, self.stage_name(feed))
 
     def target_step(self, feed: str, stamp: L.Stamp, fail: str | None = None,
                     as_of: bool = False, dims: dict | None = None, summarize: bool = False,
                     before_write: Callable[[Applied], None] | None = None) -> LoadResult:
         """Apply the stage to the mart table; see the module doc for failure handling."""
         spec = FEEDS[feed]
-        started = now()
+        job, name = STEPS[feed][1]
+        job = L.job_id_of(job)
         staged = self.staged(feed)
-        pending = materialize(staged.select("delivery_id", "received_at").distinct())
-        _, dtm = STEPS[feed]
-        conflicts_table = f"{self.ws.stage}.conflicts"
+        pending = deliveries(staged)
+        if feed in self._read:  # also the deliveries whose rows were all rejected
+            pending = pending.union(deliveries(self._read[feed])).distinct()
+        pending = materialize(pending)
+        self.log.start_steps(pending, job, name)
         try:
             if fail:
                 raise LoadFailed(fail)
-            applied, blocked_rows = self._apply(feed, staged, stamp, as_of, dims or {})
+            applied, conflicts, overflow = self._apply(feed, staged, stamp, as_of, dims or {})
             summary = None
             if summarize:
                 summary = materialize(applied.row_actions.groupBy("delivery_id").agg(
@@ -188,79 +195,60 @@ class Mart:
             if before_write is not None:
                 before_write(applied)
             self.write(spec.mart_table, applied.merged)
-            append_managed(blocked_rows.select(*L.columns_of(CONFLICTS_SCHEMA)), conflicts_table)
-            blocked_ids = self.spark.table(conflicts_table).where(F.col("feed") == feed).select("delivery_id")
-            self._keep_staged(feed, staged.join(blocked_ids, "delivery_id", "left_semi"))
+            blocked = materialize(conflicts.select("delivery_id").distinct())
+            if overflow is not None:
+                append_managed(overflow, f"{self.ws.stage}.rejects")
+            if blocked.isEmpty():
+                truncate(self.spark, self.stage_name(feed))
+            else:
+                listed = self.conflicts().where(F.col("feed") == feed)
+                append_managed(conflicts.join(listed, ["delivery_id", "natural_key"], "left_anti")
+                               .select(*L.columns_of(CONFLICTS_SCHEMA)), f"{self.ws.stage}.conflicts")
+                self._keep_staged(feed, staged.join(blocked, "delivery_id", "left_semi"))
         except Exception as exc:  # the stage is kept; log and re-raise
-            self._pending_log.append(self._steps(pending, dtm, started, now(), F.lit("failed"),
-                                                 F.lit(f"{type(exc).__name__}: {exc}")))
-            self.flush_log()
+            self.log.end_steps(pending, job, name, "failed", f"{type(exc).__name__}: {exc}")
             raise
-        blocked = (self.spark.table(conflicts_table).where(F.col("feed") == feed).select("delivery_id")
-                   .join(pending.select("delivery_id"), "delivery_id").distinct())
-        is_blocked = F.col("_b").isNotNull()
-        status = pending.join(blocked.select("delivery_id", F.lit(1).alias("_b")), "delivery_id", "left")
-        self._pending_log.append(self._steps(
-            status, dtm, started, now(),
-            F.when(is_blocked, F.lit("failed")).otherwise(F.lit("succeeded")),
-            F.when(is_blocked, F.lit("conflicting rows for one merge key")),
-        ))
-        self.flush_log()
+        self._read.pop(feed, None)
+        ended = pending.join(blocked.withColumn("_blocked", F.lit(True)), "delivery_id", "left")
+        is_blocked = F.col("_blocked").isNotNull()
+        self.log.end_steps(ended, job, name, F.when(is_blocked, "failed").otherwise("succeeded"),
+                           F.when(is_blocked, "conflicting rows for one merge key"))
         return LoadResult(feed, applied, blocked, None, summary)
 
-    def flush_log(self) -> None:
-        """Append the steps logged so far, in the order they ran."""
-        if self._pending_log:
-            steps = reduce(DataFrame.unionByName, [
-                s.withColumn("_pos", F.struct(F.lit(i).alias("call"), F.col("_pos").alias("step")))
-                for i, s in enumerate(self._pending_log)
-            ])
-            self._pending_log = []
-            self.log.log_steps(steps)
-
     def _apply(self, feed: str, staged: DataFrame, stamp: L.Stamp, as_of: bool, dims: dict):
+        """The applied versions, the conflicting keys and the totals that are too large for the fact."""
         target = self.table(FEEDS[feed].mart_table)
         if feed == "items":
             applied, vs = L.load_items(target, staged, stamp)
         elif feed == "stores":
             applied, vs = L.load_stores(target, staged, stamp)
         elif feed == "holidays":
-            return L.load_calendar(target, staged, stamp), self.spark.createDataFrame([], CONFLICTS_SCHEMA)
+            return L.load_calendar(target, staged, stamp), self.spark.createDataFrame([], CONFLICTS_SCHEMA), None
         elif feed == "transactions":
             stores = dims.get("stores", self.table("dim_stores"))
             applied, vs = L.load_transactions(target, staged, stores, stamp, as_of)
+            return applied, self.spark.createDataFrame([], CONFLICTS_SCHEMA), vs.conflicts
         else:
             stores = dims.get("stores", self.table("dim_stores"))
             items = dims.get("items", self.table("dim_items"))
             applied, vs = L.load_sales(target, staged, stores, items, stamp, as_of)
-        key = {"items": "item_nbr", "stores": "store_nbr", "unit_sales": "id"}.get(feed)
-        if key is None:
-            return applied, self.spark.createDataFrame([], CONFLICTS_SCHEMA)
+        key = {"items": "item_nbr", "stores": "store_nbr", "unit_sales": "id"}[feed]
         conflicts = vs.conflicts.select(
             F.lit(feed).alias("feed"), "delivery_id", F.col(key).alias("natural_key"), "versions", "row_count"
         )
-        return applied, conflicts
-
-    def _steps(self, deliveries: DataFrame, step: tuple, start_ts: dt.datetime, end_ts: dt.datetime,
-               status, error) -> DataFrame:
-        job, name = step
-        return deliveries.select(
-            F.lit(L.job_id_of(job)).alias("job_id"), F.lit(name).alias("job_name"),
-            time_literal(start_ts).alias("start_ts"),
-            time_literal(end_ts).alias("end_ts"),
-            status.alias("status"), error.alias("error"), "delivery_id",
-            F.struct("received_at", "delivery_id").alias("_pos"),
-        )
+        return applied, conflicts, None
 
     # -- whole feed jobs ----------------------------------------------------
-    def run(self, feed: str, raw: DataFrame, stamp: L.Stamp, **kw) -> LoadResult:
+    def run(self, feed: str, raw: DataFrame, stamp: L.Stamp, clean: Callable[[DataFrame], C.Cleaned] | None = None,
+            **kw) -> LoadResult:
         """Stage step then target step for the deliveries in ``raw``."""
-        counts = self.stage_step(feed, raw)
+        counts = self.stage_step(feed, raw, clean)
         result = self.target_step(feed, stamp, **kw)
         result.read_counts = counts
         return result
 
 
 def default_stamp(feed: str, run_ts: dt.datetime | None = None, job_id: str | None = None) -> L.Stamp:
+    """The stamp of a feed's load: the current time unless ``run_ts`` is given."""
     _, (job, _) = STEPS[feed]
-    return L.Stamp(run_ts or L.DEFAULT_RUN_TS, job_id or L.job_id_of(job))
+    return L.Stamp(run_ts or now(), job_id or L.job_id_of(job))

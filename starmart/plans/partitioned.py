@@ -11,12 +11,14 @@ Months no batch touches are never rewritten.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import date_key
 from starmart.operators.materialize import materialize
 from starmart.operators.merge import apply_versions
 from starmart.plans import loads as L
+from starmart.sources.feeds import ORDER, batch_order
 
 SALE_VALUES = ["date_id", "stores_id", "items_id", "unit_sales", "onpromotion"]
 FACT_COLUMNS = L.columns_of(L.FACT_EVENTS)
@@ -39,19 +41,23 @@ def read_monthly(spark: SparkSession, path: str) -> DataFrame | None:
 def load_sales_monthly(spark: SparkSession, path: str, staged: DataFrame, stores: DataFrame, items: DataFrame,
                        stamp: L.Stamp) -> None:
     """Apply staged sales deliveries to the month-partitioned fact at ``path``."""
-    vs = L.sale_versions(staged, stores, items, stamp)
+    apply_to_months(spark, path, L.sale_versions(staged, stores, items, stamp).versions)
+
+
+def apply_to_months(spark: SparkSession, path: str, versions: DataFrame) -> None:
+    """Apply sale versions (see :func:`starmart.operators.merge.apply_versions`) to the fact at ``path``."""
     stored = read_monthly(spark, path)
     if stored is None:
         stored = spark.createDataFrame([], f"{L.FACT_EVENTS}, month int")
-    keys = vs.versions.select("src_id").distinct()
+    keys = versions.select("src_id").distinct()
     # months that may change: where the batch's sales were and where they go
     old_months = stored.join(keys, "src_id", "left_semi").select("month")
-    new_months = vs.versions.select(month_of().alias("month"))
+    new_months = versions.select(month_of().alias("month"))
     candidates = old_months.union(new_months).distinct()
     # month lists are bounded by the calendar (a few hundred months), so they are broadcast
     part = materialize(stored.join(F.broadcast(candidates), "month", "left_semi"))
     base = stored.select(F.coalesce(F.max("events_id"), F.lit(0)).alias("m")).first()["m"]
-    applied = apply_versions(part.select(*FACT_COLUMNS), vs.versions, "events_id", ["src_id"], SALE_VALUES,
+    applied = apply_versions(part.select(*FACT_COLUMNS), versions, "events_id", ["src_id"], SALE_VALUES,
                              base=base)
     changed = applied.changes.select("src_id", month_of().alias("month"))
     moved_from = part.join(changed.select("src_id"), "src_id", "left_semi").select("month")
@@ -63,3 +69,24 @@ def load_sales_monthly(spark: SparkSession, path: str, staged: DataFrame, stores
      .partitionBy("month").parquet(path))
     for month in emptied:
         spark.createDataFrame([], L.FACT_EVENTS).write.mode("overwrite").parquet(f"{path}/month={month}")
+
+
+def shift_sales(spark: SparkSession, path: str, chosen: Column, days: int, stamp: L.Stamp) -> DataFrame:
+    """Move the ``chosen`` sales of the fact at ``path`` by ``days`` and report the months that change.
+
+    One row per month that loses or gains a sale: month, rows_before,
+    moved_out, moved_in, rows_after.
+    """
+    fact = read_monthly(spark, path)
+    day = F.date_add(F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"), days)
+    moved = materialize(fact.where(chosen).withColumn("old_month", F.col("month")).withColumn("date_id", date_key(day)))
+    before = materialize(fact.groupBy("month").agg(F.count(F.lit(1)).alias("rows_before")))
+    apply_to_months(spark, path, moved.select(
+        batch_order(stamp.run_ts).alias(ORDER), "src_id", *SALE_VALUES, *stamp.columns()))
+    after = read_monthly(spark, path).groupBy("month").agg(F.count(F.lit(1)).alias("rows_after"))
+    crossing = moved.where(F.col("old_month") != month_of())
+    left = crossing.groupBy(F.col("old_month").alias("month")).agg(F.count(F.lit(1)).alias("moved_out"))
+    came = crossing.groupBy(month_of().alias("month")).agg(F.count(F.lit(1)).alias("moved_in"))
+    counts = ["rows_before", "moved_out", "moved_in", "rows_after"]
+    return (left.join(came, "month", "full").join(before, "month", "left").join(after, "month", "left")
+            .select("month", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts]))

@@ -68,3 +68,27 @@ def constraint_report(dim_date: DataFrame, dim_items: DataFrame, dim_stores: Dat
     return reduce(DataFrame.unionByName, [
         df.select(F.lit(t).alias("table_name"), F.lit(c).alias("check_name"), "violations") for t, c, df in checks
     ])
+
+
+def column_profile(name: str, table: DataFrame) -> DataFrame:
+    """Rows, NULLs, distinct values and longest text of every column of a table.
+
+    The table is read once: its cells are counted by (column, value), which
+    combines repeated values before the shuffle, and the counts by column.
+    """
+    fields = table.schema.fields
+    texts = [i + 1 for i, f in enumerate(fields) if f.dataType.typeName() == "string"]
+    columns = table.sparkSession.createDataFrame(
+        [(name, f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(fields)],
+        "table_name string, column_name string, position int, data_type string")
+    cells = table.select(F.posexplode(F.array(*[F.col(f.name).cast("string") for f in fields])).alias("_at", "_value"))
+    values = cells.groupBy((F.col("_at") + 1).alias("position"), "_value").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = values.groupBy("position").agg(
+        F.sum("_rows").alias("row_count"),
+        F.sum(F.when(F.col("_value").isNull(), F.col("_rows"))).alias("null_count"),
+        F.count("_value").alias("distinct_count"),
+        F.max(F.when(F.col("position").isin(texts), F.length("_value"))).alias("max_length"),
+    )
+    return columns.join(counts, "position", "left").select(
+        "table_name", "column_name", "position", "data_type",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "null_count", "distinct_count")], "max_length")

@@ -2,12 +2,14 @@
 
 Each feed is a table of delivered rows: every row carries the ``delivery_id``
 of the file it came from and the file's ``received_at``.  Deliveries apply in
-``received_at`` order, ties broken by ``delivery_id``; :func:`delivery_order`
-gives that order as one sortable column.
+``received_at`` order, ties broken by ``delivery_id``; :func:`with_order` adds
+that order as one sortable column.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,22 +18,6 @@ from starmart.functions.dates import time_literal
 FEED_TABLES = ("item_feed", "store_feed", "holiday_feed", "transaction_feed", "unit_sale_feed")
 ARRIVALS_TABLE = "file_arrivals"
 
-# Landing file name of each feed, and the short feed name used in reports.
-FEED_FILES = {
-    "items": "items.csv",
-    "stores": "stores.json",
-    "holidays": "holidays_events.csv",
-    "transactions": "transactions.csv",
-    "unit_sales": "events.csv",
-}
-FEED_OF_TABLE = {
-    "item_feed": "items",
-    "store_feed": "stores",
-    "holiday_feed": "holidays",
-    "transaction_feed": "transactions",
-    "unit_sale_feed": "unit_sales",
-}
-
 ORDER = "_ord"
 
 
@@ -40,20 +26,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def delivery_order(received_at="received_at", delivery_id="delivery_id", phase: int | Column = 1) -> Column:
-    """A struct that sorts deliveries in application order.
-
-    ``phase`` comes first so that rows already in a target (phase 0) sort
-    before every staged delivery (phase 1), and ``_rep`` orders repeated
-    applications of one delivery.
-    """
-    ph = phase if isinstance(phase, Column) else F.lit(phase)
-    return F.struct(
-        ph.cast("int").alias("phase"),
-        (F.col(received_at) if isinstance(received_at, str) else received_at).alias("received_at"),
-        (F.col(delivery_id) if isinstance(delivery_id, str) else delivery_id).alias("delivery_id"),
-        F.lit(0).alias("rep"),
-    )
+def batch_order(moment: dt.datetime) -> Column:
+    """The order value of a batch that is built from the mart itself, not delivered."""
+    return F.struct(F.lit(1).alias("phase"), time_literal(moment).alias("received_at"),
+                    F.lit(None).cast("bigint").alias("delivery_id"), F.lit(0).alias("rep"))
 
 
 def with_order(df: DataFrame, rep: int | Column = 0) -> DataFrame:

@@ -84,12 +84,13 @@ def test_calendar_empty_load_keeps_holidays(spark):
         [(dt.date(2012, 1, 1), "Holiday", "National", "Nation", "New year", "False", 1, dt.datetime(2012, 1, 1))],
         "date date, type string, locale string, locale_name string, description string, transferred string, "
         "delivery_id bigint, received_at timestamp_ntz")
-    m.run("holidays", hol, default_stamp("holidays"))
+    loaded = dt.datetime(2022, 1, 1)
+    m.run("holidays", hol, default_stamp("holidays", loaded))
     m.run("holidays", hol.where(F.lit(False)), default_stamp("holidays", dt.datetime(2023, 1, 1)))
     cal = m.table("dim_date")
     assert cal.count() == 3500
     day = cal.where(F.col("date_id") == 20120101).first()
-    assert day["description"] == "New year" and day["t_timestamp"] == L.DEFAULT_RUN_TS
+    assert day["description"] == "New year" and day["t_timestamp"] == loaded
 
 
 def test_blocked_delivery_waits_for_its_correction(spark):

@@ -1,14 +1,19 @@
 """Jobs compared with independently written DuckDB SQL over the same tables."""
 
+import datetime as dt
 import decimal
 import glob
+import inspect
 import os
 
 import duckdb
 import pytest
 
 from starmart import jobs
-from starmart.duckdb_sql import ORACLE_SQL
+from starmart.duckdb_sql import LOAD_SQL, ORACLE_SQL
+
+SQL = ORACLE_SQL | LOAD_SQL
+LOADED = dt.datetime(2022, 1, 1)
 
 
 def norm(v):
@@ -37,18 +42,20 @@ MART = ["items_to_mart", "transactions_to_mart", "unit_sales_to_mart", "backfill
         "backfill_fact_events"]
 
 
+def run(spark, folder, name):
+    """The job's rows; loads are stamped with the time that the SQL has."""
+    job = getattr(jobs, name)
+    return rows((job(spark, folder, run_ts=LOADED) if "run_ts" in inspect.signature(job).parameters else job(spark, folder)).collect())
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", FAST)
 def test_job_matches_sql(spark, data_dir, name, scale):
     folder = os.path.join(data_dir, scale)
-    got = rows(getattr(jobs, name)(spark, folder).collect())
-    want = rows(duck(folder).sql(ORACLE_SQL[name]).fetchall())
-    assert got == want
+    assert run(spark, folder, name) == rows(duck(folder).sql(SQL[name]).fetchall())
 
 
 @pytest.mark.parametrize("name", MART)
 def test_mart_job_matches_sql(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.001")
-    got = rows(getattr(jobs, name)(spark, folder).collect())
-    want = rows(duck(folder).sql(ORACLE_SQL[name]).fetchall())
-    assert got == want
+    assert run(spark, folder, name) == rows(duck(folder).sql(SQL[name]).fetchall())
