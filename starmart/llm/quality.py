@@ -100,10 +100,11 @@ class AttentionModel:
         return {"x": x, "encoded": encoded, "value": value, "gate": gate, "attention": attention,
                 "pooled": pooled, "score": score, "first": first}
 
-    def gradients(self, f: dict[str, np.ndarray], passages: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """Slopes of the mean log loss."""
+    def gradients(self, f: dict[str, np.ndarray], passages: np.ndarray, labels: np.ndarray,
+                  counts: np.ndarray | float = 1.0) -> dict[str, np.ndarray]:
+        """Slopes of the mean log loss, in which a document counts ``counts`` times (1 on average)."""
         w = self.weights
-        error = ((f["score"] - labels) / len(labels))[:, None]
+        error = (counts * (f["score"] - labels) / len(labels))[:, None]
         pooled = np.repeat(error @ w["answer"].T, passages, axis=0)
         attention = (pooled * f["encoded"]).sum(axis=1)
         mean = np.repeat(np.add.reduceat(attention * f["attention"], f["first"]), passages)
@@ -118,12 +119,13 @@ class AttentionModel:
                 "attend": (f["value"] * f["gate"]).T @ power,
                 "answer": f["pooled"].T @ error, "answer_bias": error.sum(axis=0)}
 
-    def train(self, features: np.ndarray, passages: np.ndarray, labels: np.ndarray, steps: int = 300) -> None:
+    def train(self, features: np.ndarray, passages: np.ndarray, labels: np.ndarray, counts: np.ndarray | float = 1.0,
+              steps: int = 300) -> None:
         """Adam over all documents at once, with a little weight decay."""
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for step in range(1, steps + 1):
-            slopes = self.gradients(self.forward(features, passages), passages, labels)
+            slopes = self.gradients(self.forward(features, passages), passages, labels, counts)
             for k, slope in slopes.items():
                 slope = slope + 1e-4 * self.weights[k]
                 first[k] = 0.9 * first[k] + 0.1 * slope
@@ -145,18 +147,21 @@ class AttentionModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, held_out: Column, rows: int = 6_000) -> AttentionModel:
     """Train on about ``rows`` labelled documents (labels.quality); their encoded passages go to the driver.
 
-    Classes are weighted as they occur in the sample.  Without labels, every score is near a half.
+    Classes are weighted as they occur among all labels.  Without labels, every score is near a half.
     """
 
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: encode_passages([text])[0].astype(np.float16).tobytes())
 
-    seen = labelled_sample(docs, labels, "quality", held_out, rows).select("label", encoded("text").alias("passages")).collect()
+    sample = labelled_sample(docs, labels, "quality", held_out, rows)
+    seen = sample.select("label", "weight", encoded("text").alias("passages")).collect()
     if not seen:
         return AttentionModel(np.zeros(FEATURES), np.ones(FEATURES))
     bags = [np.frombuffer(row["passages"], dtype=np.float16).reshape(-1, FEATURES) for row in seen]
     features = np.concatenate(bags).astype(np.float32)
     model = AttentionModel(features.mean(axis=0), features.std(axis=0) + 0.02)
-    model.train(features, np.array([len(bag) for bag in bags]), np.array([row["label"] for row in seen], dtype=float))
+    counts = np.array([row["weight"] for row in seen])
+    model.train(features, np.array([len(bag) for bag in bags]), np.array([row["label"] for row in seen], dtype=float),
+                counts / counts.mean())
     return model

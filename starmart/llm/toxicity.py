@@ -147,13 +147,13 @@ def _features(found: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(found)), np.minimum(found, 1), np.log1p(found)])
 
 
-def _logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Coefficients of a logistic regression with a small ridge, by Newton's method."""
+def _logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Coefficients of a logistic regression with a small ridge, by Newton's method; a row counts ``counts`` times."""
     weights, ridge = np.zeros(features.shape[1]), np.diag([1e-3] + [0.05] * (features.shape[1] - 1))
     for _ in range(50):
         chance = 1 / (1 + np.exp(-features @ weights))
-        slope = features.T @ (chance - labels) + ridge @ weights
-        curve = (features * (chance * (1 - chance))[:, None]).T @ features + ridge
+        slope = features.T @ (counts * (chance - labels)) + ridge @ weights
+        curve = (features * (counts * chance * (1 - chance))[:, None]).T @ features + ridge
         step = np.linalg.solve(curve, slope)
         weights -= np.clip(step, -4, 4)
         if np.abs(step).max() < 1e-6:
@@ -232,8 +232,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, rows: int
         for texts in batches:
             yield texts.map(lambda text: list(evidence(text, lexicon)))
 
-    seen = sample.select("label", both("text").alias("found")).collect()
+    seen = sample.select("label", "weight", both("text").alias("found")).collect()
     # one imagined text of each kind keeps the weights finite and in order where labels are few
     found = np.array([row["found"] for row in seen] + [[0, 0], [2, 0]], dtype=float)
     answers = np.array([row["label"] for row in seen] + [0, 1], dtype=float)
-    return ToxicityModel(lexicon_words, _logistic(_features(found), answers))
+    counts = np.array([row["weight"] for row in seen])
+    counts = np.append(counts / counts.mean() if seen else counts, [1, 1])
+    return ToxicityModel(lexicon_words, _logistic(_features(found), answers, counts))

@@ -73,6 +73,15 @@ def test_held_out_accuracy(spark, label, fit):
     assert docs.select(untrained.score(F.col("text")).alias("s")).where("s BETWEEN 0 AND 1").count() == docs.count()
 
 
+@pytest.mark.parametrize("label, fit", [("toxic", fit_toxicity), ("quality", fit_quality)])
+def test_scores_do_not_depend_on_sample_size(spark, label, fit):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "'the same plain words' AS text")
+    labels = docs.selectExpr("doc_id", f"int(doc_id % 10 = 0) AS {label}")
+    for rows in (400, 10_000):
+        model = fit(docs, labels, F.lit(False), rows)
+        assert abs(docs.limit(1).select(model.score(F.col("text"))).first()[0] - 0.1) < 0.03, rows
+
+
 def test_gradients():
     rng = np.random.default_rng(0)
     features, passages, labels = rng.normal(size=(9, FEATURES)), np.array([1, 5, 3]), np.array([0.0, 1.0, 1.0])
