@@ -17,13 +17,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: The inside of a tag.  Quotes delimit a value only after "=", where a ">" inside them doesn't end the tag; an
+#: unclosed quote is an ordinary character.  Nothing is given back once matched, so time grows in line with the page.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|math|iframe|object|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']{1,500}+|\"[^\"]{0,500}+\"|'[^']{0,500}+'){0,50}+>|[^>]*(?:>|\Z))"
+    rf"|<(script|style|noscript|template|svg|math|iframe|object|textarea|select|title)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*+)({_ATTRIBUTES})(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=>/\"']++)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+))")
+_NAMING = frozenset(["class", "id", "role"])
 
 CONTAINERS = frozenset("article aside blockquote body center dd details dialog div dl dt fieldset figure footer form"
                        " header main menu nav ol section table tbody td tfoot th thead tr ul".split())
@@ -96,8 +100,9 @@ def _place(tag: str, attributes: str, main: bool, side: bool) -> tuple[bool, boo
     """Whether the inside of a container is main text and beside the main text."""
     names: set[str] = set()
     if "=" in attributes and tag != "body":
-        for found in _NAMES.finditer(attributes):
-            names.update(re.split(r"[^a-z]+", (found[1] or found[2] or found[3] or "").lower()))
+        for found in _ATTRIBUTE.finditer(attributes):
+            if re.split(r"\W", found[1].lower())[-1] in _NAMING:
+                names.update(re.split(r"[^a-z]+", (found[2] or found[3] or found[4] or "").lower()))
     if tag in MAIN_TAGS and not side:
         return True, False
     beside = bool(names & SIDE_NAMES) or tag in SIDE_TAGS and not (tag == "header" and main)

@@ -1,4 +1,8 @@
-from starmart.llm.page_text import extract_pages
+import time
+
+import pytest
+
+from starmart.llm.page_text import block_tree, extract_pages, main_text, text_blocks
 
 #: Made-up pages.
 ARTICLE = (
@@ -29,3 +33,25 @@ def test_main_text(spark):
     assert [got[i].text for i in (3, 4, 6)] == ["", "", ""] and got[8].text == "Deep text of a page."
     assert all(row.n_chars == len(row.text) for row in got.values())
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_long_attributes_stay_in_their_tag():
+    long = "if (a > b) { show('<p class=ad>'); } " * 100
+    page = (f'<article data-state="{long}" class="post"><p onclick="{long}">The text of a made-up page, which is all that counts.</p>'
+            f'<div style="{long}" class="comments"><p>I am a reader and I write a long comment that looks like text.</p></div></article>')
+    assert main_text(page, block_tree()) == "The text of a made-up page, which is all that counts."
+    many = "".join(f' data-{i}="a > b"' for i in range(200))
+    assert [block[0] for block in text_blocks(f"<p{many}>Text</p>")] == ["Text"]
+
+
+def test_stray_quotes_do_not_swallow_text():
+    page = '<p class="x"">One.</p><p title=it\'s>Two.</p><a href="x">Three.</a><p title="open>Four.</p>'
+    assert [block[0] for block in text_blocks(page)] == ["One.", "Two.", "Three.", "Four."]
+
+
+@pytest.mark.parametrize("part", ["<a b='", '<a b=">"', "<a b=\">' ", "<a \">\"", "<a b= ", "<p =", "<script a='>"])
+def test_broken_tags_take_linear_time(part):
+    start = time.process_time()
+    text_blocks(part * 50_000)
+    text_blocks(part * 50_001 + '"')
+    assert time.process_time() - start < 5
