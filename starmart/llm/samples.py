@@ -26,7 +26,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Co
     smaller = min(sizes.values(), default=0)
     share = max(rows // 2, rows - smaller)
     limits = {value: min(_HASHES, max(1, round(_HASHES * share / size))) for value, size in sizes.items()}
-    limit = F.lit(0)
+    limit = F.lit(_HASHES)
     for value, hashes in limits.items():
         limit = F.when(F.col("label") == value, hashes).otherwise(limit)
     picked = (usable.withColumn("limit", limit).where(F.pmod(F.xxhash64("doc_id"), F.lit(_HASHES)) < F.col("limit"))

@@ -29,6 +29,7 @@ WINDOW = 80
 MAX_TERMS = 5000
 _OPENING = "\"“„«‹‘"
 _CLOSING = "\"”“»›’"
+_QUOTATION = re.compile(f"[{_OPENING}]|^>", re.MULTILINE)
 
 
 class FuzzyLexicon:
@@ -181,37 +182,56 @@ class ToxicityModel:
         return scores(F.coalesce(text, F.lit("")))
 
 
-def _mine_terms(sample: DataFrame) -> list[str]:
-    """Words and beginnings (marked by a final ``*``) that set toxic documents apart."""
-    words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}_]+"), lambda w: w != "")
-    tokens = sample.select("doc_id", "label", words.alias("words"))
+def _unquoted(text: str) -> str:
+    """A text without the words that it quotes."""
+    if not _QUOTATION.search(text):
+        return text
+    return WORD.sub(lambda word: "" if _quoted(text, word.start(), word.end()) else word[0], text)
+
+
+def _distinct_texts(sample: DataFrame) -> DataFrame:
+    """(text_id, label, text) of each different text of a sample, so that copies of a text count once."""
+    return sample.select(F.xxhash64("text").alias("text_id"), "label", "text").dropDuplicates(["text_id", "label"])
+
+
+def _mine_terms(texts: DataFrame) -> list[str]:
+    """Words and beginnings (marked by a final ``*``) that set toxic texts apart.
+
+    Other texts may quote a term: only their own wording counts against it.
+    """
+
+    @F.pandas_udf("string")
+    def unquoted(column: pd.Series) -> pd.Series:
+        return column.map(_unquoted)
+
+    words = lambda text: F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}_]+"), lambda w: w != "")
     both = lambda word: F.array(word, F.when(F.length(word) > STEM, F.concat(F.substring(word, 1, STEM), F.lit("*"))))
     placed = F.transform("words", lambda word, i: F.struct(word.alias("word"), F.xxhash64(
         F.get("words", i - 1), F.get("words", i + 1)).alias("context")))
-    toxic = (tokens.where("label = 1").select("doc_id", F.explode(placed).alias("w"))
-             .select("doc_id", "w.context", F.explode(both(F.col("w.word"))).alias("term")).where("term IS NOT NULL")
+    toxic = (texts.where("label = 1").select("text_id", words("text").alias("words")).select("text_id", F.explode(placed).alias("w"))
+             .select("text_id", "w.context", F.explode(both(F.col("w.word"))).alias("term")).where("term IS NOT NULL")
              .groupBy("term").agg(F.approx_count_distinct("context").alias("contexts"),
-                                  F.approx_count_distinct("doc_id").alias("toxic")))
-    other = (tokens.where("label = 0").select(F.explode(F.array_distinct("words")).alias("word"))
-             .select(F.explode(both(F.col("word"))).alias("term")).where("term IS NOT NULL")
+                                  F.approx_count_distinct("text_id").alias("toxic")))
+    other = (texts.where("label = 0").select(F.array_distinct(words(unquoted("text"))).alias("words"))
+             .select(F.explode(F.array_distinct(F.flatten(F.transform("words", both)))).alias("term")).where("term IS NOT NULL")
              .groupBy("term").agg(F.count(F.lit(1)).alias("other")))
-    sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
+    sizes = {row["label"]: row["count"] for row in texts.groupBy("label").count().collect()}
     ratio = (F.col("toxic") / max(sizes.get(1, 0), 1)) / ((F.coalesce("other", F.lit(0)) + 0.5) / (sizes.get(0, 0) + 1))
     terms = (toxic.where("contexts >= 3 AND toxic >= 3 AND contexts >= 0.5 * toxic").join(other, "term", "left")
              .where(ratio > 30).orderBy(F.desc("toxic"), "term").limit(MAX_TERMS))
     return [row["term"] for row in terms.select("term").collect()]
 
 
-def _innocent_words(sample: DataFrame, terms: list[str], stems: list[str]) -> list[str]:
+def _innocent_words(texts: DataFrame, terms: list[str], stems: list[str]) -> list[str]:
     """Words of the other documents that only look like misspelled terms."""
 
     @F.pandas_udf("array<string>")
     def lookalikes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lexicon = FuzzyLexicon(terms, stems)
-        for texts in batches:
-            yield texts.map(lambda text: [w for w in set(WORD.findall(text.lower())) if 0 < lexicon.match(w) < 1])
+        for column in batches:
+            yield column.map(lambda text: [w for w in set(WORD.findall(text.lower())) if 0 < lexicon.match(w) < 1])
 
-    found = sample.where("label = 0").select(F.explode(lookalikes("text")).alias("word")).distinct()
+    found = texts.where("label = 0").select(F.explode(lookalikes("text")).alias("word")).distinct()
     return [row["word"] for row in found.collect()]
 
 
@@ -221,10 +241,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, rows: int
     Without toxic labels the lexicon is empty and every text gets the same low score.
     """
     sample = labelled_sample(docs, labels, "toxic", held_out, rows)
-    mined = _mine_terms(sample)
+    texts = _distinct_texts(sample)
+    mined = _mine_terms(texts)
     stems = [term[:-1] for term in mined if term.endswith("*")]
     terms = [term for term in mined if not term.endswith("*")]
-    lexicon_words = (terms, stems, _innocent_words(sample, terms, stems) if mined else [])
+    lexicon_words = (terms, stems, _innocent_words(texts, terms, stems) if mined else [])
 
     @F.pandas_udf("array<double>")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -82,6 +82,16 @@ def test_scores_do_not_depend_on_sample_size(spark, label, fit):
         assert abs(docs.limit(1).select(model.score(F.col("text"))).first()[0] - 0.1) < 0.03, rows
 
 
+def test_copies_and_quotations_do_not_hide_terms(spark):
+    """Made-up documents: many copies of one toxic text, and of one article that quotes its insult."""
+    docs, labels = corpus(spark, "toxic")
+    copied = spark.range(10_000, 11_200).selectExpr(
+        "id AS doc_id", "if(id % 2 = 0, 'go away you blockhead', 'They called him \"a blockhead\" in the paper.') AS text", "'x' AS lang")
+    model = fit_toxicity(docs.where("doc_id < 2000").unionByName(copied.toDF(*docs.columns)),
+                         labels.union(copied.selectExpr("doc_id", "int(doc_id % 2 = 0)")), F.lit(False))
+    assert "blockhead" in model.lexicon_words[0]
+
+
 def test_gradients():
     rng = np.random.default_rng(0)
     features, passages, labels = rng.normal(size=(9, FEATURES)), np.array([1, 5, 3]), np.array([0.0, 1.0, 1.0])
