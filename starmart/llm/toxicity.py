@@ -2,7 +2,8 @@
 
 The lexicon holds words and word beginnings that labelled toxic documents use in many
 different contexts and other documents hardly ever.  Its trie is intersected with a
-Levenshtein automaton, which accepts every word within one edit of a term.  The product is
+Levenshtein automaton, which accepts every word within one edit of a term (a swap of two
+neighbours is one edit, too).  The product is
 made deterministic step by step as words are read, so a word costs one table lookup for each
 letter.  Each hit is then judged by a window of text around it: a term that stands between
 quotation marks or on a quoted line is reported speech, and hits that stand close together
@@ -58,30 +59,39 @@ class FuzzyLexicon:
         self.found: list[float] = []
         self.steps: list[dict[str, int]] = []
         self.known: dict[str, float] = {}
-        self.start = self._state({(0, 0)})
+        self.start = self._state({(0, 0, "")})
 
-    def _state(self, positions: set[tuple[int, int]]) -> int:
-        """The number of a set of (trie node, edits so far), closed under skipped letters of a term."""
-        positions |= {(child, 1) for node, edits in positions if not edits for child in self.children[node].values()}
+    def _state(self, positions: set[tuple[int, int, str]]) -> int:
+        """The number of a set of (trie node, edits so far, letter due), closed under skipped letters of a term.
+
+        A letter is due where the second of two swapped letters has been read and the first must follow.
+        """
+        positions |= {(child, 1, "") for node, edits, _ in positions if not edits for child in self.children[node].values()}
         key = frozenset(positions)
         if key not in self.states:
             self.states[key] = len(self.members)
             self.members.append(key)
             self.steps.append({})
             self.found.append(max((
-                1.0 if not edits else 0.8 for node, edits in key
-                if self.term_length[node] and (not edits or self.term_length[node] >= FUZZY_LENGTH)), default=0.0))
+                1.0 if not edits else 0.8 for node, edits, due in key
+                if not due and self.term_length[node] and (not edits or self.term_length[node] >= FUZZY_LENGTH)), default=0.0))
         return self.states[key]
 
     def _step(self, state: int, letter: str) -> int:
         after = set()
-        for node, edits in self.members[state]:
+        for node, edits, due in self.members[state]:
             children = self.children[node]
+            if due:
+                if letter == due:
+                    after.add((node, 1, ""))
+                continue
             if letter in children:
-                after.add((children[letter], edits))
+                after.add((children[letter], edits, ""))
             if not edits:
-                after.add((node, 1))
-                after |= {(child, 1) for child in children.values()}
+                after.add((node, 1, ""))
+                after |= {(child, 1, "") for child in children.values()}
+                after |= {(self.children[child][letter], 1, first) for first, child in children.items()
+                          if letter in self.children[child]}
         return self._state(after)
 
     def match(self, word: str) -> float:
@@ -223,16 +233,24 @@ def _mine_terms(texts: DataFrame) -> list[str]:
 
 
 def _innocent_words(texts: DataFrame, terms: list[str], stems: list[str]) -> list[str]:
-    """Words of the other documents that only look like misspelled terms."""
+    """Ordinary words that only look like misspelled terms.
+
+    Such a word is used, not only quoted, in at least two different texts that aren't toxic, and
+    toxic texts don't use it more than twice as often.  A misspelling that slips into other
+    texts now and then stays one.
+    """
 
     @F.pandas_udf("array<string>")
     def lookalikes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lexicon = FuzzyLexicon(terms, stems)
         for column in batches:
-            yield column.map(lambda text: [w for w in set(WORD.findall(text.lower())) if 0 < lexicon.match(w) < 1])
+            yield column.map(lambda text: [w for w in set(WORD.findall(_unquoted(text.lower()))) if 0 < lexicon.match(w) < 1])
 
-    found = texts.where("label = 0").select(F.explode(lookalikes("text")).alias("word")).distinct()
-    return [row["word"] for row in found.collect()]
+    sizes = {row["label"]: row["count"] for row in texts.groupBy("label").count().collect()}
+    found = (texts.select("label", F.explode(lookalikes("text")).alias("word"))
+             .groupBy("word").agg(F.count_if(F.col("label") == 0).alias("other"), F.count_if(F.col("label") == 1).alias("toxic"))
+             .where((F.col("other") >= 2) & (F.col("toxic") * sizes.get(0, 0) <= 2 * F.col("other") * sizes.get(1, 0))))
+    return [row["word"] for row in found.select("word").collect()]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, rows: int = 20_000) -> ToxicityModel:

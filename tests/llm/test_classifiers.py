@@ -12,12 +12,15 @@ INSULTS = ["blockhead", "numskull", "dunderhead"]
 
 
 def edits(a, b):
-    row = list(range(len(b) + 1))
+    """Edits between two words, where a swap of neighbours is one."""
+    rows = [list(range(len(b) + 1))]
     for i, x in enumerate(a, 1):
-        row, last = [i], row
+        rows.append([i])
         for j, y in enumerate(b, 1):
-            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
-    return row[-1]
+            rows[i].append(min(rows[i - 1][j] + 1, rows[i][-1] + 1, rows[i - 1][j - 1] + (x != y)))
+            if i > 1 and j > 1 and a[i - 2:i] == b[j - 2:j][::-1]:
+                rows[i][j] = min(rows[i][j], rows[i - 2][j - 2] + 1)
+    return rows[-1][-1]
 
 
 def test_automaton_accepts_one_edit():
@@ -92,6 +95,18 @@ def test_copies_and_quotations_do_not_hide_terms(spark):
     assert "blockhead" in model.lexicon_words[0]
 
 
+def test_misspellings_in_other_texts_still_count(spark):
+    """Made-up documents: one clean text holds a misspelled insult, and many use a word that looks like one."""
+    docs, labels = corpus(spark, "toxic")
+    more = [(10_000, "they wrote blokchead here", 0), *((10_001 + i, f"a blockheap of {i} stones", 0) for i in range(20)),
+            *((10_100 + i, f"you {i} blokchead", 1) for i in range(3))]
+    more = spark.createDataFrame(more, "doc_id bigint, text string, toxic int")
+    model = fit_toxicity(docs.where("doc_id < 2000").unionByName(more.selectExpr("doc_id", "text", "'x' AS lang").toDF(*docs.columns)),
+                         labels.union(more.select("doc_id", "toxic")), F.lit(False))
+    lexicon = FuzzyLexicon(*model.lexicon_words)
+    assert lexicon.match("blokchead") > 0 and "blokchead" not in lexicon.innocent and "blockheap" in lexicon.innocent
+
+
 def test_gradients():
     rng = np.random.default_rng(0)
     features, passages, labels = rng.normal(size=(9, FEATURES)), np.array([1, 5, 3]), np.array([0.0, 1.0, 1.0])
