@@ -33,8 +33,8 @@ def write_archive(pages: DataFrame, path: str, date: str, smallest_shared: int =
 
     Of equal payloads of at least ``smallest_shared`` bytes, the page with the smallest id is a
     response and the others are revisits of it; smaller ones are all responses.  A null html
-    is an empty payload, a null url leaves out the target line.  Page ids must be unique.
-    ``date`` is the records' WARC-Date.
+    is an empty payload, a null url or page id leaves out its line.  Repeated rows give repeated
+    records, and pages without an id are responses.  ``date`` is the records' WARC-Date.
     """
     payload = F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8")
     stored = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
@@ -58,8 +58,7 @@ def write_archive(pages: DataFrame, path: str, date: str, smallest_shared: int =
     )
     (keyed.join(first, "digest").select("page_id", F.encode(header, "UTF-8").alias("header"))
      .write.parquet(f"{path}/headers"))
-    (stored.join(first.select(F.col("first_id").alias("page_id")), "page_id")
-     .select("digest", "payload").write.parquet(f"{path}/payloads"))
+    stored.groupBy("digest").agg(F.first("payload").alias("payload")).write.parquet(f"{path}/payloads")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

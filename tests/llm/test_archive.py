@@ -27,3 +27,11 @@ def test_records_come_back(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     write_archive(spark.createDataFrame([], "page_id bigint, url string, html string"), str(tmp_path / "none"), date="2024-01-01T00:00:00Z")
     assert read_archive(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_repeated_rows_and_missing_ids(spark, tmp_path):
+    rows = [(1, "http://a/", "one page"), (1, "http://a/", "one page"), (None, "http://b/", "a page of its own"), (2, "http://c/", "one page")]
+    write_archive(spark.createDataFrame(rows, "page_id bigint, url string, html string"), str(tmp_path / "odd"), date="2024-01-01T00:00:00Z")
+    records = read_archive(spark, str(tmp_path / "odd")).collect()
+    assert sorted((row.url, row.page_id, bytes(row.payload).decode()) for row in records) == sorted((url, page_id, html) for page_id, url, html in rows)
+    assert spark.read.parquet(str(tmp_path / "odd/payloads")).count() == 2
