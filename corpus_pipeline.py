@@ -15,6 +15,7 @@ from starmart.llm import near_texts, quality, toxicity
 from starmart.llm.packing import pack_documents
 from starmart.llm.queries import DECISION, tokenizer_path
 from starmart.llm.samples import in_fold
+from starmart.operators.materialize import materialize
 from starmart.session import checkpoint_root
 from starmart.sources.feeds import read_table
 
@@ -34,9 +35,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = near_texts.near_duplicate_classes(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of each group of near-duplicates, also where ids are repeated or missing."""
+    rows = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()))
+    classes = near_texts.near_duplicate_classes(rows.select(F.col("row_number").alias("doc_id"), "text"))
+    kept = classes.where("kept").select(F.col("doc_id").alias("row_number"))
+    return rows.join(kept, "row_number", "left_semi").drop("row_number")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
