@@ -28,10 +28,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that are judged to be of good quality."""
+    """Keep the documents that are judged to be of good quality; all, if no labels tell good from bad."""
     labels = read_table(spark, folder, "labels")
     model = quality.fit_quality(docs, labels, in_fold(F.col("doc_id"), 4, 2))
-    return docs.where(model.score(F.col("text")) >= DECISION)
+    return docs.where(model.score(F.col("text")) >= DECISION) if model.trained else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

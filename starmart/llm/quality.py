@@ -82,7 +82,7 @@ class AttentionModel:
     def __init__(self, mean: np.ndarray, scale: np.ndarray, seed: int = 7):
         rng = np.random.default_rng(seed)
         draw = lambda *shape: rng.normal(0, shape[0] ** -0.5, shape)
-        self.mean, self.scale = mean, scale
+        self.mean, self.scale, self.trained = mean, scale, False
         self.weights = {"encode": draw(FEATURES, self.HIDDEN), "encode_bias": np.zeros(self.HIDDEN),
                         "value": draw(self.HIDDEN, self.GATE), "gate": draw(self.HIDDEN, self.GATE),
                         "attend": draw(self.GATE, 1), "answer": draw(self.HIDDEN, 1), "answer_bias": np.zeros(1)}
@@ -131,6 +131,7 @@ class AttentionModel:
                 first[k] = 0.9 * first[k] + 0.1 * slope
                 second[k] = 0.99 * second[k] + 0.01 * slope**2
                 self.weights[k] -= 0.02 * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
+        self.trained = True
 
     def score(self, text: Column) -> Column:
         """The chance that a text is of good quality, from 0 to 1; null counts as empty."""
@@ -147,7 +148,8 @@ class AttentionModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, held_out: Column, rows: int = 6_000) -> AttentionModel:
     """Train on about ``rows`` labelled documents (labels.quality); their encoded passages go to the driver.
 
-    Classes are weighted as they occur among all labels.  Without labels, every score is near a half.
+    Classes are weighted as they occur among all labels.  Without labels of
+    both classes the model stays untrained, and its scores say nothing.
     """
 
     @F.pandas_udf("binary")
@@ -156,7 +158,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, held_out: Column, rows: int
 
     sample = labelled_sample(docs, labels, "quality", held_out, rows)
     seen = sample.select("label", "weight", encoded("text").alias("passages")).collect()
-    if not seen:
+    if len({row["label"] for row in seen}) < 2:
         return AttentionModel(np.zeros(FEATURES), np.ones(FEATURES))
     bags = [np.frombuffer(row["passages"], dtype=np.float16).reshape(-1, FEATURES) for row in seen]
     features = np.concatenate(bags).astype(np.float32)

@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 
 
@@ -6,3 +8,11 @@ def test_one_row_of_each_class_is_kept(spark):
     rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (2, texts[2]), (3, texts[2]), (None, texts[2])]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
     assert kept.columns == ["doc_id", "text"] and sorted(row.text for row in kept.collect()) == sorted(texts)
+
+
+@pytest.mark.parametrize("quality", [None, 0])
+def test_all_documents_stay_without_usable_quality_labels(spark, tmp_path, quality):
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('Plain text number ', id) AS text")
+    labels = spark.createDataFrame([(i, quality) for i in range(50)], "doc_id bigint, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == 50
