@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import archive, hamming, near_texts, near_vectors, page_text, quality, sharding, toxicity
+from starmart.llm import archive, filter_audit, hamming, near_texts, near_vectors, page_text, quality, sharding, toxicity
 from starmart.llm.bpe import token_digests
 from starmart.llm.packing import pack_documents
 from starmart.llm.samples import in_fold
@@ -88,3 +88,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), in_fold(F.col("doc_id"), 4, 2)
     model = quality.fit_quality(docs, read_table(spark, folder, "labels"), held_out)
     return _scored(docs, held_out, model.score(F.col("text")))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove at every step of every order, for each source."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
