@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import archive, filter_audit, hamming, near_texts, near_vectors, page_text, quality, sharding, toxicity
+from starmart.llm import archive, filter_audit, hamming, near_texts, near_vectors, page_text, quality, repeated_passages, sharding, toxicity
 from starmart.llm.bpe import token_digests
 from starmart.llm.packing import pack_documents
 from starmart.llm.samples import in_fold
@@ -93,3 +93,9 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What five document filters remove at every step of every order, for each source."""
     return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every string of 400 bytes that occurs more than once from all documents; digests of the rest."""
+    cut = repeated_passages.remove_repeats(read_table(spark, folder, "documents"), length=400, keep_first=False)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
