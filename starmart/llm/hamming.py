@@ -1,6 +1,6 @@
 """Exact nearest neighbours of binary codes by multi-index hashing with growing radii.
 
-A code of 64 bits is cut into segments.  Two codes within distance d agree in some segment up
+A code of one or more words of 64 bits is cut into segments of 16.  Two codes within distance d agree in some segment up
 to d // segments bits, so the codes whose segments differ from the query's by at most r bits
 hold every code within ``segments * (r + 1) - 1``.  A search raises r until the kth verified
 distance lies within that bound; then no closer code can be missing.
@@ -20,23 +20,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SEGMENTS, BITS = 4, 16
+WORD_BITS, BITS = 64, 16
 SHARD_ROWS, BLOCK_QUERIES = 16384, 4096
 
 
-def sign_code(vector: Column, bits: int = SEGMENTS * BITS) -> Column:
-    """A code with a bit for each of the first ``bits`` components that is above 0.
+def sign_code(vector: Column, components: int) -> Column:
+    """A bit for each of the first ``components`` components that is above 0, as an array of 64-bit words.
 
     Null vectors give null; null, missing and NaN components give 0.
     """
     def bit(i: int) -> Column:
-        value = F.get(vector, F.lit(i))
-        return F.when((value > 0) & ~F.isnan(value), F.lit(1 << i if i < 63 else -(1 << 63))).otherwise(F.lit(0))
+        value, place = F.get(vector, F.lit(i)), i % WORD_BITS
+        return F.when((value > 0) & ~F.isnan(value), F.lit(1 << place if place < 63 else -(1 << 63))).otherwise(F.lit(0))
 
-    code = bit(0)
-    for i in range(1, bits):
-        code = code.bitwiseOR(bit(i))
-    return F.when(vector.isNotNull(), code)
+    words = [functools.reduce(Column.bitwiseOR, map(bit, range(low, min(low + WORD_BITS, components))))
+             for low in range(0, components, WORD_BITS)]
+    return F.when(vector.isNotNull(), F.array(*words) if words else F.array(F.lit(0).cast("bigint")))
 
 
 @functools.cache
@@ -46,32 +45,34 @@ def _masks(radius: int) -> np.ndarray:
 
 
 class SegmentIndex:
-    """Codes sorted by each of their segments."""
+    """Codes, one in a row of 64-bit words, sorted by each of their segments."""
 
     def __init__(self, codes: np.ndarray, ids: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.codes, self.ids = codes[order].view(np.uint64), ids[order]
         self.order, self.starts = [], []
-        for s in range(SEGMENTS):
+        self.segments = self.codes.shape[1] * WORD_BITS // BITS
+        for s in range(self.segments):
             segment = self._segment(self.codes, s)
             self.order.append(np.argsort(segment, kind="stable"))
             self.starts.append(np.concatenate([[0], np.cumsum(np.bincount(segment, minlength=1 << BITS))]))
 
     @staticmethod
     def _segment(codes: np.ndarray, s: int) -> np.ndarray:
-        return ((codes >> np.uint64(s * BITS)) & np.uint64((1 << BITS) - 1)).astype(np.int64)
+        word, place = divmod(s * BITS, WORD_BITS)
+        return ((codes[..., word] >> np.uint64(place)) & np.uint64((1 << BITS) - 1)).astype(np.int64)
 
     def count(self, row_id: int) -> int:
         """How many rows have an id."""
         return int(np.searchsorted(self.ids, row_id, "right") - np.searchsorted(self.ids, row_id))
 
-    def search(self, code: np.uint64, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the k nearest codes, ties by the smaller id."""
         k = min(k, len(self.ids))
         seen = np.zeros(len(self.ids), dtype=bool)
-        own = [int(self._segment(code, s)) for s in range(SEGMENTS)]
+        own = [int(self._segment(code, s)) for s in range(self.segments)]
         for radius in range(BITS + 1):
-            for s in range(SEGMENTS):
+            for s in range(self.segments):
                 values = own[s] ^ _masks(radius)
                 low, high = self.starts[s][values], self.starts[s][values + 1]
                 hit = high > low
@@ -79,9 +80,9 @@ class SegmentIndex:
                     seen[self.order[s][a:b]] = True
             found = np.flatnonzero(seen)
             if len(found) >= k:
-                distances = np.bitwise_count(self.codes[found] ^ code).astype(np.int64)
+                distances = np.bitwise_count(self.codes[found] ^ code).sum(axis=1, dtype=np.int64)
                 best = np.argsort(distances, kind="stable")[:k]
-                if distances[best[-1]] < SEGMENTS * (radius + 1):
+                if distances[best[-1]] < self.segments * (radius + 1):
                     return self.ids[found[best]], distances[best]
         raise AssertionError("every code lies within the last radius")
 
@@ -89,7 +90,7 @@ class SegmentIndex:
 def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The k rows nearest to each query by Hamming distance, ties by the smaller id.
 
-    Both tables have (id bigint, code bigint).  Rows or queries with a null code are left out.
+    Both tables have (id bigint, code array<bigint>), with codes of one length.  Rows or queries with a null code are left out.
     A query's own id is no neighbour of it; repeated rows count each.  Fewer rows than k give
     them all.  Returns query_id, rank (from 1), id and distance.
     """
@@ -104,8 +105,8 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(shard) and len(block):
-            index = SegmentIndex(shard["code"].to_numpy(), shard["id"].to_numpy())
-            for query, code in zip(block["id"], block["code"].to_numpy().view(np.uint64), strict=True):
+            index = SegmentIndex(np.stack(shard["code"]), shard["id"].to_numpy())
+            for query, code in zip(block["id"], np.stack(block["code"]).view(np.uint64), strict=True):
                 ids, distances = index.search(code, k + index.count(query))
                 other = ids != query
                 out.append(pd.DataFrame({"query_id": query, "id": ids[other], "distance": distances[other]}))

@@ -49,7 +49,8 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 embeddings whose sign codes are nearest to those of every hundredth embedding."""
     vectors = read_table(spark, folder, "embeddings")
-    codes = vectors.select(F.col("vec_id").alias("id"), hamming.sign_code(F.col("embedding")).alias("code"))
+    longest = vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
+    codes = vectors.select(F.col("vec_id").alias("id"), hamming.sign_code(F.col("embedding"), longest).alias("code"))
     return hamming.nearest_codes(codes, codes.where("id % 100 = 0"), k=10)
 
 
