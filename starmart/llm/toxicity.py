@@ -13,7 +13,7 @@ weigh more.  Logistic regression on the evidence of both kinds gives the score.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,6 @@ STEM = 5
 #: Terms shorter than this have too many innocent neighbours to allow an edit.
 FUZZY_LENGTH = 5
 WINDOW = 80
-MAX_TERMS = 5000
 _OPENING = "\"“„«‹‘"
 _CLOSING = "\"”“»›’"
 _QUOTATION = re.compile(f"[{_OPENING}]|^>", re.MULTILINE)
@@ -123,17 +122,27 @@ class FuzzyLexicon:
         return 0.0 if hit < 1 and word in self.innocent else hit
 
 
-def _quoted(text: str, start: int, end: int) -> bool:
-    """Whether the window around a hit opens a quotation before it and closes it after it."""
-    before, after = text[max(0, start - WINDOW):start], text[end:end + WINDOW]
-    line = text.rfind("\n", 0, start) + 1
-    if text[line:line + 1] == ">":
-        return True
-    for opening, closing in zip(_OPENING, _CLOSING, strict=True):
-        opened = before.count('"') % 2 if opening == '"' else before.rfind(opening) > before.rfind(closing)
-        if opened and closing in after:
+def _quotations(text: str) -> Callable[[int, int], bool]:
+    """A test whether a hit from ``start`` to ``end`` is quoted; hits must be asked for in order.
+
+    A hit is quoted on a quoted line, or if the window around it opens a quotation before it
+    and closes it after it.
+    """
+    line = seen = 0
+
+    def quoted(start: int, end: int) -> bool:
+        nonlocal line, seen
+        line, seen = max(line, text.rfind("\n", seen, start) + 1), start  # text before the last hit isn't read again
+        if text.startswith(">", line):
             return True
-    return False
+        before, after = text[max(0, start - WINDOW):start], text[end:end + WINDOW]
+        for opening, closing in zip(_OPENING, _CLOSING, strict=True):
+            opened = before.count('"') % 2 if opening == '"' else before.rfind(opening) > before.rfind(closing)
+            if opened and closing in after:
+                return True
+        return False
+
+    return quoted
 
 
 def evidence(text: str, lexicon: FuzzyLexicon) -> tuple[float, float]:
@@ -142,12 +151,12 @@ def evidence(text: str, lexicon: FuzzyLexicon) -> tuple[float, float]:
     hits = {word for word in set(WORD.findall(lower)) if lexicon.match(word)}
     direct = quoted = 0.0
     if hits:
-        last = -WINDOW
+        last, is_quoted = -WINDOW, _quotations(lower)
         for found in WORD.finditer(lower):
             if found[0] in hits:
                 weight = lexicon.match(found[0]) * (1.5 if found.start() - last < WINDOW else 1.0)
                 last = found.end()
-                if _quoted(lower, found.start(), found.end()):
+                if is_quoted(found.start(), found.end()):
                     quoted += weight
                 else:
                     direct += weight
@@ -196,7 +205,8 @@ def _unquoted(text: str) -> str:
     """A text without the words that it quotes."""
     if not _QUOTATION.search(text):
         return text
-    return WORD.sub(lambda word: "" if _quoted(text, word.start(), word.end()) else word[0], text)
+    quoted = _quotations(text)
+    return WORD.sub(lambda word: "" if quoted(word.start(), word.end()) else word[0], text)
 
 
 def _distinct_texts(sample: DataFrame) -> DataFrame:
@@ -228,7 +238,7 @@ def _mine_terms(texts: DataFrame) -> list[str]:
     sizes = {row["label"]: row["count"] for row in texts.groupBy("label").count().collect()}
     ratio = (F.col("toxic") / max(sizes.get(1, 0), 1)) / ((F.coalesce("other", F.lit(0)) + 0.5) / (sizes.get(0, 0) + 1))
     terms = (toxic.where("contexts >= 3 AND toxic >= 3 AND contexts >= 0.5 * toxic").join(other, "term", "left")
-             .where(ratio > 30).orderBy(F.desc("toxic"), "term").limit(MAX_TERMS))
+             .where(ratio > 30).orderBy("term"))
     return [row["term"] for row in terms.select("term").collect()]
 
 
@@ -254,7 +264,7 @@ def _innocent_words(texts: DataFrame, terms: list[str], stems: list[str]) -> lis
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, rows: int = 20_000) -> ToxicityModel:
-    """Learn a model from about ``rows`` labelled documents (labels.toxic), at most ``MAX_TERMS`` terms.
+    """Learn a model from about ``rows`` labelled documents (labels.toxic), which also bound the number of terms.
 
     Without toxic labels the lexicon is empty and every text gets the same low score.
     """

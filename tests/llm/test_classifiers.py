@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pytest
@@ -23,6 +24,13 @@ def edits(a, b):
     return rows[-1][-1]
 
 
+def test_long_lines_take_linear_time():
+    """Made-up text: one line of ten million characters with many insults and quotation marks."""
+    start = time.process_time()
+    assert evidence('you "idiot" said so, idiot ' * 370_000, FuzzyLexicon(["idiot"]))[1] > 0
+    assert time.process_time() - start < 20
+
+
 def test_automaton_accepts_one_edit():
     rng = random.Random(6)
     terms = ["abcab", "bbaca", "cabbage", "abc"]
