@@ -60,6 +60,11 @@ LABELLED_BLOCKS = (
     (("-", 3, 3, 0), ("-", 4, 3, 0), ("-", 29, 0, 1), ("-", 8, 0, 1), ("-", 47, 3, 1), ("-", 6, 0, 1), ("-", 71, 0, 1),
      ("-", 5, 5, 0), ("-", 4, 0, 0), ("-", 6, 6, 0), ("-", 5, 3, 0)),
     (("-", 2, 2, 0), ("-", 2, 0, 0), ("-", 2, 2, 0), ("-", 33, 0, 1), ("-", 18, 0, 1), ("-", 2, 2, 0), ("-", 4, 0, 0), ("-", 1, 1, 0)),
+    # short lines of the text stand between its paragraphs, teasers as long as they are stand between links
+    (("-", 2, 2, 0), ("-", 9, 0, 0), ("-", 3, 3, 0), ("-", 11, 0, 0), ("-", 2, 2, 0), ("-", 44, 0, 1), ("-", 3, 0, 1), ("-", 52, 1, 1),
+     ("-", 9, 0, 1), ("-", 61, 0, 1), ("-", 2, 0, 1), ("-", 37, 0, 1), ("-", 3, 3, 0), ("-", 10, 0, 0), ("-", 4, 4, 0)),
+    (("-", 1, 1, 0), ("-", 12, 0, 0), ("-", 2, 2, 0), ("-", 8, 0, 0), ("-", 1, 1, 0), ("-", 35, 0, 1), ("-", 4, 0, 1), ("-", 48, 2, 1),
+     ("-", 1, 0, 1), ("-", 66, 0, 1), ("-", 2, 2, 0), ("-", 7, 0, 0), ("-", 2, 2, 0), ("-", 12, 0, 0), ("-", 3, 3, 0)),
 )
 
 
@@ -99,12 +104,16 @@ def block_tree(depth: int = 5) -> tuple | int:
 def _place(tag: str, attributes: str, main: bool, side: bool) -> tuple[bool, bool]:
     """Whether the inside of a container is main text and beside the main text."""
     names: set[str] = set()
+    leading: set[str] = set()
     if "=" in attributes and tag != "body":
         for found in _ATTRIBUTE.finditer(attributes):
             if re.split(r"\W", found[1].lower())[-1] in _NAMING:
-                names.update(re.split(r"[^a-z]+", (found[2] or found[3] or found[4] or "").lower()))
+                value = (found[2] or found[3] or found[4] or "").lower()
+                names.update(re.split(r"[^a-z]+", value))
+                leading.update(re.split(r"[^a-z]+", name)[0] for name in value.split())
     if tag in MAIN_TAGS and not side:
-        return True, False
+        # readers' comments and teasers are articles, too; "has-comments" doesn't make a text one of them
+        return True, tag == "article" and bool(leading & SIDE_NAMES)
     beside = bool(names & SIDE_NAMES) or tag in SIDE_TAGS and not (tag == "header" and main)
     return main or bool(names & MAIN_NAMES) and not beside, side or beside
 

@@ -2,7 +2,7 @@ import time
 
 import pytest
 
-from starmart.llm.page_text import block_tree, extract_pages, main_text, text_blocks
+from starmart.llm.page_text import FEATURES, block_tree, extract_pages, main_text, text_blocks
 
 #: Made-up pages.
 ARTICLE = (
@@ -55,3 +55,26 @@ def test_broken_tags_take_linear_time(part):
     text_blocks(part * 50_000)
     text_blocks(part * 50_001 + '"')
     assert time.process_time() - start < 5
+
+
+def test_neighbours_tell_short_lines_from_teasers():
+    """Two lines of equal length on a made-up page without marked parts: one between links, one between paragraphs."""
+    text = "<p>" + "This is one of the long paragraphs of the text, with no link in it at all. " * 2 + "</p>"
+    link = "<p><a href=1>More of this</a></p>"
+    page = f"{link}<p>Five words about another story</p>{link}{link}{text}<p>A short line of text</p>{text}{link}"
+    kept = main_text(page, block_tree()).split("\n")
+    assert "A short line of text" in kept and len(kept) == 3
+    alone = ("links", "main", "side", "words")
+    assert any(FEATURES[feature] not in alone for feature in used(block_tree()))
+
+
+def used(node):
+    return {node[0]} | used(node[2]) | used(node[3]) if isinstance(node, tuple) else set()
+
+
+def test_comments_and_related_stories_in_article_tags():
+    """A made-up page whose comments and teasers are articles of their own."""
+    page = ("<article class='post has-comments'><p>The text of the page is in this paragraph.</p>"
+            "<article class='comment'><p>I am a reader and I have a long opinion on this text.</p></article></article>"
+            "<article class='related-story'><p>Another story that you may like to read on this site.</p></article>")
+    assert main_text(page, block_tree()) == "The text of the page is in this paragraph."
