@@ -9,6 +9,7 @@ the session's checkpoint folder and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +27,8 @@ from starmart.plans import quality as Q
 from starmart.plans import reports as R
 from starmart.plans.calendar import calendar
 from starmart.plans.mart import LoadFailed, Mart, default_stamp
-from starmart.plans.partitioned import load_sales_monthly, read_monthly, shift_sales
+from starmart.plans.partitioned import (
+    SALE_VALUES, TOTAL_VALUES, correction, merge_into, month_of, shift_sales, shifted, store_changes)
 from starmart.plans.salvage import salvage_sales
 from starmart.session import Workspace
 from starmart.sources.feeds import ORDER, batch_order, read_table, split_last, with_order
@@ -301,7 +303,6 @@ DEFAULT_CUT = dt.datetime(2020, 1, 1)
 # Stamps of the two passes of a replay, a day apart so that the result shows which pass wrote a row.
 FIRST_TS = dt.datetime(2022, 1, 1)
 REPLAY_TS = dt.datetime(2022, 1, 2)
-SALE_VALUES = ["date_id", "stores_id", "items_id", "unit_sales", "onpromotion"]
 SALE_COLUMNS = ["src_id", *SALE_VALUES]
 
 
@@ -337,9 +338,8 @@ def upsert_with_audit(spark: SparkSession, base: str, cut: dt.datetime = DEFAULT
         batch_order(run_ts).alias(ORDER), "date_id", "store_nbr", "stores_id", "transactions",
         *L.Stamp(run_ts, job_id).columns(),
     )
-    applied = MG.apply_versions(m.table("fact_transactions"), changes, "transactions_id",
-                                ["date_id", "store_nbr"], ["stores_id", "transactions"])
-    m.write("fact_transactions", applied.merged)
+    store_changes(m.tables["fact_transactions"],
+                  merge_into(m.tables["fact_transactions"], changes, ["date_id", "store_nbr"], TOTAL_VALUES))
     return m.table("fact_transactions")
 
 
@@ -399,8 +399,7 @@ def correction_replay(spark: SparkSession, base: str, run_ts1=None, run_ts2=REPL
         (F.col("unit_sales") + 1).cast("decimal(15,5)").alias("unit_sales"), "onpromotion",
         *L.Stamp(run_ts2, job_id).columns(),
     )
-    applied = MG.apply_versions(fact, batch, "events_id", ["src_id"], SALE_VALUES)
-    m.write("fact_events", applied.merged)
+    store_changes(m.tables["fact_events"], merge_into(m.tables["fact_events"], batch, ["src_id"], SALE_VALUES))
     return m.table("fact_events")
 
 
@@ -418,8 +417,9 @@ def transactions_correction_replay(spark: SparkSession, base: str, run_ts1=None,
         (F.col("transactions") + 1).cast("decimal(15,2)").alias("transactions"),
         time_literal(run_ts2).alias("received_at"),
     )
-    applied, _ = L.load_transactions(fact, staged, m.table("dim_stores"), L.Stamp(run_ts2, job_id))
-    m.write("fact_transactions", applied.merged)
+    vs = L.transaction_versions(staged, m.table("dim_stores"), L.Stamp(run_ts2, job_id))
+    store_changes(m.tables["fact_transactions"],
+                  merge_into(m.tables["fact_transactions"], vs.versions, ["date_id", "store_nbr"], TOTAL_VALUES))
     return m.table("fact_transactions")
 
 
@@ -434,50 +434,48 @@ def late_store_repair(spark: SparkSession, base: str, run_ts1=None, run_ts2=REPL
     return m.table("fact_transactions")
 
 
-def _failing_default() -> F.Column:
-    return F.col("delivery_id") % 10 == 3
+def failed_load_retry(spark: SparkSession, base: str, failing: Iterable[int] | None = None, run_ts=None) -> DataFrame:
+    """Transactions load in which the first attempt of some deliveries fails after staging.
 
-
-def failed_load_retry(spark: SparkSession, base: str, failing: F.Column | None = None, run_ts=None) -> DataFrame:
-    """Transactions load whose first attempt fails after staging; the retry loads the kept stage."""
+    ``failing`` holds their ids (default: those that end in 3).  The retry loads the kept stage.
+    """
     m = Mart(Workspace(spark))
     m.run("stores", _feed(spark, base, "store_feed"), default_stamp("stores", run_ts))
     tx = _feed(spark, base, "transaction_feed")
-    cond = failing if failing is not None else _failing_default()
+    chosen = F.col("delivery_id") % 10 == 3 if failing is None else F.col("delivery_id").isin(list(failing))
+    fails = tx.where(chosen).select("delivery_id").distinct()
     stamp = default_stamp("transactions", run_ts)
     m.stage_step("transactions", tx)
-    if not tx.where(cond).isEmpty():
+    if not fails.isEmpty():
         try:
-            m.target_step("transactions", stamp, fail="injected failure of a staged delivery")
+            m.target_step("transactions", stamp, fail="injected failure of a staged delivery", failing=fails)
         except LoadFailed:
             pass
     m.target_step("transactions", stamp)
     return m.table("fact_transactions")
 
 
-def stage_append_truncate(spark: SparkSession, base: str, failing: F.Column | None = None) -> DataFrame:
-    """The transactions stage after every delivery was staged and loaded; failed loads keep their rows."""
+def stage_append_truncate(spark: SparkSession, base: str, failing: Iterable[int] = ()) -> DataFrame:
+    """The transactions stage after every delivery was staged and loaded; loads of the ``failing`` ids keep their rows.
+
+    The next load that succeeds takes the rows of failed ones along, so only those after the
+    last success are left.
+    """
     m = Mart(Workspace(spark))
-    tx = _feed(spark, base, "transaction_feed")
+    tx = _feed(spark, base, "transaction_feed").withColumn("_o", F.struct("received_at", "delivery_id"))
     stamp = default_stamp("transactions")
-    if failing is None:
-        m.run("transactions", tx, stamp)
-    else:
-        ordered = tx.withColumn("_o", F.struct("received_at", "delivery_id"))
-        last_ok = ordered.where(~failing).agg(F.max("_o").alias("m")).first()["m"]
-        after = lambda ok: F.col("_o") > F.struct(
-            time_literal(ok["received_at"]).alias("received_at"), F.lit(ok["delivery_id"]).alias("delivery_id"))
-        tail = after(last_ok) if last_ok is not None else F.lit(True)
-        head_rows = ordered.where(~tail).drop("_o")
-        tail_rows = ordered.where(tail).drop("_o")
-        if last_ok is not None:
-            m.run("transactions", head_rows, stamp)
-        m.stage_step("transactions", tail_rows)
-        if not tail_rows.isEmpty():
-            try:
-                m.target_step("transactions", stamp, fail="injected failure of the last deliveries")
-            except LoadFailed:
-                pass
+    last = tx.where(~F.col("delivery_id").isin(list(failing))).agg(F.max("_o").alias("m")).first()["m"]
+    after = F.lit(True) if last is None else F.col("_o") > F.struct(
+        time_literal(last["received_at"]).alias("received_at"), F.lit(last["delivery_id"]).alias("delivery_id"))
+    if last is not None:
+        m.run("transactions", tx.where(~after).drop("_o"), stamp)
+    left = tx.where(after).drop("_o")
+    if not left.isEmpty():
+        m.stage_step("transactions", left)
+        try:
+            m.target_step("transactions", stamp, fail="injected failure of the last deliveries")
+        except LoadFailed:
+            pass
     return m.staged("transactions").drop("received_at")
 
 
@@ -556,34 +554,34 @@ def store_files_to_mart(spark: SparkSession, base: str, run_ts=None, job_id=None
 # ------------------------------------------------------- monthly sales fact
 
 
-def _load_by_month(spark: SparkSession, base: str, stamp: L.Stamp) -> str:
-    """Load the sales fact by month, in batches of four years of arrivals; returns its folder."""
-    path = Workspace(spark).path("mart", "fact_events_by_month")
-    stores, items = _stores(spark, base), _items(spark, base)
-    sales = C.clean_unit_sales(_feed(spark, base, "unit_sale_feed")).rows.withColumn(
-        "_batch", F.floor((F.year("received_at") - 2011) / 4))
+def _load_by_month(spark: SparkSession, base: str, stamp: L.Stamp) -> Mart:
+    """Load the sales fact in batches of four years of arrivals."""
+    m = Mart(Workspace(spark))
+    m.run("stores", _feed(spark, base, "store_feed"), default_stamp("stores", stamp.run_ts))
+    m.run("items", _feed(spark, base, "item_feed"), default_stamp("items", stamp.run_ts))
+    sales = _feed(spark, base, "unit_sale_feed").withColumn("_batch", F.floor((F.year("received_at") - 2011) / 4))
     for batch in sorted(r["_batch"] for r in sales.select("_batch").distinct().collect()):
-        load_sales_monthly(spark, path, sales.where(F.col("_batch") == batch).drop("_batch"), stores, items, stamp)
-    return path
+        m.run("unit_sales", sales.where(F.col("_batch") == batch).drop("_batch"), stamp)
+    return m
 
 
 def monthly_partitioned_fact_events(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
     """The sales fact stored by month, loaded in batches of deliveries by arrival period."""
-    path = _load_by_month(spark, base, default_stamp("unit_sales", run_ts, job_id))
-    return read_monthly(spark, path).select("month", *L.columns_of(L.FACT_EVENTS))
+    m = _load_by_month(spark, base, default_stamp("unit_sales", run_ts, job_id))
+    return m.table("fact_events").select(month_of().alias("month"), "*")
+
+
+def _january_correction(m: Mart) -> F.Column:
+    """Every sale of the earliest month, which a correction leaves empty, and January sales whose id ends in 7."""
+    first = m.table("fact_events").agg(F.min(month_of()).alias("m")).first()["m"]
+    return (month_of() == F.lit(first)) | ((month_of() % 100 == 1) & (F.abs("src_id") % 10 == 7))
 
 
 def load_fact_events_partitioned_replay(spark: SparkSession, base: str, run_ts1=None, run_ts2=None,
                                         job_id: str = "1.0.0.0.DTM_EVENTS") -> DataFrame:
-    """Move sales of the monthly fact by 31 days and list the months rewritten.
-
-    The correction holds every sale of the earliest month, which is left
-    empty, and the January sales whose id ends in 7.
-    """
-    path = _load_by_month(spark, base, L.Stamp(run_ts1 or FIRST_TS, job_id))
-    first = read_monthly(spark, path).agg(F.min("month").alias("m")).first()["m"]
-    chosen = (F.col("month") == F.lit(first)) | ((F.col("month") % 100 == 1) & (F.abs("src_id") % 10 == 7))
-    return shift_sales(spark, path, chosen, 31, L.Stamp(run_ts2 or REPLAY_TS, job_id))
+    """Move some sales of the monthly fact by 31 days and list the months rewritten."""
+    m = _load_by_month(spark, base, L.Stamp(run_ts1 or FIRST_TS, job_id))
+    return shift_sales(m.tables["fact_events"], _january_correction(m), 31, L.Stamp(run_ts2 or REPLAY_TS, job_id))
 
 
 def blocked_sales_salvage(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:

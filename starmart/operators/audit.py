@@ -1,17 +1,17 @@
 """Process log: append-only step events and a view that pairs starts with ends.
 
 Every step appends a 'start' event and later an 'end' event with a status
-and, on failure, the error text.  Events are never updated in place; the
-view gives each start the first end event that follows it for the same job id,
-job name and delivery, so one end closes every attempt still open, and a step
-is open while no end follows it.
+and, on failure, the error text.  Events are never updated in place.  An end closes every
+step of its job id and name that is still open, also those of other deliveries whose process
+died: it appends one event for each, which names the start that it ``closes``.  Pairing
+starts with ends is then a join on the number of the start.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import time_literal
@@ -19,8 +19,9 @@ from starmart.sources.tables import append_managed, read_or_empty
 
 EVENT_SCHEMA = (
     "log_id bigint, job_id string, job_name string, event string, event_ts timestamp_ntz, "
-    "status string, error string, delivery_id bigint"
+    "status string, error string, delivery_id bigint, closes bigint"
 )
+LEFT_OPEN = "the process ended before this step did"
 EVENTS_TABLE = "process_log_events"
 LOG_VIEW = "process_logs"
 LOG_COLUMNS = ["log_id", "job_id", "job_name", "t_start_timestamp", "t_end_timestamp", "status", "error"]
@@ -71,16 +72,29 @@ class ProcessLog:
 
     def end_steps(self, deliveries: DataFrame, job_id: str, job_name: str, status: Column | str = "succeeded",
                   error: Column | str | None = None) -> None:
-        """Close every open step of these deliveries; status and error may depend on the row."""
+        """Close every open step of this job id and name.
+
+        Steps of ``deliveries`` get ``status`` and ``error``, which may depend on the row.  Any others
+        were left behind by a process that died, and have failed.
+        """
         status, error = (c if isinstance(c, Column) else F.lit(c).cast("string") for c in (status, error))
-        self.append(_events(deliveries, job_id, job_name, "end", status, error))
+        events = self.events().where((F.col("job_id") == job_id) & (F.col("job_name") == job_name))
+        still_open = events.where("event = 'start'").join(
+            events.where("event = 'end'").select(F.col("closes").alias("log_id")), "log_id", "left_anti")
+        ended = deliveries.select(F.col("delivery_id").alias("_ended"), status.alias("_status"), error.alias("_error"))
+        own = F.col("_status").isNotNull()
+        rows = still_open.select("delivery_id", F.col("log_id").alias("closes")).join(
+            ended, F.col("delivery_id").eqNullSafe(F.col("_ended")), "left").select(
+            "delivery_id", "closes", F.when(own, F.col("_status")).otherwise("failed").alias("_status"),
+            F.when(own, F.col("_error")).otherwise(LEFT_OPEN).alias("_error"))
+        self.append(_events(rows, job_id, job_name, "end", F.col("_status"), F.col("_error"), F.col("closes")))
 
     def start(self, job_id: str, job_name: str) -> None:
         """Open a step that belongs to no delivery."""
         self.start_steps(self._no_delivery(), job_id, job_name)
 
     def end(self, job_id: str, job_name: str, status: str = "succeeded", error: str | None = None) -> None:
-        """Close every open step of this job id and name that belongs to no delivery."""
+        """Close every open step of this job id and name; those that belong to no delivery get the status."""
         self.end_steps(self._no_delivery(), job_id, job_name, status, error)
 
     def _no_delivery(self) -> DataFrame:
@@ -94,42 +108,30 @@ class ProcessLog:
         return pair_steps(self.events())
 
 
-def _events(deliveries: DataFrame, job_id: str, job_name: str, event: str, status: Column, error: Column) -> DataFrame:
+def _events(deliveries: DataFrame, job_id: str, job_name: str, event: str, status: Column, error: Column,
+            closes: Column | None = None) -> DataFrame:
     return deliveries.select(
         F.lit(job_id).alias("job_id"), F.lit(job_name).alias("job_name"), F.lit(event).alias("event"),
         time_literal(now()).alias("event_ts"), status.alias("status"), error.alias("error"), "delivery_id",
+        (F.lit(None).cast("bigint") if closes is None else closes).alias("closes"),
     )
 
 
 def pair_steps(events: DataFrame) -> DataFrame:
-    """Pair each start event with the first end event after it (same job and delivery)."""
-    w = Window.partitionBy("job_id", "job_name", "delivery_id").orderBy(F.col("log_id").desc()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    is_end = F.col("event") == "end"
-    closing = F.last(F.when(is_end, F.struct("event_ts", "status", "error")), ignorenulls=True).over(w)
-    paired = events.select("*", closing.alias("_end"))
-    return paired.where(F.col("event") == "start").select(
-        "log_id", "job_id", "job_name",
-        F.col("event_ts").alias("t_start_timestamp"),
-        F.col("_end.event_ts").alias("t_end_timestamp"),
-        F.col("_end.status").alias("status"),
-        F.col("_end.error").alias("error"),
-        "delivery_id",
-    )
+    """Each start event with the end event that closes it."""
+    ends = events.where("event = 'end'").select(
+        F.col("closes").alias("log_id"), F.col("event_ts").alias("t_end_timestamp"), F.col("status").alias("_status"),
+        F.col("error").alias("_error"))
+    return events.where("event = 'start'").join(ends, "log_id", "left").select(
+        "log_id", "job_id", "job_name", F.col("event_ts").alias("t_start_timestamp"), "t_end_timestamp",
+        F.col("_status").alias("status"), F.col("_error").alias("error"), "delivery_id")
 
 
 def log_view_sql(events_table: str) -> str:
     """SQL of the log view over the events table."""
     return f"""
-    SELECT log_id, job_id, job_name, event_ts AS t_start_timestamp,
-           closing.event_ts AS t_end_timestamp, closing.status AS status, closing.error AS error,
-           delivery_id
-    FROM (
-      SELECT *, last(CASE WHEN event = 'end' THEN named_struct('event_ts', event_ts, 'status', status,
-                                                              'error', error) END, true)
-               OVER (PARTITION BY job_id, job_name, delivery_id ORDER BY log_id DESC
-                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS closing
-      FROM {events_table}
-    ) WHERE event = 'start'
+    SELECT s.log_id, s.job_id, s.job_name, s.event_ts AS t_start_timestamp, e.event_ts AS t_end_timestamp,
+           e.status, e.error, s.delivery_id
+    FROM {events_table} s LEFT JOIN {events_table} e ON e.closes = s.log_id AND e.event = 'end'
+    WHERE s.event = 'start'
     """

@@ -88,6 +88,7 @@ class Applied:
     changes: DataFrame   # action ('insert'/'update') plus the written rows
     row_actions: DataFrame | None = None  # per staged version: delivery_id, keys, action incl. 'unchanged'
     known_from: DataFrame | None = None   # keys, _known_from: order of the delivery that inserted the key
+    replaced: DataFrame | None = None     # keys and values of the updated rows before the update
 
 
 def apply_versions(
@@ -135,7 +136,7 @@ def apply_versions(
             "_later_stamp", F.when(~F.col("_first_row").eqNullSafe(F.col("_old")), F.col("_first_stamp")))))
     touched = F.col("_stamp").isNotNull()
     carried = joined.select(
-        touched.alias("_touched"), *[F.col(c).cast("bigint").alias(c) for c in ids], *keys,
+        touched.alias("_touched"), "_old", *[F.col(c).cast("bigint").alias(c) for c in ids], *keys,
         *[F.when(touched, F.col("_final")[c]).otherwise(F.col(c)).alias(c) for c in values],
         *[F.when(touched, F.col("_stamp")[c]).otherwise(F.col(c)).alias(c) for c in STAMP_COLUMNS],
     )
@@ -155,14 +156,16 @@ def apply_versions(
         new = materialize(new)
 
     inserts = new.select(F.lit("insert").alias("action"), *out_cols)
+    replaced = None
     if empty:
         merged, changes = new.select(*out_cols), inserts
     else:
+        replaced = carried.where("_touched").select(*keys, "_old.*")
         merged = carried.select(*out_cols).unionByName(new.select(*out_cols))
         changes = carried.where("_touched").select(F.lit("update").alias("action"), *out_cols).unionByName(inserts)
     known_from = new.select(*keys, F.col("_first_ord").alias("_known_from"))
     row_actions = _actions(offers, target, keys, row) if "delivery_id" in versions.columns else None
-    return Applied(merged, changes, row_actions, known_from)
+    return Applied(merged, changes, row_actions, known_from, replaced)
 
 
 def _actions(offers: DataFrame, target: DataFrame, keys: list[str], row: Column) -> DataFrame:

@@ -154,23 +154,24 @@ def transaction_versions(staged: DataFrame, stores: DataFrame, stamp: Stamp, as_
     """Per delivery, the sum of each (date, store) pair, keyed by date_id and store_nbr.
 
     Repeated rows count each time; an all-NULL group sums to NULL; a NULL
-    store number is a pair of its own.  Sums never conflict.  A sum of more
-    than 13 digits doesn't fit the fact: the pair gets NULL, and ``conflicts``
-    has a reject row with the sum.
+    store number is a pair of its own.  A sum of more than 13 digits doesn't fit
+    the fact and blocks its delivery: ``conflicts`` has a row for each, which is
+    a reject row, too.
     """
     rows = with_order_if_missing(staged)
-    sums = materialize(rows.groupBy(ORDER, "delivery_id", "date", "store_nbr").agg(F.sum("transactions").alias("_sum"))
+    sums = materialize(rows.groupBy(ORDER, "delivery_id", "date", "store_nbr")
+                       .agg(F.sum("transactions").alias("_sum"), F.count(F.lit(1)).alias("row_count"))
                        .withColumn("transactions", F.col("_sum").try_cast("decimal(15,2)")))
-    keyed = lookup_dim(sums, stores, "store_nbr", "stores_id", as_of)
+    too_large = sums.where("_sum IS NOT NULL AND transactions IS NULL")
+    keyed = lookup_dim(sums.join(too_large.select(ORDER).distinct(), ORDER, "left_anti"), stores, "store_nbr", "stores_id", as_of)
     out = keyed.select(
         ORDER, "delivery_id", date_key("date").alias("date_id"), "store_nbr", "stores_id", "transactions",
         *stamp.columns(),
     )
-    too_large = sums.where("_sum IS NOT NULL AND transactions IS NULL").select(
-        F.lit("transactions.csv").alias("feed"), "delivery_id", F.lit(None).cast("int").alias("row_no"),
-        F.lit("transactions").alias("column_name"), F.col("_sum").cast("string").alias("value"),
-        F.lit("out_of_range").alias("reason"))
-    return Versions(out, too_large)
+    return Versions(out, too_large.select(
+        F.lit("transactions.csv").alias("feed"), "delivery_id", "store_nbr", F.lit(1).cast("bigint").alias("versions"), "row_count",
+        F.lit(None).cast("int").alias("row_no"), F.lit("transactions").alias("column_name"),
+        F.col("_sum").cast("string").alias("value"), F.lit("out_of_range").alias("reason")))
 
 
 def with_order_if_missing(df: DataFrame) -> DataFrame:
@@ -178,14 +179,14 @@ def with_order_if_missing(df: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------ loads
-def load_items(target: DataFrame, staged: DataFrame, stamp: Stamp) -> tuple[Applied, Versions]:
+def load_items(target: DataFrame, staged: DataFrame, stamp: Stamp, base: int | None = None) -> tuple[Applied, Versions]:
     vs = item_versions(staged, stamp)
-    return apply_versions(target, vs.versions, "items_id", ["item_nbr"], ["family", "class", "perishable"]), vs
+    return apply_versions(target, vs.versions, "items_id", ["item_nbr"], ["family", "class", "perishable"], base=base), vs
 
 
-def load_stores(target: DataFrame, staged: DataFrame, stamp: Stamp) -> tuple[Applied, Versions]:
+def load_stores(target: DataFrame, staged: DataFrame, stamp: Stamp, base: int | None = None) -> tuple[Applied, Versions]:
     vs = store_versions(staged, stamp)
-    return apply_versions(target, vs.versions, "stores_id", ["store_nbr"], ["city", "state", "type", "cluster"]), vs
+    return apply_versions(target, vs.versions, "stores_id", ["store_nbr"], ["city", "state", "type", "cluster"], base=base), vs
 
 
 def load_transactions(target: DataFrame, staged: DataFrame, stores: DataFrame, stamp: Stamp,

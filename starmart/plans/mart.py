@@ -6,8 +6,9 @@ A feed job takes raw delivered rows of one feed and
    stage table and the rejects to the quarantine table;
 2. *target step* -- applies every delivery waiting in the stage to the mart
    table in delivery order (see :mod:`starmart.plans.loads`), writes the
-   merged table, lists conflicting versions in the conflict quarantine and
-   empties the stage but for the deliveries that those versions block.
+   months of a fact in which rows changed (or the whole dimension), lists
+   conflicting versions in the conflict quarantine and empties the stage but
+   for the deliveries that those versions block.
 
 Each step logs a start for every delivery before its work begins, and an end
 after it.  If the target step raises, the stage is kept, the steps are logged
@@ -30,9 +31,11 @@ from starmart.operators.materialize import materialize
 from starmart.operators.merge import Applied
 from starmart.plans import clean as C
 from starmart.plans import loads as L
+from starmart.plans.partitioned import SALE_VALUES, TOTAL_VALUES, merge_into, month_of, store_changes
 from starmart.session import Workspace
 from starmart.sources.feeds import deliveries
-from starmart.sources.tables import append_managed, read_or_empty, replace_table, table_exists, truncate
+from starmart.sources.tables import append_managed, read_or_empty, table_exists, truncate
+from starmart.sources.versions import VersionedTable
 
 
 class LoadFailed(RuntimeError):
@@ -62,6 +65,8 @@ FEEDS = {
                            ["src_id"], C.clean_unit_sales),
 }
 MART_ORDER = ["holidays", "items", "stores", "transactions", "unit_sales"]
+SURROGATES = {"dim_items": "items_id", "dim_stores": "stores_id", "fact_transactions": "transactions_id", "fact_events": "events_id"}
+BLOCKED = {"transactions": "a daily total has more than 13 digits"}  # other feeds: see target_step
 
 REJECTS_SCHEMA = ("feed string, delivery_id bigint, row_no int, column_name string, value string, "
                   "reason string")
@@ -85,16 +90,30 @@ class Mart:
         self.spark: SparkSession = ws.spark
         self.log = ProcessLog(self.spark, ws.meta)
         self._read: dict[str, DataFrame] = {}  # per feed, the deliveries of the last stage step
+        self.tables: dict[str, VersionedTable] = {}
+        for spec in FEEDS.values():
+            name = spec.mart_table
+            # a sale's id doesn't tell its month, a total's date does
+            self.tables[name] = VersionedTable(
+                self.spark, ws.path("mart", name), spec.mart_schema, SURROGATES.get(name),
+                part=month_of() if name.startswith("fact_") else None, key="src_id" if name == "fact_events" else None,
+                view=self.mart_name(name))
 
     def create_tables(self) -> None:
-        """Create every stage, mart and log table, or empty those that exist."""
+        """Create every stage, quarantine, mart and log table with its declared columns, or empty those that exist."""
         for spec in FEEDS.values():
             self._create(f"{self.ws.stage}.{spec.stage_table}", spec.stage_schema)
-            replace_table(self.spark.createDataFrame([], spec.mart_schema), self.mart_name(spec.mart_table),
-                          self.ws.path("mart", spec.mart_table))
+            self.tables[spec.mart_table].replace(self.spark.createDataFrame([], spec.mart_schema))
+        self._create(f"{self.ws.stage}.rejects", REJECTS_SCHEMA)
+        self._create(f"{self.ws.stage}.conflicts", CONFLICTS_SCHEMA)
         self._create(self.log.table, EVENT_SCHEMA)
 
     def _create(self, name: str, schema: str) -> None:
+        """An empty table; one that was declared with other columns is given up for a new one."""
+        declared = self.spark.createDataFrame([], schema).schema
+        if table_exists(self.spark, name) and [(f.name, f.dataType) for f in self.spark.table(name).schema] != [
+                (f.name, f.dataType) for f in declared]:
+            self.spark.sql(f"DROP TABLE {name}")
         truncate(self.spark, name)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet")
 
@@ -107,8 +126,7 @@ class Mart:
 
     def table(self, table: str) -> DataFrame:
         """A mart table, empty when not loaded yet."""
-        schema = next(s.mart_schema for s in FEEDS.values() if s.mart_table == table)
-        return read_or_empty(self.spark, self.mart_name(table), schema)
+        return self.tables[table].read()
 
     def staged(self, feed: str) -> DataFrame:
         return read_or_empty(self.spark, self.stage_name(feed), FEEDS[feed].stage_schema)
@@ -119,8 +137,9 @@ class Mart:
     def conflicts(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.ws.stage}.conflicts", CONFLICTS_SCHEMA)
 
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        replace_table(df, self.mart_name(table), self.ws.path("mart", table), partition_by)
+    def write(self, table: str, df: DataFrame) -> None:
+        """Make ``df`` the whole content of a mart table."""
+        self.tables[table].replace(df)
 
     # -- the two steps ----------------------------------------------------
     def stage_step(self, feed: str, raw: DataFrame, clean: Callable[[DataFrame], C.Cleaned] | None = None) -> DataFrame:
@@ -171,8 +190,13 @@ class Mart:
 
     def target_step(self, feed: str, stamp: L.Stamp, fail: str | None = None,
                     as_of: bool = False, dims: dict | None = None, summarize: bool = False,
-                    before_write: Callable[[Applied], None] | None = None) -> LoadResult:
-        """Apply the stage to the mart table; see the module doc for failure handling."""
+                    before_write: Callable[[Applied], None] | None = None, failing: DataFrame | None = None,
+                    batch: tuple[str, int] | None = None) -> LoadResult:
+        """Apply the stage to the mart table; see the module doc for failure handling.
+
+        ``fail`` makes the load of the ``failing`` deliveries (default: all) fail with this text.
+        ``batch`` is the stream and micro-batch to note in the table's new version.
+        """
         spec = FEEDS[feed]
         job, name = STEPS[feed][1]
         job = L.job_id_of(job)
@@ -180,12 +204,14 @@ class Mart:
         pending = deliveries(staged)
         if feed in self._read:  # also the deliveries whose rows were all rejected
             pending = pending.union(deliveries(self._read[feed])).distinct()
+        if failing is not None:
+            pending = pending.join(failing.select("delivery_id"), "delivery_id", "left_semi")
         pending = materialize(pending)
         self.log.start_steps(pending, job, name)
         try:
             if fail:
                 raise LoadFailed(fail)
-            applied, conflicts, overflow = self._apply(feed, staged, stamp, as_of, dims or {})
+            applied, conflicts, rejects = self._apply(feed, staged, stamp, as_of, dims or {})
             summary = None
             if summarize:
                 summary = materialize(applied.row_actions.groupBy("delivery_id").agg(
@@ -194,14 +220,15 @@ class Mart:
                 ))
             if before_write is not None:
                 before_write(applied)
-            self.write(spec.mart_table, applied.merged)
+            store_changes(self.tables[spec.mart_table], applied, batch)
             blocked = materialize(conflicts.select("delivery_id").distinct())
-            if overflow is not None:
-                append_managed(overflow, f"{self.ws.stage}.rejects")
             if blocked.isEmpty():
                 truncate(self.spark, self.stage_name(feed))
             else:
                 listed = self.conflicts().where(F.col("feed") == feed)
+                if rejects is not None:
+                    append_managed(rejects.join(listed, "delivery_id", "left_anti").select(*L.columns_of(REJECTS_SCHEMA)),
+                                   f"{self.ws.stage}.rejects")
                 append_managed(conflicts.join(listed, ["delivery_id", "natural_key"], "left_anti")
                                .select(*L.columns_of(CONFLICTS_SCHEMA)), f"{self.ws.stage}.conflicts")
                 self._keep_staged(feed, staged.join(blocked, "delivery_id", "left_semi"))
@@ -212,31 +239,30 @@ class Mart:
         ended = pending.join(blocked.withColumn("_blocked", F.lit(True)), "delivery_id", "left")
         is_blocked = F.col("_blocked").isNotNull()
         self.log.end_steps(ended, job, name, F.when(is_blocked, "failed").otherwise("succeeded"),
-                           F.when(is_blocked, "conflicting rows for one merge key"))
+                           F.when(is_blocked, BLOCKED.get(feed, "conflicting rows for one merge key")))
         return LoadResult(feed, applied, blocked, None, summary)
 
     def _apply(self, feed: str, staged: DataFrame, stamp: L.Stamp, as_of: bool, dims: dict):
-        """The applied versions, the conflicting keys and the totals that are too large for the fact."""
-        target = self.table(FEEDS[feed].mart_table)
+        """The applied versions, the keys that block their delivery, and rejects to list with them."""
+        table = self.tables[FEEDS[feed].mart_table]
+        none, rejects = self.spark.createDataFrame([], CONFLICTS_SCHEMA), None
+        if feed == "holidays":
+            return L.load_calendar(table.read(), staged, stamp), none, None
+        stores = dims.get("stores", self.table("dim_stores")) if feed in ("transactions", "unit_sales") else None
         if feed == "items":
-            applied, vs = L.load_items(target, staged, stamp)
+            applied, vs = L.load_items(table.read(), staged, stamp, table.version()["last_id"])
         elif feed == "stores":
-            applied, vs = L.load_stores(target, staged, stamp)
-        elif feed == "holidays":
-            return L.load_calendar(target, staged, stamp), self.spark.createDataFrame([], CONFLICTS_SCHEMA), None
+            applied, vs = L.load_stores(table.read(), staged, stamp, table.version()["last_id"])
         elif feed == "transactions":
-            stores = dims.get("stores", self.table("dim_stores"))
-            applied, vs = L.load_transactions(target, staged, stores, stamp, as_of)
-            return applied, self.spark.createDataFrame([], CONFLICTS_SCHEMA), vs.conflicts
+            vs = L.transaction_versions(staged, stores, stamp, as_of)
+            applied, rejects = merge_into(table, vs.versions, ["date_id", "store_nbr"], TOTAL_VALUES), vs.conflicts
         else:
-            stores = dims.get("stores", self.table("dim_stores"))
-            items = dims.get("items", self.table("dim_items"))
-            applied, vs = L.load_sales(target, staged, stores, items, stamp, as_of)
-        key = {"items": "item_nbr", "stores": "store_nbr", "unit_sales": "id"}[feed]
+            vs = L.sale_versions(staged, stores, dims.get("items", self.table("dim_items")), stamp, as_of)
+            applied = merge_into(table, vs.versions, ["src_id"], SALE_VALUES)
+        key = {"items": "item_nbr", "stores": "store_nbr", "transactions": "store_nbr", "unit_sales": "id"}[feed]
         conflicts = vs.conflicts.select(
-            F.lit(feed).alias("feed"), "delivery_id", F.col(key).alias("natural_key"), "versions", "row_count"
-        )
-        return applied, conflicts, None
+            F.lit(feed).alias("feed"), "delivery_id", F.col(key).alias("natural_key"), "versions", "row_count")
+        return applied, conflicts, rejects
 
     # -- whole feed jobs ----------------------------------------------------
     def run(self, feed: str, raw: DataFrame, stamp: L.Stamp, clean: Callable[[DataFrame], C.Cleaned] | None = None,

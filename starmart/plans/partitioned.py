@@ -1,92 +1,73 @@
-"""The sales fact stored by month, rewriting only the months a batch touches.
-
-A batch changes some sales; the months to rewrite are the months of their
-new dates and of the dates they had before (a corrected sale may move to
-another month).  Only those months are read, merged and overwritten
-(dynamic partition overwrite); a touched month left without rows is
-overwritten with an empty file set, so a moved sale leaves no copy behind.
-Months no batch touches are never rewritten.
+"""Facts stored by month, of which a load reads and rewrites only the months it touches.
+
+A batch may change rows in the months of its own dates, and in those where its keys were stored
+before (a corrected sale may move to another month).  Only these months are read and merged, and
+of them only those where a row really changed are written again.  All of them change at once (see
+:mod:`starmart.sources.versions`).
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
 from starmart.operators.materialize import materialize
-from starmart.operators.merge import apply_versions
+from starmart.operators.merge import Applied, apply_versions
 from starmart.plans import loads as L
 from starmart.sources.feeds import ORDER, batch_order
+from starmart.sources.versions import VersionedTable
 
 SALE_VALUES = ["date_id", "stores_id", "items_id", "unit_sales", "onpromotion"]
-FACT_COLUMNS = L.columns_of(L.FACT_EVENTS)
+TOTAL_VALUES = ["stores_id", "transactions"]
 
 
-def month_of(date_id: str = "date_id"):
+def month_of(date_id: str = "date_id") -> Column:
     return (F.col(date_id) / 100).cast("int")
 
 
-def read_monthly(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored fact with its month column, or None before the first write."""
-    try:
-        return spark.read.schema(f"{L.FACT_EVENTS}, month int").parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def load_sales_monthly(spark: SparkSession, path: str, staged: DataFrame, stores: DataFrame, items: DataFrame,
-                       stamp: L.Stamp) -> None:
-    """Apply staged sales deliveries to the month-partitioned fact at ``path``."""
-    apply_to_months(spark, path, L.sale_versions(staged, stores, items, stamp).versions)
-
-
-def apply_to_months(spark: SparkSession, path: str, versions: DataFrame) -> None:
-    """Apply sale versions (see :func:`starmart.operators.merge.apply_versions`) to the fact at ``path``."""
-    stored = read_monthly(spark, path)
-    if stored is None:
-        stored = spark.createDataFrame([], f"{L.FACT_EVENTS}, month int")
-    keys = versions.select("src_id").distinct()
-    # months that may change: where the batch's sales were and where they go
-    old_months = stored.join(keys, "src_id", "left_semi").select("month")
-    new_months = versions.select(month_of().alias("month"))
-    candidates = old_months.union(new_months).distinct()
-    # month lists are bounded by the calendar (a few hundred months), so they are broadcast
-    part = materialize(stored.join(F.broadcast(candidates), "month", "left_semi"))
-    base = stored.select(F.coalesce(F.max("events_id"), F.lit(0)).alias("m")).first()["m"]
-    applied = apply_versions(part.select(*FACT_COLUMNS), versions, "events_id", ["src_id"], SALE_VALUES,
-                             base=base)
-    changed = applied.changes.select("src_id", month_of().alias("month"))
-    moved_from = part.join(changed.select("src_id"), "src_id", "left_semi").select("month")
-    touched = materialize(changed.select("month").union(moved_from).distinct())
-    rows = applied.merged.withColumn("month", month_of()).join(F.broadcast(touched), "month", "left_semi")
-    # taken before the write: afterwards the old files still stand for a month that lost all its sales
-    emptied = [r["month"] for r in touched.join(rows.select("month").distinct(), "month", "left_anti").collect()]
-    (rows.select(*FACT_COLUMNS, "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
-    for month in emptied:
-        spark.createDataFrame([], L.FACT_EVENTS).write.mode("overwrite").parquet(f"{path}/month={month}")
-
-
-def shift_sales(spark: SparkSession, path: str, chosen: Column, days: int, stamp: L.Stamp) -> DataFrame:
-    """Move the ``chosen`` sales of the fact at ``path`` by ``days`` and report the months that change.
+def merge_into(table: VersionedTable, versions: DataFrame, keys: list[str], values: list[str]) -> Applied:
+    """Apply versions (see :func:`starmart.operators.merge.apply_versions`) to the parts of a table they can touch."""
+    stored = table.version()
+    target = table.read(table.parts_of(versions)) if stored["parts"] else table.read()
+    return apply_versions(target, versions, table.id_col, keys, values, base=stored["last_id"])
+
+
+def store_changes(table: VersionedTable, applied: Applied, batch: tuple[str, int] | None = None) -> list[int]:
+    """Write the parts in which a row changed, and return them."""
+    parts = applied.changes.select(table.part)
+    if applied.replaced is not None:
+        parts = parts.union(applied.replaced.select(table.part))
+    touched = [row[0] for row in parts.distinct().collect()]
+    if touched or batch or not table.version()["number"]:
+        table.replace(applied.merged.where(table.part.isin(touched)), touched, batch)
+    return touched
+
+
+def shift_sales(table: VersionedTable, chosen: Column, days: int, stamp: L.Stamp) -> DataFrame:
+    """Move the ``chosen`` sales of a fact by ``days`` and report the months that change.
 
     One row per month that loses or gains a sale: month, rows_before,
     moved_out, moved_in, rows_after.
     """
-    fact = read_monthly(spark, path)
-    day = F.date_add(F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"), days)
-    moved = materialize(fact.where(chosen).withColumn("old_month", F.col("month")).withColumn("date_id", date_key(day)))
-    before = materialize(fact.groupBy("month").agg(F.count(F.lit(1)).alias("rows_before")))
-    apply_to_months(spark, path, moved.select(
-        batch_order(stamp.run_ts).alias(ORDER), "src_id", *SALE_VALUES, *stamp.columns()))
-    after = read_monthly(spark, path).groupBy("month").agg(F.count(F.lit(1)).alias("rows_after"))
+    moved = materialize(shifted(table.read(), chosen, days))
+    per_month = lambda name: table.read().groupBy(month_of().alias("month")).agg(F.count(F.lit(1)).alias(name))
+    before = materialize(per_month("rows_before"))
+    store_changes(table, merge_into(table, correction(moved, stamp), ["src_id"], SALE_VALUES))
     crossing = moved.where(F.col("old_month") != month_of())
     left = crossing.groupBy(F.col("old_month").alias("month")).agg(F.count(F.lit(1)).alias("moved_out"))
     came = crossing.groupBy(month_of().alias("month")).agg(F.count(F.lit(1)).alias("moved_in"))
     counts = ["rows_before", "moved_out", "moved_in", "rows_after"]
-    return (left.join(came, "month", "full").join(before, "month", "left").join(after, "month", "left")
+    return (left.join(came, "month", "full").join(before, "month", "left").join(per_month("rows_after"), "month", "left")
             .select("month", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts]))
+
+
+def shifted(fact: DataFrame, chosen: Column, days: int) -> DataFrame:
+    """The chosen sales with a date ``days`` later, and the month they were in."""
+    day = F.date_add(F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"), days)
+    return fact.where(chosen).withColumn("old_month", month_of()).withColumn("date_id", date_key(day))
+
+
+def correction(sales: DataFrame, stamp: L.Stamp) -> DataFrame:
+    """Rows of the sales fact as one batch of new versions."""
+    return sales.select(batch_order(stamp.run_ts).alias(ORDER), "src_id", *SALE_VALUES, *stamp.columns())

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.materialize import materialize
-from starmart.operators.merge import apply_versions
 from starmart.plans import loads as L
 from starmart.plans.mart import Mart
-from starmart.plans.partitioned import SALE_VALUES
+from starmart.plans.partitioned import SALE_VALUES, merge_into, store_changes
 from starmart.sources.feeds import ORDER, batch_order, with_order
 from starmart.sources.tables import append_managed, truncate
 
@@ -36,9 +35,9 @@ def salvage_sales(mart: Mart, delivered: DataFrame, stamp: L.Stamp) -> DataFrame
     # one order for all: new sales are numbered by their id alone
     sales = rows.select(batch_order(stamp.run_ts).alias(ORDER), "id", "_row.*")
     keyed = L.key_sales(sales, mart.table("dim_stores"), mart.table("dim_items"))
-    applied = apply_versions(mart.table("fact_events"), keyed.select("*", *stamp.columns()), "events_id", ["src_id"],
-                             SALE_VALUES)
+    fact = mart.tables["fact_events"]
+    applied = merge_into(fact, keyed.select("*", *stamp.columns()), ["src_id"], SALE_VALUES)
     changes = materialize(applied.changes)
-    mart.write("fact_events", applied.merged)
+    store_changes(fact, applied)
     truncate(mart.spark, mart.stage_name("unit_sales"))
     return changes

@@ -1,10 +1,11 @@
-"""Stage, mart and log tables in the Spark catalog.
+"""Stage, log and report tables in the Spark catalog.
 
 Stage tables are managed Parquet tables: deliveries are appended and the
-table is truncated after a successful load.  Mart tables are replaced as a
-whole (or by partition) on each load: Spark refuses to overwrite a Parquet
-table it is reading, so every write goes to a fresh folder and the catalog
-table is then pointed at it with ``ALTER TABLE ... SET LOCATION``.
+table is truncated after a successful load.  Report tables are replaced as a
+whole: Spark refuses to overwrite a Parquet table it is reading, so every write
+goes to a fresh folder and the catalog table is then pointed at it with
+``ALTER TABLE ... SET LOCATION``.  For mart tables see
+:mod:`starmart.sources.versions`.
 """
 
 from __future__ import annotations
@@ -30,26 +31,25 @@ def truncate(spark: SparkSession, name: str) -> None:
 
 
 def read_or_empty(spark: SparkSession, name: str, schema: str) -> DataFrame:
-    """The table's rows, or an empty frame of ``schema`` if it does not exist."""
+    """The table's rows, or an empty frame of ``schema`` if it does not exist.
+
+    A session remembers the files of a table it has read.  Streams write in a session of their
+    own, so the files are listed anew.
+    """
     if table_exists(spark, name):
+        spark.catalog.refreshTable(name)
         return spark.table(name)
     return spark.createDataFrame([], schema)
 
 
-def replace_table(df: DataFrame, name: str, folder: str, partition_by: list[str] | None = None) -> None:
+def replace_table(df: DataFrame, name: str, folder: str) -> None:
     """Write ``df`` to a new sub-folder of ``folder`` and point table ``name`` at it."""
     spark = df.sparkSession
     location = f"{folder.rstrip('/')}/v-{uuid.uuid4().hex}"
-    writer = df.write.format("parquet").mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(location)
+    df.write.format("parquet").mode("errorifexists").save(location)
     if table_exists(spark, name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {name}")
     else:
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{part} LOCATION '{location}'")
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {name}")
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")

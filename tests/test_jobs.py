@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from starmart import jobs
 from starmart.functions import csv_fields
 from starmart.functions.dates import time_literal
-from starmart.plans import loads as L
-from starmart.plans.partitioned import load_sales_monthly, read_monthly
 from starmart.plans.reports import holiday_sales_lift, store_day_performance, unknown_keys
 from starmart.sources.feeds import split_last
 
@@ -32,27 +30,11 @@ def test_first_holiday_snapshot_inserts_the_calendar(spark, tmp_path):
 def test_stage_keeps_the_deliveries_whose_load_fails(spark, tmp_path):
     rows = [(dt.date(2012, 3, d), 1, str(d), d, dt.datetime(2012, 3, d)) for d in (1, 2, 3)]
     spark.createDataFrame(rows, TRANSACTIONS).write.parquet(f"{tmp_path}/transaction_feed.parquet")
-    left = jobs.stage_append_truncate(spark, str(tmp_path), failing=F.col("delivery_id") == 3)
+    left = jobs.stage_append_truncate(spark, str(tmp_path), failing=[3])
     assert [r["delivery_id"] for r in left.collect()] == [3]
     assert jobs.stage_append_truncate(spark, str(tmp_path)).count() == 0
 
 
-def test_sale_that_leaves_a_month_empty_is_found_once(spark, tmp_path):
-    def load(delivery, sales):
-        received = dt.datetime(2021, 1, delivery)
-        staged = spark.createDataFrame([(i, day, 1, 1, 2, None, delivery, received) for i, day in sales],
-                                       SALES.replace("decimal(15,5)", "int")).withColumn(
-                                           "unit_sales", F.col("unit_sales").cast("decimal(15,5)"))
-        stores = spark.createDataFrame([(1, 1)], "store_nbr bigint, stores_id bigint")
-        items = spark.createDataFrame([(1, 1)], "item_nbr bigint, items_id bigint")
-        load_sales_monthly(spark, f"{tmp_path}/fact", staged, stores, items, L.Stamp(received, "job"))
-        return sorted((r["src_id"], r["month"], r["events_id"]) for r in read_monthly(spark, f"{tmp_path}/fact").collect())
-
-    assert read_monthly(spark, f"{tmp_path}/fact") is None
-    assert load(1, [(5, dt.date(2020, 2, 3)), (6, dt.date(2020, 4, 1))]) == [(5, 202002, 1), (6, 202004, 2)]
-    assert load(2, [(5, dt.date(2020, 3, 3))]) == [(5, 202003, 1), (6, 202004, 2)]
-
-
 @pytest.mark.parametrize("line, fields", [
     ('1,"' + "long, " * 170_000 + '",2,0', 4),
     ("1," + '"' * 1001 + ",2,0", None),

@@ -68,11 +68,11 @@ def test_good_sales_of_blocked_deliveries_are_recovered_once(spark, feeds):
         ("update", 2, 2, 2), ("insert", 4, 4, 4), ("insert", 5, 6, 60)]
 
 
-def test_total_that_does_not_fit_is_quarantined(spark, feeds):
+def test_total_that_does_not_fit_blocks_its_delivery(spark, feeds):
     m = Mart(Workspace(spark))
     m.run("transactions", spark.read.parquet(f"{feeds}/transaction_feed.parquet"), default_stamp("transactions"))
     totals = {(r["date_id"], r["store_nbr"]): r["transactions"] for r in m.table("fact_transactions").collect()}
-    assert totals == {(20200105, 1): None, (20200105, 2): 5, (20200106, 2): 6}
+    assert totals == {(20200106, 2): 6}
     assert [(r["delivery_id"], r["reason"], r["value"]) for r in m.rejects().collect()] == [(1, "out_of_range", "19999999999998.00")]
 
 
