@@ -13,61 +13,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import UNKNOWN_KEY
+from starmart.operators.materialize import materialize
 
 
+# Keys of each table: its primary key, then other keys and what is checked of them.
+KEYS = {
+    "dim_date": {"date_id": ("pk_duplicate", "pk_null")},
+    "dim_items": {"items_id": ("pk_duplicate", "pk_null"), "item_nbr": ("nk_duplicate",)},
+    "dim_stores": {"stores_id": ("pk_duplicate", "pk_null"), "store_nbr": ("nk_duplicate",)},
+    "fact_transactions": {"transactions_id": ("pk_duplicate", "pk_null"), "date_id": ("fk_date",),
+                          "stores_id": ("fk_store", "unknown_store")},
+    "fact_events": {"events_id": ("pk_duplicate", "pk_null"), "date_id": ("fk_date",),
+                    "stores_id": ("fk_store", "unknown_store"), "items_id": ("fk_item", "unknown_item")},
+}
 
-def duplicate_rows(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose value of ``col`` occurs more than once (NULLs excluded)."""
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
 
+def constraint_report(*tables: DataFrame) -> DataFrame:
+    """Violations of every check in ``KEYS``; the tables come in its order.
 
-def null_rows(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.count(F.when(F.col(col).isNull(), 1)).cast("bigint").alias("violations"))
-
-
-def orphan_rows(fact: DataFrame, col: str, dim: DataFrame, dim_col: str, skip_unknown: bool) -> DataFrame:
-    """Fact rows whose key is not in the dimension (-1 left aside when asked)."""
-    rows = fact.where(F.col(col) != UNKNOWN_KEY) if skip_unknown else fact
-    d = dim.select(F.col(dim_col).alias("_k")).distinct()
-    missing = rows.join(d, rows[col] == d["_k"], "left_anti")
-    return missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
-
-
-def unknown_rows(fact: DataFrame, col: str) -> DataFrame:
-    return fact.agg(F.count(F.when(F.col(col) == UNKNOWN_KEY, 1)).cast("bigint").alias("violations"))
-
-
-def constraint_report(dim_date: DataFrame, dim_items: DataFrame, dim_stores: DataFrame,
-                      fact_transactions: DataFrame, fact_events: DataFrame) -> DataFrame:
-    """pk_duplicate, pk_null, nk_duplicate, fk_date, fk_store, fk_item, unknown_store and unknown_item."""
-    checks = [
-        ("dim_date", "pk_duplicate", duplicate_rows(dim_date, "date_id")),
-        ("dim_date", "pk_null", null_rows(dim_date, "date_id")),
-        ("dim_items", "pk_duplicate", duplicate_rows(dim_items, "items_id")),
-        ("dim_items", "pk_null", null_rows(dim_items, "items_id")),
-        ("dim_items", "nk_duplicate", duplicate_rows(dim_items, "item_nbr")),
-        ("dim_stores", "pk_duplicate", duplicate_rows(dim_stores, "stores_id")),
-        ("dim_stores", "pk_null", null_rows(dim_stores, "stores_id")),
-        ("dim_stores", "nk_duplicate", duplicate_rows(dim_stores, "store_nbr")),
-    ]
-    for name, fact, has_item in (("fact_transactions", fact_transactions, False), ("fact_events", fact_events, True)):
-        pk = "transactions_id" if name == "fact_transactions" else "events_id"
-        checks += [
-            (name, "pk_duplicate", duplicate_rows(fact, pk)),
-            (name, "pk_null", null_rows(fact, pk)),
-            (name, "fk_date", orphan_rows(fact, "date_id", dim_date, "date_id", False)),
-            (name, "fk_store", orphan_rows(fact, "stores_id", dim_stores, "stores_id", True)),
-            (name, "unknown_store", unknown_rows(fact, "stores_id")),
-        ]
-        if has_item:
-            checks += [
-                (name, "fk_item", orphan_rows(fact, "items_id", dim_items, "items_id", True)),
-                (name, "unknown_item", unknown_rows(fact, "items_id")),
-            ]
-    return reduce(DataFrame.unionByName, [
-        df.select(F.lit(t).alias("table_name"), F.lit(c).alias("check_name"), "violations") for t, c, df in checks
-    ])
+    Each table is read once: the values of all its keys are counted together, which combines
+    repeated values before the shuffle, and every check follows from these counts.  A foreign key
+    has the name of the primary key it refers to; -1 stands for an unknown store or item.
+    """
+    spark = tables[0].sparkSession
+    counts = materialize(reduce(DataFrame.unionByName, [
+        table.select(F.inline(F.array(*[
+            F.struct(F.lit(key).alias("key"), F.col(key).cast("bigint").alias("value")) for key in keys])))
+        .groupBy("key", "value").agg(F.count(F.lit(1)).alias("n")).withColumn("table_name", F.lit(name))
+        for (name, keys), table in zip(KEYS.items(), tables, strict=True)]))
+    primary = counts.where(F.col("table_name").startswith("dim_") & F.col("value").isNotNull()).select(
+        "key", "value", F.lit(True).alias("_known"))
+    value, rows = F.col("value"), lambda which: F.sum(F.when(which, F.col("n")).otherwise(0))
+    repeated, unknown = rows(value.isNotNull() & (F.col("n") > 1)), rows(value == UNKNOWN_KEY)
+    orphans = lambda which: rows(F.col("_known").isNull() & which)
+    found = counts.join(primary, ["key", "value"], "left").groupBy("table_name", "key").agg(F.map_from_arrays(
+        F.array(*map(F.lit, ("pk_duplicate", "nk_duplicate", "pk_null", "fk_date", "fk_store", "fk_item", "unknown_store", "unknown_item"))),
+        F.array(repeated, repeated, rows(value.isNull()), orphans(F.lit(True)), orphans(value != UNKNOWN_KEY),
+                orphans(value != UNKNOWN_KEY), unknown, unknown)).alias("violations"))
+    checks = spark.createDataFrame([(name, key, check) for name, keys in KEYS.items() for key, found in keys.items() for check in found],
+                                   "table_name string, key string, check_name string")
+    return checks.join(found, ["table_name", "key"], "left").select(
+        "table_name", "check_name", F.coalesce(F.col("violations")[F.col("check_name")], F.lit(0)).cast("bigint").alias("violations"))
 
 
 def column_profile(name: str, table: DataFrame) -> DataFrame:
