@@ -611,3 +611,50 @@ def holiday_sales_lift(spark: SparkSession, base: str) -> DataFrame:
                         ("unit_sales", "unit_sale_feed")):
         m.run(feed, _feed(spark, base, table), default_stamp(feed))
     return R.holiday_sales_lift(m.table("fact_events"), m.table("dim_date"), m.table("dim_items"))
+
+
+def month_close_restatement(spark: SparkSession, base: str, close_days: int = 10) -> DataFrame:
+    """How late, corrected and moved sales changed each month's figures after it was closed."""
+    sales = C.clean_unit_sales(_feed(spark, base, "unit_sale_feed")).rows
+    versions = L.sale_versions(sales, _stores(spark, base), _items(spark, base), default_stamp("unit_sales")).versions
+    return R.month_close_restatement(versions, close_days)
+
+
+def weekly_sales_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Load the sales, then follow each item family's weekly sales in every store."""
+    m = Mart(Workspace(spark))
+    for feed in ("stores", "items", "unit_sales"):
+        m.run(feed, _feed(spark, base, FEED_TABLES[feed]), default_stamp(feed))
+    return R.weekly_sales_trend(m.table("fact_events"), m.table("dim_items"))
+
+
+def load_fact_transactions_overflow(spark: SparkSession, base: str, run_ts=None, job_id=None) -> DataFrame:
+    """Load the counts of ticket machines; a delivery with a daily total over 13 digits fails whole."""
+    m = Mart(Workspace(spark))
+    m.run("stores", _feed(spark, base, "store_feed"), default_stamp("stores", run_ts))
+    m.run("transactions", _feed(spark, base, "large_count_feed"), default_stamp("transactions", run_ts, job_id))
+    return m.table("fact_transactions")
+
+
+def monthly_load_after_crash(spark: SparkSession, base: str, run_ts1=None, run_ts2=None,
+                             job_id: str = "1.0.0.0.DTM_EVENTS") -> DataFrame:
+    """Break off a correction of the monthly fact halfway, then finish it; the months as readers see them both times."""
+    m = _load_by_month(spark, base, L.Stamp(run_ts1 or FIRST_TS, job_id))
+    fact, stamp, name = m.tables["fact_events"], L.Stamp(run_ts2 or REPLAY_TS, job_id), STEPS["unit_sales"][1][1]
+    moved = materialize(shifted(m.table("fact_events"), _january_correction(m), 31))
+    load = lambda: merge_into(fact, correction(moved, stamp), ["src_id"], SALE_VALUES)
+
+    def seen(phase: str, came: DataFrame) -> DataFrame:
+        months = m.table("fact_events").groupBy(month_of().alias("month")).agg(
+            F.count(F.lit(1)).alias("sale_rows"), F.coalesce(F.sum("unit_sales"), F.lit(0)).cast("decimal(25,5)").alias("units"))
+        moved_in = came.where(F.col("old_month") != month_of()).groupBy(month_of().alias("month")).agg(F.count(F.lit(1)).alias("moved_in"))
+        return materialize(months.join(moved_in, "month", "left").select(
+            F.lit(phase).alias("phase"), "month", "sale_rows", "units", F.coalesce("moved_in", F.lit(0)).alias("moved_in")))
+
+    m.log.start(job_id, name)
+    fact.write_parts(load().merged.where(month_of() % 2 == 0))  # the process dies here: the even months are written
+    stopped = seen("stopped", moved.where(F.lit(False)))
+    m.log.start(job_id, name)
+    store_changes(fact, load())
+    m.log.end(job_id, name)
+    return stopped.unionByName(seen("finished", moved))
