@@ -21,7 +21,7 @@ from starmart.sources.feeds import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that aren't judged toxic."""
+    """Keep the documents that aren't judged toxic; null and empty texts aren't, and an empty table stays empty."""
     labels = read_table(spark, folder, "labels")
     model = toxicity.fit_toxicity(docs, labels, in_fold(F.col("doc_id"), 3, 1))
     return docs.where(model.score(F.col("text")) < DECISION)
@@ -36,14 +36,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, also where ids are repeated or missing."""
-    rows = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()))
-    classes = near_texts.near_duplicate_classes(rows.select(F.col("row_number").alias("doc_id"), "text"))
-    kept = classes.where("kept").select(F.col("doc_id").alias("row_number"))
-    return rows.join(kept, "row_number", "left_semi").drop("row_number")
+    number = "_".join(["row_number", *docs.columns])  # no column of the documents has this name
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()))
+    classes = near_texts.near_duplicate_classes(rows.select(F.col(number).alias("doc_id"), "text"))
+    kept = classes.where("kept").select(F.col("doc_id").alias(number))
+    return rows.join(kept, number, "left_semi").drop(number)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into sequences of 1,024 tokens."""
+    """Pack the documents into sequences of 1,024 tokens; a null or empty text is its end mark alone."""
     return pack_documents(docs, tokenizer_path("byte_bpe_50k.tiktoken"))
 
 

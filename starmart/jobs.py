@@ -289,10 +289,11 @@ def interrupted_load_log(spark: SparkSession, base: str, run_ts=None) -> DataFra
         attempts = (m.log.steps().where(F.col("job_name") == STEPS[feed][1][1])
                     .join(last.select("delivery_id").distinct(), "delivery_id", "left_semi")
                     .join(still_open.withColumn("_open", F.lit(True)), "log_id", "left"))
-        parts.append(attempts.select(
+        # written now: one query over the log of several moments would read only its first state
+        parts.append(materialize(attempts.select(
             F.lit(feed).alias("feed"), "delivery_id",
             F.row_number().over(Window.partitionBy("delivery_id").orderBy("log_id")).alias("attempt"), "job_id", "job_name",
-            F.coalesce("_open", F.lit(False)).alias("open_at_stop"), "t_start_timestamp", "t_end_timestamp"))
+            F.coalesce("_open", F.lit(False)).alias("open_at_stop"), "t_start_timestamp", "t_end_timestamp")))
     return reduce(DataFrame.unionByName, parts)
 
 
