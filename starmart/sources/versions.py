@@ -91,9 +91,11 @@ class VersionedTable:
         """
         own = rows.select(self.part.alias(_PART))
         if self.key is not None:
-            index = self._read([f"keys/{folder}" for folder in self.version()["parts"].values()], "block bigint, holder int")
+            folders = list(self.version()["parts"].values())
+            index = self._read(sorted({f"keys/{folder.split('/')[0]}" for folder in folders}), "block bigint, holder int, folder string")
+            current = index.where(F.col("folder").isin(folders))
             blocks = rows.select(F.floor(F.col(self.key) / KEY_BLOCK).alias("block")).distinct()
-            own = own.union(index.join(blocks, "block", "left_semi").select("holder"))
+            own = own.union(current.join(blocks, "block", "left_semi").select("holder"))
         return [row[0] for row in own.distinct().collect()]
 
     def last_batch(self, stream: str) -> int:
@@ -105,7 +107,9 @@ class VersionedTable:
         """Write rows into new folders, one for each part, which no reader sees yet."""
         name = uuid.uuid4().hex
         _made.update([f"{self.path}/{name}", f"{self.path}/keys/{name}"])
-        rows.select(*self.columns, self.part.cast("int").alias(_PART)).write.partitionBy(_PART).parquet(f"{self.path}/{name}")
+        placed = rows.select(*self.columns, self.part.cast("int").alias(_PART))
+        # adaptive execution puts small parts together and deals large ones over several tasks, so no part gets many small files
+        placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{self.path}/{name}")
         return name
 
     def replace(self, rows: DataFrame, parts: list[int] | None = None, batch: tuple[str, int] | None = None) -> None:
@@ -118,8 +122,9 @@ class VersionedTable:
         written = self.spark.read.schema(f"{self.schema}, {_PART} int").parquet(f"{self.path}/{name}")
         last = F.max(self.id_col) if self.id_col else F.lit(0)
         if self.key is not None:
-            (written.select(F.floor(F.col(self.key) / KEY_BLOCK).alias("block"), F.col(_PART).alias("holder"), _PART).distinct()
-             .write.partitionBy(_PART).parquet(f"{self.path}/keys/{name}"))
+            (written.select(F.floor(F.col(self.key) / KEY_BLOCK).alias("block"), F.col(_PART).alias("holder"),
+                            F.concat(F.lit(f"{name}/{_PART}="), _PART).alias("folder")).distinct()
+             .write.parquet(f"{self.path}/keys/{name}"))
         found = written.groupBy(_PART).agg(last.alias("last")).collect()
         kept = {} if parts is None else {p: folder for p, folder in before["parts"].items() if int(p) not in parts}
         self._register({
