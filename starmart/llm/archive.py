@@ -2,8 +2,9 @@
 
 The archive folder holds two Parquet tables.  ``headers`` has the full header block of every
 WARC record, in the exact bytes of a WARC file, and ``payloads`` has every distinct payload
-under its SHA-256.  The header names the digest of the record's payload, so a join of both
-tables gives back the original records; reading checks each stored payload against its name.
+under its SHA-256, with the number of records that have it.  The header names the digest of the
+record's payload, so a join of both tables gives back the original records; reading checks each
+stored payload against its name.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.common_keys import join_common
+from starmart.operators.materialize import materialize
+
 _END = "\r\n"
 _HTTP = "HTTP/1.1 200 OK" + _END + "Content-Type: text/html; charset=utf-8" + _END + _END
 _RECORD = "urn:page:"
@@ -39,7 +43,8 @@ def write_archive(pages: DataFrame, path: str, date: str, smallest_shared: int =
     payload = F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8")
     stored = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
     keyed = stored.select("page_id", "url", "digest", F.octet_length("payload").alias("bytes"))
-    first = keyed.groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    first = materialize(keyed.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("often")))
+    total = first.agg(F.sum("often")).first()[0] or 0
 
     revisit = (F.col("bytes") >= smallest_shared) & (F.col("page_id") != F.col("first_id"))
     header = F.concat(
@@ -56,9 +61,11 @@ def write_archive(pages: DataFrame, path: str, date: str, smallest_shared: int =
         _line("Content-Length", F.when(revisit, 0).otherwise(F.col("bytes")) + len(_HTTP)),
         F.lit(_END + _HTTP),
     )
-    (keyed.join(first, "digest").select("page_id", F.encode(header, "UTF-8").alias("header"))
+    (join_common(keyed, first.drop("often"), first, ["digest"], total, ["page_id", "url"])
+     .select("page_id", F.encode(header, "UTF-8").alias("header"))
      .write.parquet(f"{path}/headers"))
-    stored.groupBy("digest").agg(F.first("payload").alias("payload")).write.parquet(f"{path}/payloads")
+    (stored.groupBy("digest").agg(F.first("payload").alias("payload"), F.count(F.lit(1)).alias("records"))
+     .write.parquet(f"{path}/payloads"))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -67,13 +74,16 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     A payload that does not match the digest it is stored under fails the query.
     """
     digest = F.sha2("payload", 256)
-    payloads = spark.read.parquet(f"{path}/payloads").select(
+    stored = spark.read.parquet(f"{path}/payloads")
+    counts = stored.select(F.col("digest").alias("payload_digest"), F.col("records").alias("often"))
+    payloads = stored.select(
         F.when(digest == F.col("digest"), digest)
         .otherwise(F.raise_error(F.concat(F.lit("Damaged payload "), F.col("digest")))).alias("payload_digest"),
         F.octet_length("payload").cast("bigint").alias("payload_bytes"),
         "payload",
     )
-    headers = spark.read.parquet(f"{path}/headers").select(
+    written = spark.read.parquet(f"{path}/headers")
+    headers = written.select(
         _field("WARC-Record-ID", f"<{_RECORD}(-?[0-9]+)>").cast("bigint").alias("page_id"),
         _field("WARC-Target-URI", "([^\r]*)").alias("url"),
         _field("WARC-Type", "([a-z]+)").alias("record_type"),
@@ -82,5 +92,6 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         "header",
     )
     body = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    return headers.join(payloads, "payload_digest").withColumn(
+    records = join_common(headers, payloads, counts, ["payload_digest"], written.count(), ["page_id", "url"])
+    return records.withColumn(
         "record", F.concat("header", body, F.lit((_END * 2).encode())))

@@ -4,7 +4,7 @@ Each round hangs every node's neighbours on the smallest node among them, first
 neighbours and then the smaller ones, until each node hangs on the smallest of its component.
 The rounds grow with the logarithm of the number of nodes.  A round's edges are written once,
 so a lost executor costs a part of one round.  Nodes with many neighbours only meet minimum
-aggregations, which combine before the shuffle, and joins that adaptive execution can split.
+aggregations, which combine before the shuffle, and joins that deal their edges over many tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.common_keys import join_common
 from starmart.operators.materialize import materialize
 
 
@@ -19,6 +20,11 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
+def _lowest(edges: DataFrame) -> DataFrame:
+    """For each node, its smallest neighbour and how often it has one."""
+    return edges.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("often"))
+
+
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """For edges (a, b) of ids, the smallest id that each node reaches: (id, component).
 
@@ -30,10 +36,12 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     before, now = None, _state(edges)
     while now != before and now[0]:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        larger = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        low = _lowest(both).withColumn("low", F.least("a", "low"))
+        larger = (join_common(both.where("b > a"), low.drop("often"), low, ["a"], 2 * now[0], ["b"])
+                  .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        low = _lowest(larger)
+        smaller = (join_common(larger, low.drop("often"), low, ["a"], now[0], ["b"])
+                   .where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
         edges = materialize(smaller.unionAll(low.select("a", F.col("low").alias("b"))).distinct())
         before, now = now, _state(edges)
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.common_keys import join_common
 from starmart.llm.components import smallest_reachable
 from starmart.llm.word_hashes import WordHasher, chunks, mix
 from starmart.operators.materialize import materialize
@@ -242,7 +243,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     """
     rare = rarity(_word_frequencies(docs))
     signed = materialize(_sign(docs, rare))
-    same = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
+    total = signed.count()
+    same = materialize(signed.groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("often")))
     members = same.select("first_id", F.posexplode("bands").alias("band", "value"))
     # the same texts often meet in several bands; one of those buckets is enough
     buckets = (members.groupBy("band", "value")
@@ -250,7 +253,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
                .where("texts > 1").dropDuplicates(["texts", "who"])
                .withColumn("blocks", F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int")))
     block = F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int")
-    meetings = (members.join(buckets, ["band", "value"])
+    counts = buckets.withColumnRenamed("texts", "often")
+    meetings = (join_common(members, buckets, counts, ["band", "value"], BANDS * total, ["first_id"])
                 .withColumn("block", block)
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .select(F.col("first_id").alias("doc_id"), F.xxhash64(
@@ -259,6 +263,6 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     grouped = texts.join(meetings, "doc_id").select("pair", "doc_id", "text").repartition("pair").sortWithinPartitions("pair")
     classes = smallest_reachable(_compare(grouped, rare, similarity))
     ids = same.select("digest", "first_id").join(classes.withColumnRenamed("id", "first_id"), "first_id", "left")
-    return (signed.select("doc_id", "digest")
-            .join(ids.select("digest", F.coalesce("component", "first_id").alias("class_id")), "digest")
+    ids = ids.select("digest", F.coalesce("component", "first_id").alias("class_id"))
+    return (join_common(signed.select("doc_id", "digest"), ids, same, ["digest"], total, ["doc_id"])
             .select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept")))

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from starmart.llm import near_texts
@@ -61,3 +62,32 @@ def test_odd_rows(spark):
     got = sorted((row.doc_id, row.class_id) for row in near_duplicate_classes(docs).collect())
     assert got == [(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 5), (7, 7), (8, 8), (8, 8), (9, 8)]
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_bands_meet_for_nearly_all_similar_texts():
+    """Made-up pairs with one to four edits; their weighted similarity is also worked out shingle by shingle."""
+    rng, seen = random.Random(7), np.random.default_rng(7)
+    rare = near_texts.rarity(np.append(seen.integers(0, 1000, near_texts.SLOTS), 1000))
+    shingler = near_texts.Shingler(rare)
+    sampler = near_texts.Sampler(shingler.weights)
+
+    def weight(shingle):
+        slots = (shingler.hasher([" ".join(shingle)])[0] >> np.uint64(48)).astype(int)
+        return 1 + near_texts.RARE_WEIGHT * float(rare[slots].mean())
+
+    near = met = 0
+    for pair in range(600):
+        text = words(rng, 150)
+        copy = text[:]
+        for i in range(1 + pair % 4):
+            copy[rng.randrange(150)] = f"edit{pair}x{i}"
+        bag, starts, _ = shingler([" ".join(text), " ".join(copy)])
+        similarity = near_texts.similarities(bag, starts, shingler.weights)[0, 1]
+        if pair % 50 < 4:
+            a, b = (Counter(tuple(t[i:i + 5]) for i in range(146)) for t in (text, copy))
+            plain = sum(n * weight(s) for s, n in (a & b).items()) / sum(n * weight(s) for s, n in (a | b).items())
+            assert abs(plain - similarity) < 0.005
+        if similarity >= 0.8:
+            bands = sampler.bands(bag, starts)
+            near, met = near + 1, met + bool((bands[0] == bands[1]).any())
+    assert near > 350 and met >= 0.99 * near

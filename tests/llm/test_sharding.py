@@ -1,6 +1,9 @@
+import math
+import struct
 import zlib
 from collections import Counter
 
+import xxhash
 from pyspark.sql import functions as F
 
 from starmart.llm.sharding import rendezvous_shard, shard_documents
@@ -19,6 +22,18 @@ def test_documents_keep_their_shard_when_one_is_added(spark):
         assert sorted(row.slot for row in rows if row.shard == shard) == list(range(n))
 
 
+def test_the_best_score_wins(spark):
+    """Every shard's score of every key, worked out apart from Spark."""
+    weights = [1.0, 2.5, 0.5, 1.0]
+
+    def score(key, shard):
+        drawn = xxhash.xxh64_intdigest(struct.pack("<i", shard), xxhash.xxh64_intdigest(struct.pack("<q", key), 42))
+        return -math.log(((drawn >> 11) + 0.5) / 2**53) / weights[shard]
+
+    rows = spark.range(-500, 500).select("id", rendezvous_shard(F.col("id"), weights).alias("shard")).collect()
+    assert all(row.shard == min(range(4), key=lambda shard: score(row.id, shard)) for row in rows)
+
+
 def test_weights_set_the_shares(spark):
     shards = spark.range(20_000).select(rendezvous_shard(F.col("id"), [1.0, 3.0]).alias("s")).groupBy("s").count()
     assert 2.7 < (sizes := {row["s"]: row["count"] for row in shards.collect()})[1] / sizes[0] < 3.3
