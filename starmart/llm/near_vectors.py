@@ -6,21 +6,28 @@ on.  Two trees are walked together: a pair of balls that lie too far apart is dr
 that lies close enough as a whole is counted as linked without looking inside, and any other
 pair is opened.  Dense groups therefore cost a few balls, not all their pairs.
 
-Labels of any size are dealt over blocks of at most about ``BLOCK_ROWS`` vectors, and every
-pair of blocks is walked by a task of its own.
+Labels of more than ``BLOCK_ROWS`` vectors are first dealt to balls around some of them, the
+top level of the tree.  A vector also visits those later balls that a link may lead to by the
+distances from the centres, so groups that lie apart never meet.  A ball is dealt over blocks of
+at most about ``BLOCK_ROWS`` vectors, and every pair of blocks is walked by a task of its own.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import smallest_reachable
 from starmart.operators.materialize import materialize
 
 BLOCK_ROWS = 4096
+#: Radius of the balls that large labels are dealt to; on unit vectors, a cosine of 0.5.
+BALL_RADIUS = 1.0
+#: Vectors of a large label that are tried as centres: so many for each block, and at most so many.
+#: What no centre covers stays together, so these numbers change the work but not the links.
+TRIED_PER_BLOCK, TRIED = 16, 1024
 #: Distances closer to a bound than this are decided by the cosine itself.
 _MARGIN = 1e-7
 #: Distances that are looked at together.
@@ -173,15 +180,56 @@ def _compare(links: Links, left: CoverTree, right: CoverTree, a: int, b: int, co
         links.add(x, x + 1, y, y + 1)
 
 
+def _unit(rows: pd.DataFrame) -> np.ndarray:
+    """The embeddings of some rows, scaled to length 1."""
+    vectors = np.stack(rows["embedding"].to_numpy()).astype(np.float64) if len(rows) else np.empty((0, 1))
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True, initial=0)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _centres(rows: pd.DataFrame) -> pd.DataFrame:
+    """Those rows of one label that no earlier centre has in its ball."""
+    rows = rows.sort_values("vec_id")
+    vectors, centres = _unit(rows), []
+    free = np.ones(len(rows), dtype=bool)
+    for i in range(len(rows)):
+        if free[i]:
+            centres.append(i)
+            free &= vectors @ vectors[i] < 1 - BALL_RADIUS ** 2 / 2
+    return rows.iloc[centres]
+
+
+def _reach(rows: pd.DataFrame, centres: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """The ball of each vector and the later balls that it visits, because it may have links there.
+
+    A vector belongs to the nearest centre, or to the rest, which is the last ball, if that is
+    further off than the radius.  It visits a ball unless the ball's whole reach, or the plane
+    halfway between the two centres, is too far away.
+    """
+    vectors, middle = _unit(rows), _unit(centres.sort_values("vec_id"))
+    far, rest = np.sqrt(2 - 2 * cosine) + _MARGIN, len(middle)
+    between = np.sqrt(np.maximum(0, 2 - 2 * middle @ middle.T))
+    np.fill_diagonal(between, 1)
+    home, visits, step = [], [], max(1, _CELLS // rest)
+    for i in range(0, len(rows), step):
+        apart = np.sqrt(np.maximum(0, 2 - 2 * vectors[i:i + step] @ middle.T))
+        nearest, least = apart.argmin(axis=1), apart.min(axis=1)
+        inside = least <= BALL_RADIUS
+        to_plane = (apart ** 2 - least[:, None] ** 2) / (2 * between[nearest])
+        visited = (apart <= BALL_RADIUS + far) & (to_plane <= far) & (np.arange(rest) > nearest[:, None])
+        visited = np.column_stack([visited, BALL_RADIUS - least <= far]) & inside[:, None]
+        home += np.where(inside, nearest, rest).tolist()
+        visits += [np.flatnonzero(balls).tolist() for balls in visited]
+    return rows[["label", "size", "vec_id", "embedding"]].assign(home=home, visits=visits)
+
+
 def _block_links(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     """Links of one pair of blocks: (vec_id, links, anchor), the anchor being the smallest id of its group here."""
     same = rows["low"].iat[0] == rows["high"].iat[0]
     sides = []
     for block in [rows["low"].iat[0], rows["high"].iat[0]][: 1 if same else 2]:
         side = rows[rows["block"] == block]
-        vectors = np.stack(side["embedding"].to_numpy()).astype(np.float64) if len(side) else np.empty((0, 1))
-        vectors /= np.abs(vectors).max(axis=1, keepdims=True, initial=0)
-        sides.append((side["vec_id"].to_numpy(), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
+        sides.append((side["vec_id"].to_numpy(), _unit(side)))
     if not all(len(ids) for ids, _ in sides):
         return pd.DataFrame({"vec_id": [], "links": [], "anchor": []}, dtype="int64")
     trees = [CoverTree(vectors) for _, vectors in sides]
@@ -197,6 +245,41 @@ def _block_links(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     return pd.DataFrame({"vec_id": ids, "links": links, "anchor": anchors[roots]})[links > 0]
 
 
+def deal_vectors(vectors: DataFrame, cosine: float, block_rows: int) -> DataFrame:
+    """Deal vectors (label, size, vec_id, embedding) to pairs of blocks in which all links can be found.
+
+    Returns a row for each vector and pair of blocks ``low`` and ``high`` of a ``ball``, with the
+    vector's own ``block``.  A ball's own vectors are in its first blocks and its visitors in the
+    others; visitors only meet its own.
+    """
+    label = ["label", "size"]
+    vectors = vectors.select(*label, "vec_id", "embedding")
+    types = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in vectors.schema)
+    blocks = vectors.groupBy(*label).agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
+    counted = vectors.join(blocks, label)
+    small, large = counted.where("blocks = 1"), counted.where("blocks > 1")
+    order = F.row_number().over(Window.partitionBy(*label).orderBy(F.xxhash64("vec_id"), "vec_id"))
+    centres = (large.withColumn("tried", order).where((F.col("tried") <= TRIED) & (F.col("tried") <= TRIED_PER_BLOCK * F.col("blocks")))
+               .drop("tried").groupBy(*label).applyInPandas(_centres, f"{types}, blocks int")
+               .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    number = F.xxhash64("vec_id")
+    parts = large.withColumn("part", F.pmod(number, F.col("blocks")).cast("int"))
+    balls = parts.groupBy(*label, "part").cogroup(centres.groupBy(*label, "part")).applyInPandas(
+        lambda rows, around: _reach(rows, around, cosine), f"{types}, home int, visits array<int>")
+    placed = materialize(balls.unionAll(small.select(*vectors.columns, F.lit(0), F.array().cast("array<int>"))))
+    places = F.concat(F.array(F.struct(F.col("home").alias("ball"), F.lit(False).alias("visitor"))),
+                      F.transform("visits", lambda ball: F.struct(ball.alias("ball"), F.lit(True).alias("visitor"))))
+    placed = placed.select(*vectors.columns, F.inline(places))
+    sizes = placed.groupBy(*label, "ball").agg(*[
+        F.ceil(F.count_if(which) / block_rows).cast("int").alias(name) for name, which in (("own", ~F.col("visitor")), ("others", F.col("visitor")))])
+    own, others = F.col("own"), F.col("others")
+    block = F.when(F.col("visitor"), own + F.pmod(number, F.greatest(others, F.lit(1)))).otherwise(F.pmod(number, F.greatest(own, F.lit(1))))
+    met = F.when(F.col("visitor"), own).otherwise(own + others)
+    return (placed.join(sizes.where("own > 0"), [*label, "ball"]).withColumn("block", block.cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+            .select(*vectors.columns, "ball", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+
+
 def link_vectors(vectors: DataFrame, cosine: float = 0.93, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Link vectors (vec_id, embedding, label) of equal labels whose cosine is at least ``cosine``.
 
@@ -210,13 +293,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, block_rows: int = BLO
     usable = vectors.where(
         F.col("label").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
         & F.exists("embedding", lambda x: x != 0)).withColumn("size", size)
-    blocks = usable.groupBy("label", "size").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
-    dealt = (usable.join(blocks, ["label", "size"])
-             .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("label", "size", "vec_id", "embedding", "block",
-                     F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    found = materialize(dealt.groupBy("label", "size", "low", "high").applyInPandas(
+    found = materialize(deal_vectors(usable, cosine, block_rows).groupBy("label", "size", "ball", "low", "high").applyInPandas(
         lambda rows: _block_links(rows, cosine), "vec_id bigint, links bigint, anchor bigint"))
     components = smallest_reachable(found.select(F.col("vec_id").alias("a"), F.col("anchor").alias("b")))
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))

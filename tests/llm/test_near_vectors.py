@@ -1,6 +1,8 @@
 import numpy as np
 
-from starmart.llm.near_vectors import link_vectors
+from pyspark.sql import functions as F
+
+from starmart.llm.near_vectors import deal_vectors, link_vectors
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
 
@@ -45,3 +47,23 @@ def test_repeated_and_missing_rows(spark):
     twice = spark.createDataFrame([(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1)], SCHEMA)
     assert sorted(map(tuple, link_vectors(twice).collect())) == [(1, 1, 1, True), (2, 1, 1, False)]
     assert link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_groups_that_lie_apart_do_not_meet(spark):
+    """Each vector goes to the blocks of its own group, however many groups its label has."""
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(24, 64))
+    rows = [(i, (centres[i % 24] + rng.normal(size=64) * 0.1).astype("f4").tolist(), 1) for i in range(1200)]
+    vectors = spark.createDataFrame(rows, SCHEMA).withColumn("size", F.size("embedding"))
+    assert deal_vectors(vectors, 0.93, 60).count() == 1200
+    linked = link_vectors(vectors, 0.93, 60).collect()
+    assert {row["n_links"] for row in linked} == {49} and sum(row["kept"] for row in linked) == 24
+
+
+def test_loose_groups_equal_brute_force(spark):
+    """Vectors at all distances from the centres, so that many visit other balls and some belong to none."""
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(5, 6))
+    rows = [(i, (centres[i % 5] * (i % 3) + rng.normal(size=6)).astype("f4").tolist(), 1) for i in range(500)]
+    got = link_vectors(spark.createDataFrame(rows, SCHEMA), 0.93, 20).collect()
+    assert {row[0]: tuple(row[1:]) for row in got} == brute_force(rows, 0.93)
