@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from starmart.operators import merge
 from starmart.operators.merge import apply_versions, changed_rows, collapse_versions
 from starmart.operators.sequence import assign_sequence
 from starmart.sources.feeds import ORDER, with_order
@@ -81,3 +82,17 @@ def test_sequence_is_gap_free_and_partition_independent(spark):
     assert a == b
     assert sorted(a.values()) == list(range(11, 5011))
     assert a[(0, 0)] == 11
+
+
+def test_new_keys_are_numbered_without_folding_the_batch_again(spark, monkeypatch):
+    plans = []
+
+    def numbered(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return assign_sequence(df, *args)
+
+    monkeypatch.setattr(merge, "assign_sequence", numbered)
+    vs = versions(spark, [(1, OLD, 1, "a"), (2, RUN, 1, "b"), (2, RUN, 2, "c")])
+    merged = apply_versions(spark.createDataFrame([], TARGET), stamped(vs.versions), "id", ["k"], ["v"]).merged
+    assert {r["k"]: (r["id"], r["v"]) for r in merged.collect()} == {1: (1, "b"), 2: (2, "c")}
+    assert len(plans) == 1 and "Window" not in plans[0] and "Join" not in plans[0]
