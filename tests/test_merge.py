@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starmart.operators import merge
+from starmart.operators.materialize import materialize
 from starmart.operators.merge import apply_versions, changed_rows, collapse_versions
 from starmart.operators.sequence import assign_sequence
 from starmart.sources.feeds import ORDER, with_order
@@ -96,3 +97,33 @@ def test_new_keys_are_numbered_without_folding_the_batch_again(spark, monkeypatc
     merged = apply_versions(spark.createDataFrame([], TARGET), stamped(vs.versions), "id", ["k"], ["v"]).merged
     assert {r["k"]: (r["id"], r["v"]) for r in merged.collect()} == {1: (1, "b"), 2: (2, "c")}
     assert len(plans) == 1 and "Window" not in plans[0] and "Join" not in plans[0]
+
+
+def test_fold_needs_no_aggregation_and_takes_copies_as_one(spark, monkeypatch):
+    plans = []
+
+    def kept(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df)
+
+    t1, t2, t3 = (dt.datetime(2021, 1, day) for day in (1, 2, 3))
+    staged = with_order(spark.createDataFrame([(1, t1, 1, "a"), (1, t1, 1, "a"), (2, t2, 1, "b"), (3, t3, 1, "b"), (3, t3, 1, "b"), (3, t3, 2, None)], STAGED))
+    vs = collapse_versions(staged.select(ORDER, "delivery_id", "k", "v"), ["k"], ["v"], copies=True)
+    monkeypatch.setattr(merge, "materialize", kept)
+    stamp = F.concat(F.lit("job "), F.col("delivery_id"))
+    target = spark.createDataFrame([(7, 1, "a", OLD, "old")], TARGET)
+    out = apply_versions(target, stamped(vs.versions).withColumn("t_job_id", stamp), "id", ["k"], ["v"])
+    assert {r["k"]: (r["id"], r["v"], r["t_job_id"]) for r in out.merged.collect()} == {1: (7, "b", "job 2"), 2: (8, None, "job 3")}
+    assert sorted((r["delivery_id"], r["k"], r["action"]) for r in out.row_actions.collect()) == [
+        (1, 1, "unchanged"), (2, 1, "update"), (3, 1, "unchanged"), (3, 2, "insert")]
+    folds = [plan for plan in plans if "Window" in plan]
+    assert len(folds) == 1 and "Aggregate" not in folds[0].split("Window")[0]
+
+
+def test_conflicts_between_missing_values_are_counted(spark):
+    """Both versions hold one 5, in different columns."""
+    rows = spark.createDataFrame([(1, OLD, 1, 5, None), (1, OLD, 1, None, 5), (1, OLD, 1, None, 5), (2, OLD, 1, 5, None), (2, OLD, 1, 5, None)],
+                                 "delivery_id bigint, received_at timestamp_ntz, k bigint, a bigint, b bigint")
+    vs = collapse_versions(with_order(rows).select(ORDER, "delivery_id", "k", "a", "b"), ["k"], ["a", "b"])
+    assert [(r["delivery_id"], r["versions"], r["row_count"]) for r in vs.conflicts.collect()] == [(1, 2, 3)]
+    assert [(r["delivery_id"], r["a"], r["b"]) for r in vs.versions.collect()] == [(2, 5, None)]
