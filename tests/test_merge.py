@@ -6,6 +6,7 @@ from starmart.operators import merge
 from starmart.operators.materialize import materialize
 from starmart.operators.merge import apply_versions, changed_rows, collapse_versions
 from starmart.operators.sequence import assign_sequence
+from starmart.plans import reports
 from starmart.sources.feeds import ORDER, with_order
 
 OLD = dt.datetime(2020, 1, 1)
@@ -127,3 +128,27 @@ def test_conflicts_between_missing_values_are_counted(spark):
     vs = collapse_versions(with_order(rows).select(ORDER, "delivery_id", "k", "a", "b"), ["k"], ["a", "b"])
     assert [(r["delivery_id"], r["versions"], r["row_count"]) for r in vs.conflicts.collect()] == [(1, 2, 3)]
     assert [(r["delivery_id"], r["a"], r["b"]) for r in vs.versions.collect()] == [(2, 5, None)]
+
+
+def test_moved_sales_follow_only_ids_whose_rows_differ(spark, monkeypatch):
+    day = lambda d: dt.date(2021, 1, d)
+    rows = [(1, 1, day(1)), (2, 1, day(1)),                   # sent again unchanged
+            (1, 2, day(1)), (2, 2, day(3)), (3, 2, day(2)),   # moved
+            (1, 3, day(1)), (4, 3, day(5)), (4, 3, day(6)),   # delivery 4 contradicts itself
+            (4, 5, day(9)), (1, 5, day(8)), (1, 6, day(4))]   # moved by delivery 4 alone; sent once
+    sales = spark.createDataFrame([(d, dt.datetime(2021, 2, d), i, day, 1, 1, 1, None) for d, i, day in rows],
+                                  "delivery_id bigint, received_at timestamp_ntz, id bigint, date date, store_nbr bigint, "
+                                  "item_nbr bigint, unit_sales int, onpromotion string")
+    followed = []
+
+    def collapse(rows, *args):
+        followed.extend(r["id"] for r in rows.select("id").distinct().collect())
+        return collapse_versions(rows, *args)
+
+    monkeypatch.setattr(reports, "collapse_versions", collapse)
+    for few in (merge.FEW_KEYS, 0):  # the differing ids are sent to all tasks, or the rows to theirs
+        monkeypatch.setattr(merge, "FEW_KEYS", few)
+        followed.clear()
+        got = [tuple(r) for r in reports.moved_sales(sales).collect()]
+        assert got == [(2, day(1), day(2), 202101, 202101, 3)]
+        assert sorted(followed) == [2, 3, 5]
