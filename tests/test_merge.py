@@ -130,6 +130,18 @@ def test_conflicts_between_missing_values_are_counted(spark):
     assert [(r["delivery_id"], r["a"], r["b"]) for r in vs.versions.collect()] == [(2, 5, None)]
 
 
+def test_changes_are_told_without_reading_the_target_again(spark, tmp_path):
+    rows = [(1, 1, "a", OLD, "old"), (2, 2, "b", OLD, "old"), (3, None, "c", OLD, "old")]
+    spark.createDataFrame(rows, TARGET).write.parquet(f"{tmp_path}/target")
+    target = spark.read.parquet(f"{tmp_path}/target")
+    vs = versions(spark, [(1, dt.datetime(2021, 1, 1), k, v) for k, v in [(1, "a"), (2, "B"), (None, None), (4, "d")]])
+    out = apply_versions(target, stamped(vs.versions), "id", ["k"], ["v"])
+    assert {(r["action"], r["id"], r["k"], r["v"]) for r in out.changes.collect()} == {
+        ("update", 2, 2, "B"), ("update", 3, None, None), ("insert", 4, 4, "d")}
+    assert {(r["k"], r["v"]) for r in out.replaced.collect()} == {(2, "b"), (None, "c")}
+    assert not set(target.inputFiles()) & set(out.changes.inputFiles() + out.replaced.inputFiles())
+
+
 def test_moved_sales_follow_only_ids_whose_rows_differ(spark, monkeypatch):
     day = lambda d: dt.date(2021, 1, d)
     rows = [(1, 1, day(1)), (2, 1, day(1)),                   # sent again unchanged
