@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.audit import STEPS, now
+from starmart.operators.materialize import materialize
 from starmart.plans import clean as C
 from starmart.plans import loads as L
 
@@ -55,6 +56,7 @@ def transactions_fact(transaction_feed: DataFrame, stores: DataFrame, stamp: L.S
 def sales_fact(unit_sale_feed: DataFrame, stores: DataFrame, items: DataFrame,
                stamp: L.Stamp | None = None) -> DataFrame:
     spark = unit_sale_feed.sparkSession
-    applied, _ = L.load_sales(empty(spark, L.FACT_EVENTS), C.clean_unit_sales(unit_sale_feed).rows,
+    rows = materialize(C.clean_unit_sales(unit_sale_feed).rows)  # the load reads them several times
+    applied, _ = L.load_sales(empty(spark, L.FACT_EVENTS), rows,
                               stores, items, stamp or stamp_for("unit_sales"))
     return applied.merged

@@ -164,3 +164,33 @@ def test_moved_sales_follow_only_ids_whose_rows_differ(spark, monkeypatch):
         got = [tuple(r) for r in reports.moved_sales(sales).collect()]
         assert got == [(2, day(1), day(2), 202101, 202101, 3)]
         assert sorted(followed) == [2, 3, 5]
+
+
+def test_only_keys_with_several_rows_are_folded(spark, monkeypatch):
+    folded = []
+
+    def kept(df):
+        if "Window" in df._jdf.queryExecution().optimizedPlan().toString():
+            folded.append(df.count())
+        return materialize(df)
+
+    rows = [(d, dt.datetime(2021, 1, d), k, v) for d, k, v in [(1, 0, "a"), (2, 0, "b"), (2, 1, "x"), (2, 1, "x")]]
+    rows += [(1 + k % 2, dt.datetime(2021, 1, 1 + k % 2), k, "once") for k in range(2, 2000)]
+    staged = with_order(spark.createDataFrame(rows, STAGED)).select(ORDER, "delivery_id", "k", "v")
+    monkeypatch.setattr(merge, "materialize", kept)
+    vs = collapse_versions(staged, ["k"], ["v"], copies=True)
+    out = apply_versions(spark.createDataFrame([], TARGET), stamped(vs.versions), "id", ["k"], ["v"])
+    got = {r["k"]: (r["id"], r["v"]) for r in out.merged.collect()}
+    assert got == {k: (1 + k // 2 if k % 2 == 0 else 1001 + k // 2, {0: "b", 1: "x"}.get(k, "once")) for k in range(2000)}
+    assert len(folded) == 1 and 2 <= folded[0] < 500  # a few other keys may share the marks of these two
+
+
+def test_marks_hold_every_chosen_key_also_with_few_bits(spark, monkeypatch):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("a"), (F.col("id") % 7).cast("string").alias("b"))
+    chosen = rows.where("a IS NULL OR a % 10 = 0")
+    for bits, most in ((merge.MARK_BITS, 4000), (4096, 20_000)):
+        monkeypatch.setattr(merge, "MARK_BITS", bits)
+        marked = merge.mark_keys(rows, chosen, "found")
+        assert marked.count() == 20_000 and marked.where("found AND (a IS NULL OR a % 10 = 0)").count() == 2000
+        assert marked.where("found").count() <= most
+    assert merge.mark_keys(rows, chosen.limit(0), "found").where("found").isEmpty()

@@ -87,3 +87,17 @@ def test_tables_follow_their_declaration(spark):
     assert m.staged("items").columns == L.columns_of(L.STAGE_ITEMS)
     assert [m.table("fact_events").count(), m.rejects().count(), m.log.events().count()] == [0, 0, 0]
     assert spark.table(m.mart_name("fact_events")).select(F.count("*")).first()[0] == 0
+
+
+@pytest.mark.parametrize("least", [1, 100])
+def test_new_sales_are_written_where_they_lie_unless_files_get_small(spark, monkeypatch, least):
+    monkeypatch.setattr(versions, "FILE_ROWS", least)
+    written = []
+    write = versions.VersionedTable.write_parts
+    monkeypatch.setattr(versions.VersionedTable, "write_parts",
+                        lambda self, rows, in_place=False: written.append(in_place) or write(self, rows, in_place))
+    m = Mart(Workspace(spark))
+    load(m, 1, [(5, dt.date(2020, 2, 3), "1"), (6, dt.date(2020, 4, 1), "1")])
+    load(m, 2, [(5, dt.date(2020, 3, 3), "2"), (7, dt.date(2020, 4, 2), "1")])
+    assert written == [least == 1, False]
+    assert stored(m) == [(5, 202003, 1, 2), (6, 202004, 2, 1), (7, 202004, 3, 1)]
